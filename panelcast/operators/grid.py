@@ -19,6 +19,23 @@ from pyspark.sql import functions as F
 from panelcast.functions.time import HALF_HOUR_MICROS, micros, on_grid
 
 
+def grid_over_spans(readings: DataFrame, spans: DataFrame, key: str = "meter_id",
+                    time_col: str = "ts", value_col: str = "value",
+                    step_micros: int = HALF_HOUR_MICROS) -> DataFrame:
+    """One row per key and slot from ``_lo`` to ``_hi`` (epoch microseconds, both
+    included); ``value`` is the on-grid reading at that slot, else null.
+
+    Each key's slots come from one ``sequence``, so the grid is generated where
+    the key's span row lives; the join with the readings is keyed by (key, slot).
+    """
+    observed = readings.where(on_grid(time_col, step_micros)).select(key, time_col, value_col)
+    slots = spans.select(
+        key,
+        F.explode(F.sequence("_lo", "_hi", F.lit(step_micros).cast("long"))).alias("_m"),
+    ).select(key, F.timestamp_micros("_m").alias(time_col))
+    return slots.join(observed, [key, time_col], "left")
+
+
 def regularize_grid(
     readings: DataFrame,
     key: str = "meter_id",
@@ -32,15 +49,11 @@ def regularize_grid(
     readings never appear; keys with no on-grid reading are absent. The input
     must hold one row per (key, time).
     """
-    observed = readings.where(on_grid(time_col, step_micros)).select(key, time_col, value_col)
-    span = observed.groupBy(key).agg(
+    observed = readings.where(on_grid(time_col, step_micros))
+    spans = observed.groupBy(key).agg(
         micros(F.min(time_col)).alias("_lo"), micros(F.max(time_col)).alias("_hi")
     )
-    slots = span.select(
-        key,
-        F.explode(F.sequence("_lo", "_hi", F.lit(step_micros).cast("long"))).alias("_m"),
-    ).select(key, F.timestamp_micros("_m").alias(time_col))
-    return slots.join(observed, [key, time_col], "left")
+    return grid_over_spans(readings, spans, key, time_col, value_col, step_micros)
 
 
 def missing_slots(grid: DataFrame, key: str = "meter_id", time_col: str = "ts") -> DataFrame:

@@ -73,3 +73,35 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, kind: str) -> str:
     """A fresh, never reused folder under the work folder for one run of a job."""
     return f"{work_dir(spark)}/{kind}/run-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable in Python workers (once per application).
+
+    Deployments that pass the package with ``--py-files`` already have it; in
+    other sessions a zip of the package is built on the driver and added with
+    ``addPyFile``, which serves it to every executor.
+    """
+    import importlib.util
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="panelcast-pkg-")
+    archive = os.path.join(folder, "panelcast.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    if importlib.util.find_spec("panelcast") is not None:
+        sc.addPyFile(archive)
+    _SHIPPED.add(app)
