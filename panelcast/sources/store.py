@@ -86,51 +86,67 @@ def _origin_part(col: str = "forecast_origin_ts"):
     return F.floor(F.unix_micros(F.col(col)) / F.lit(3_600_000_000)).cast("long")
 
 
-def upsert_forecasts(batch: DataFrame, store_dir: str) -> None:
-    """Merges a batch into the forecast store on (unique_id, ds, forecast_origin_ts).
-
-    The store is partitioned by origin. Only origins the batch touches are read,
-    merged and rewritten (dynamic partition overwrite); rows of other origins
-    are never touched. Within a key the row with the latest ``written_at``
-    (then largest ``id``) wins, so replaying any batch changes nothing.
-    The merge goes to a staging folder first, because Spark cannot overwrite
-    partitions it is reading from.
+def merge_partitions(new: DataFrame, target_dir: str, keys: list[str], order: str,
+                     partition_cols: list[str]) -> None:
+    """Upserts ``new`` into a partitioned Parquet table: per key, the row with the
+    largest ``order`` wins (a struct or scalar column carried in the table).
+
+    Only partitions that ``new`` touches are read, merged and rewritten
+    (dynamic partition overwrite); all other partitions stay as they are.
+    Because the winner depends only on ``order``, replaying a batch changes
+    nothing. The merge is staged in a folder of its own first, because Spark
+    cannot overwrite partitions it is reading from; the staging folder is
+    created by this call and removed by it. One writer at a time is assumed.
     """
-    spark = batch.sparkSession
-    base = store_dir.rstrip("/")
-    new = batch.select(*FORECAST_COLUMNS).withColumn("origin_hour", _origin_part())
-    touched = new.select("origin_hour").distinct()
+    spark = new.sparkSession
+    base = target_dir.rstrip("/")
+    cols = new.columns
+    touched = new.select(*partition_cols).distinct()
     fs, root, _ = _fs(spark, f"{base}/data")
     if fs.exists(root):
         old = (
             spark.read.parquet(f"{base}/data")
-            .join(F.broadcast(touched), "origin_hour", "left_semi")
-            .select(*FORECAST_COLUMNS, "origin_hour")
+            .join(F.broadcast(touched), partition_cols, "left_semi")
+            .select(*cols)
         )
         merged_input = old.unionByName(new)
     else:
         merged_input = new
-    winner = F.max_by(
-        F.struct("y_pred", "horizon_index", "model_alias", "written_at", "id"),
-        F.struct("written_at", "id"),
-    )
-    merged = merged_input.groupBy(*FORECAST_KEY, "origin_hour").agg(winner.alias("_w")).select(
-        *FORECAST_KEY, "_w.*", "origin_hour"
-    )
+    others = [c for c in cols if c not in keys]
+    merged = merged_input.groupBy(*keys).agg(
+        F.max_by(F.struct(*others), order).alias("_w")
+    ).select(*keys, "_w.*")
     staging = f"{base}/_staging/{uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").partitionBy("origin_hour").parquet(staging)
-    staged = spark.read.parquet(staging)
+    merged.write.mode("errorifexists").partitionBy(*partition_cols).parquet(staging)
     (
-        staged.select(*FORECAST_COLUMNS, "origin_hour")
+        spark.read.parquet(staging).select(*cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("origin_hour")
+        .partitionBy(*partition_cols)
         .parquet(f"{base}/data")
     )
     fs_s, staging_path, _ = _fs(spark, staging)
     fs_s.delete(staging_path, True)
 
 
+def read_merged(spark: SparkSession, target_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{target_dir.rstrip('/')}/data")
+
+
+def upsert_forecasts(batch: DataFrame, store_dir: str) -> None:
+    """Merges a batch into the forecast store on (unique_id, ds, forecast_origin_ts).
+
+    The store is partitioned by origin hour, so only origins the batch touches
+    are rewritten and rows of other origins are kept. Within a key the row with
+    the latest ``written_at`` (then largest ``id``) wins, so replaying any batch
+    changes nothing.
+    """
+    new = batch.select(*FORECAST_COLUMNS).withColumns(
+        {"origin_hour": _origin_part(), "_order": F.struct("written_at", "id")}
+    )
+    merge_partitions(new, store_dir, FORECAST_KEY, "_order", ["origin_hour"])
+
+
 def read_forecasts(spark: SparkSession, store_dir: str) -> DataFrame:
     return spark.read.parquet(f"{store_dir.rstrip('/')}/data").select(*FORECAST_COLUMNS)
 
