@@ -9,11 +9,20 @@ from pyspark.sql import functions as F
 # optional fraction (or a bare fraction), optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# White space removed around ids and reading text: space, tab, line feed,
+# carriage return, vertical tab and form feed.
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+
 
 def strip_ws(col: Column | str) -> Column:
-    """Remove surrounding white space of any kind (spaces, tabs, line breaks)."""
+    """Remove surrounding white space (a character-set trim, no regular expression)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
+
+
+def finite(value: Column) -> Column:
+    """``value`` when it is a finite number, else null."""
+    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def parse_decimal(col: Column | str) -> Column:
@@ -23,8 +32,7 @@ def parse_decimal(col: Column | str) -> Column:
     infinity all give null.
     """
     text = strip_ws(col)
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    return finite(F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double")))
 
 
 def bad_reason(raw: Column | str, ts: Column | str) -> Column:

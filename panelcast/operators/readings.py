@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.parse import bad_reason, parse_decimal, strip_ws
+from panelcast.functions.parse import DECIMAL_PATTERN, bad_reason, finite, parse_decimal, strip_ws
 from panelcast.functions.time import utc_date, utc_hour
 
 
@@ -28,18 +28,22 @@ def clean_readings(raw: DataFrame, keep_file_name: bool = False) -> DataFrame:
     """Good rows only: trimmed meter id, time, parsed value and arrival order.
 
     A row is kept when its time is present and its text is a finite decimal
-    number in plain or scientific notation. Repeated rows are kept.
+    number in plain or scientific notation. Repeated rows are kept. The text
+    is trimmed once and tested by the pattern in the scan's filter; only rows
+    that pass are cast.
     """
-    cols = [
+    extra = ["file_name"] if keep_file_name else []
+    text = raw.select(
+        "meter_id", "ts", strip_ws("energy_raw").alias("_text"), *extra, "load_seq"
+    ).where(F.col("ts").isNotNull() & F.col("_text").rlike(DECIMAL_PATTERN))
+    parsed = text.select(
         strip_ws("meter_id").alias("meter_id"),
-        F.col("ts"),
-        parse_decimal("energy_raw").alias("value"),
-    ]
-    if keep_file_name:
-        cols.append(F.col("file_name"))
-    cols.append(F.col("load_seq"))
-    parsed = raw.select(*cols)
-    return parsed.where(F.col("ts").isNotNull() & F.col("value").isNotNull())
+        "ts",
+        F.col("_text").try_cast("double").alias("value"),
+        *extra,
+        "load_seq",
+    )
+    return parsed.where(finite(F.col("value")).isNotNull())
 
 
 def quarantine(raw: DataFrame) -> DataFrame:

@@ -1,3 +1,3 @@
-SELECT file_name, count(DISTINCT regexp_replace(meter_id, '^\s+|\s+$', '', 'g')) AS n_meters,
+SELECT file_name, count(DISTINCT trim(meter_id, chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))) AS n_meters,
        count(*) AS n_rows
 FROM meter_readings GROUP BY file_name

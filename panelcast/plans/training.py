@@ -83,10 +83,11 @@ def backtest(prep: Prepared, candidate: md.Candidate, spec: FeatureSpec = SPEC,
     """
     spark = prep.design.sparkSession
     cutoffs = fold_cutoffs(prep.panel, prep.cut_micros, n_windows, spec.h)
-    # the fold cutoffs as literal bounds for the fits: each series' cutoff is
-    # its own last train hour minus whole windows; fits use the pooled rows up
-    # to the fold's cutoff of each series
-    design_f = prep.design.join(F.broadcast(cutoffs), "unique_id").where(
+    # each series' cutoff is its own last train hour minus whole windows; a fold
+    # fits the pooled rows up to each series' cutoff. The cutoff table has one
+    # row per series and fold, so AQE decides from its measured size whether
+    # to broadcast it.
+    design_f = prep.design.join(cutoffs, "unique_id").where(
         micros(spec.time_col) <= F.col("cutoff_micros")
     )
     persisted = design_f.persist(StorageLevel.MEMORY_AND_DISK)
@@ -97,7 +98,7 @@ def backtest(prep: Prepared, candidate: md.Candidate, spec: FeatureSpec = SPEC,
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         fitted = list(pool.map(fit, range(n_windows)))
-    panel_f = prep.panel.join(F.broadcast(cutoffs), "unique_id")
+    panel_f = prep.panel.join(cutoffs, "unique_id")
     history = panel_f.where(micros("ds") <= F.col("cutoff_micros"))
     future = panel_f.where(
         (micros("ds") > F.col("cutoff_micros"))
