@@ -85,7 +85,8 @@ def seasonal_fill(
     )
 
 
-def _interpolated(df: DataFrame, value_col: str, key: str, time_col: str) -> DataFrame:
+def _interpolated(df: DataFrame, value_col: str, key: str, time_col: str,
+                  keep_next: bool = False) -> DataFrame:
     """Adds ``_interp``: linear in elapsed time between the nearest non-null
     neighbours; trailing nulls take the last value; leading nulls stay null."""
     run_back = _w(key, time_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -107,7 +108,8 @@ def _interpolated(df: DataFrame, value_col: str, key: str, time_col: str) -> Dat
               v0 + (v1 - v0) * (t - t0).cast("double") / (t1 - t0).cast("double"))
         .when(F.col("_prev").isNotNull(), v0)
     )
-    return with_both.withColumn("_interp", interp).drop("_prev", "_next")
+    out = with_both.withColumn("_interp", interp).drop("_prev")
+    return out if keep_next else out.drop("_next")
 
 
 def interpolate_time(grid: DataFrame, key: str = "meter_id", time_col: str = "ts") -> DataFrame:
@@ -138,12 +140,16 @@ def impute_series(
 
     Observed values are unchanged; ``imputed`` marks slots that were null on
     the grid. A null left after all passes fails the job at run time.
+
+    After interpolation the only nulls left precede a key's first value
+    (trailing ones took the last value), so the forward fill changes nothing
+    and the backward fill is the next value the interpolation pass already
+    found. The chain therefore needs one ascending and one descending sort.
     """
     step1 = grid.withColumn("_v1", seasonal_fill_col(F.col("value"), key, time_col, period))
-    step2 = _interpolated(step1, "_v1", key, time_col)
-    step3 = fill_edges_cols(step2, ["_interp"], key, time_col)
-    value = F.col("_interp")
-    return step3.select(
+    step2 = _interpolated(step1, "_v1", key, time_col, keep_next=True)
+    value = F.coalesce(F.col("_interp"), F.col("_next.v"))
+    return step2.select(
         key,
         time_col,
         F.when(value.isNull(), F.raise_error(F.lit("imputation left a null value")))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelcast.functions.time import (
     MICROS_PER_HOUR,
@@ -29,17 +30,31 @@ PANEL_COLUMNS = ["unique_id", "ds", "y", "is_holiday", "temperature", "humidity"
 def latest_by(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
     """One row per key: the row with the largest ``order_col`` (keep-last).
 
-    Aggregating a struct keyed by the order column lets Spark combine partial
-    results before the shuffle, unlike a ranking window.
+    An aggregate rather than a ranking window, so partial results combine
+    before the shuffle. With a plain (numeric or time) order column each
+    column is taken by its own ``max_by``, which keeps the aggregation
+    hash-based; the order must then be unique within a key, as an insert
+    serial is. A struct order (several tie-breakers) takes the whole row as
+    one struct.
     """
-    others = [c for c in df.columns if c not in keys]
-    packed = F.max_by(F.struct(*[F.col(c) for c in others]), order_col)
-    return df.groupBy(*keys).agg(packed.alias("_row")).select(*keys, "_row.*")
+    others = [c for c in df.columns if c not in keys and c != order_col]
+    if isinstance(df.schema[order_col].dataType, T.StructType):
+        packed = F.max_by(F.struct(*[F.col(c) for c in [*others, order_col]]), order_col)
+        return df.groupBy(*keys).agg(packed.alias("_row")).select(*keys, "_row.*")
+    return df.groupBy(*keys).agg(
+        *[F.max_by(c, order_col).alias(c) for c in others], F.max(order_col).alias(order_col)
+    )
 
 
 def store_rows(history: DataFrame) -> DataFrame:
-    """The stored panel: one row per (unique_id, ds), the latest insert (largest id)."""
-    return latest_by(history.select("id", *PANEL_COLUMNS), KEY, "id").select(*PANEL_COLUMNS)
+    """The stored panel: one row per (unique_id, ds), the latest insert (largest id).
+
+    The rows are first hash partitioned by series. That partitioning also
+    satisfies the (series, hour) grouping and every later per-series window,
+    so the panel's features, gaps and states need no further exchange.
+    """
+    by_series = history.select("id", *PANEL_COLUMNS).repartition("unique_id")
+    return latest_by(by_series, KEY, "id").select(*PANEL_COLUMNS)
 
 
 def recent_history(history: DataFrame, hours: int = 8760) -> DataFrame:

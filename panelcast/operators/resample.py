@@ -61,7 +61,15 @@ def block_labels(ids: DataFrame, col: str = "meter_id", block_size: int = 20,
     """Maps each distinct id to the label of its block of ``block_size`` sorted ids."""
     if block_size < 1:
         raise ValueError("block_size must be at least 1")
-    ranked = rank_distinct(ids, col)
+    from panelcast.session import new_run_folder
+
+    # The distinct ids are few (one row per meter). Writing them once as a table
+    # in the shared work folder keeps the ranking's sampling, ordering and
+    # counting passes from rescanning the readings, and cuts the lineage.
+    spark = ids.sparkSession
+    path = new_run_folder(spark, "distinct_ids")
+    ids.select(col).distinct().write.parquet(path)
+    ranked = rank_distinct(spark.read.parquet(path), col)
     return ranked.select(
         col,
         F.concat(
