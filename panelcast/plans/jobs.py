@@ -28,15 +28,21 @@ SPEC = tr.SPEC
 
 # ---------------------------------------------------------------- preparation
 
-def prepare_panel_tables(raw: DataFrame, holidays: DataFrame, weather: DataFrame,
-                         days: int = 401, max_missing: float = 0.01, period: int = 336,
-                         block_size: int = 20) -> tuple[DataFrame, DataFrame]:
-    """Raw readings to the hourly grouped panel with covariates, and the covariate
-    calendar. Order: clean, de-duplicate, choose the cohort window, restrict, keep
-    complete meters, impute each meter's window grid, resample hourly, group into
-    blocks, attach holidays and weather.
+def clean_deduped(raw: DataFrame) -> DataFrame:
+    """Good readings, one per meter and time (the last delivered)."""
+    return readings.dedupe_readings(readings.clean_readings(raw)).select("meter_id", "ts", "value")
+
+
+def prepare_panel_table(clean: DataFrame, holidays: DataFrame, weather: DataFrame,
+                        days: int = 401, max_missing: float = 0.01, period: int = 336,
+                        block_size: int = 20) -> DataFrame:
+    """Clean, de-duplicated readings to the hourly grouped panel with covariates.
+
+    Order: choose the cohort window, restrict to it, keep meters missing at
+    most ``max_missing`` of the window's slots, impute each meter's window grid,
+    resample hourly, group into blocks of sorted ids, attach holidays and
+    weather.
     """
-    clean = readings.dedupe_readings(readings.clean_readings(raw)).select("meter_id", "ts", "value")
     members = cohort.best_coverage_window(cohort.daily_presence(clean), days)
     restricted = cohort.restrict_to_cohort(clean, members)
     ratio = cohort.missing_ratio(restricted, members)
@@ -52,23 +58,30 @@ def prepare_panel_tables(raw: DataFrame, holidays: DataFrame, weather: DataFrame
     grouped = resample.group_series(hourly, block_size).select("unique_id", "ds", "y")
     with_hol = cov.attach_holidays(grouped, cov.holiday_calendar(holidays))
     wx = cov.weather_by_hour(weather, ["temperature", "humidity"])
-    panel = cov.attach_weather(with_hol, wx, ["temperature", "humidity"]).select(
+    return cov.attach_weather(with_hol, wx, ["temperature", "humidity"]).select(
         "unique_id", "ds", "y", "is_holiday", "temperature", "humidity"
     )
-    calendar = cov.covariate_calendar(panel, holidays, weather, ("temperature", "humidity"), 7)
-    return panel, calendar
 
 
 def prepare_panel(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
-    """Runs the preparation job and stores the panel and the calendar (new versions)."""
-    panel, calendar = prepare_panel_tables(
-        load(spark, data_dir, "meter_readings"), load(spark, data_dir, "bank_holidays"),
-        load(spark, data_dir, "weather_hourly"), days=days,
-    )
+    """The preparation job: raw readings to a stored hourly grouped panel with
+    holiday and weather covariates, plus the covariate calendar.
+
+    The clean, de-duplicated readings are written once as a table in the run
+    folder; the cohort search and the rest of the chain read that table, so
+    the raw readings are parsed once and the lineage is cut. The calendar is
+    built from the stored panel.
+    """
     base = new_run_folder(spark, "prepared")
+    clean_deduped(load(spark, data_dir, "meter_readings")).write.parquet(f"{base}/readings")
+    clean = spark.read.parquet(f"{base}/readings")
+    holidays, weather = load(spark, data_dir, "bank_holidays"), load(spark, data_dir, "weather_hourly")
+    panel = prepare_panel_table(clean, holidays, weather, days=days)
     store.replace_table(panel, f"{base}/panel")
+    stored_panel = store.read_current(spark, f"{base}/panel")
+    calendar = cov.covariate_calendar(stored_panel, holidays, weather, ("temperature", "humidity"), 7)
     store.replace_table(calendar, f"{base}/calendar")
-    return store.read_current(spark, f"{base}/panel")
+    return stored_panel
 
 
 def build_covariate_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

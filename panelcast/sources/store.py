@@ -45,20 +45,24 @@ def _published_versions(spark: SparkSession, table_dir: str) -> list[str]:
 def replace_table(df: DataFrame, table_dir: str, expect_rows: bool = True) -> str:
     """Writes ``df`` as a new immutable version of the table and publishes it.
 
-    The version is written, read back, and its row count compared with the
-    source before a marker file publishes it; readers take the newest
-    published version. A failed or partial write is never published, and no
-    earlier version is modified or removed. Returns the version folder.
+    The rows written are counted by an observation on the write itself (no
+    second pass over the source), the version is read back and its row count
+    compared, and only then does a marker file publish it; readers take the
+    newest published version. A failed or partial write is never published,
+    and no earlier version is modified or removed. Returns the version folder.
     """
+    from pyspark.sql import Observation
+
     spark = df.sparkSession
     stamp = f"{time.time_ns() // 1000:020d}"
     version = f"v-{stamp}-{uuid.uuid4().hex[:8]}"
     path = f"{table_dir.rstrip('/')}/{version}"
-    df.write.mode("errorifexists").parquet(path)
+    written = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    n_src = written.get["rows"]
     n_read = spark.read.parquet(path).count()
-    n_src = df.count()
     if n_read != n_src:
-        raise RuntimeError(f"table version {path}: source has {n_src} rows, read back {n_read}")
+        raise RuntimeError(f"table version {path}: wrote {n_src} rows, read back {n_read}")
     if expect_rows and n_read == 0:
         raise RuntimeError(f"table version {path} is empty")
     _touch(spark, f"{path}/{MARKER}")
