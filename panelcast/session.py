@@ -79,19 +79,19 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Makes this package importable in Python workers (once per application).
+    """Makes this package importable in Python workers of a local session.
 
-    Deployments that pass the package with ``--py-files`` already have it; in
-    other sessions a zip of the package is built on the driver and added with
-    ``addPyFile``, which serves it to every executor.
+    On a cluster the package is deployed with the application (``--py-files``
+    or an installed wheel) and nothing is done here. A local session, whose
+    workers may not see the driver's import path, gets a zip of the package
+    added with ``addPyFile`` (once per application).
     """
-    import importlib.util
     import os
     import zipfile
 
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     root = os.path.dirname(os.path.abspath(__file__))
     folder = tempfile.mkdtemp(prefix="panelcast-pkg-")
@@ -102,6 +102,5 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    if importlib.util.find_spec("panelcast") is not None:
-        sc.addPyFile(archive)
+    sc.addPyFile(archive)
     _SHIPPED.add(app)
