@@ -10,7 +10,7 @@ order ``ds``, so Spark runs them on one exchange and one sort.
 from __future__ import annotations
 
 import dataclasses
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,8 +20,8 @@ from panelcast.functions.time import utc_date, utc_hour, utc_weekday
 
 @dataclass(frozen=True)
 class FeatureSpec:
-    """What the model sees. ``None`` in the constructor means the default; an
-    empty tuple switches a family off."""
+    """What the model sees: lags and differences of the target, lag means,
+    calendar parts and covariates. An empty tuple switches a family off."""
 
     lags: tuple[int, ...] = (1, 24, 168)
     differences: tuple[int, ...] = (24,)

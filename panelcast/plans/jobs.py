@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.time import date_start, micros, max_micros, ts_lit
+from panelcast.functions.time import date_start, micros, max_micros
 from panelcast.operators import cohort, grid, readings, resample
 from panelcast.operators import covariates as cov
 from panelcast.operators import evaluate as ev

@@ -7,7 +7,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.time import ts_lit
 from panelcast.operators import evaluate as ev
 from panelcast.operators import forecast as fc
 from panelcast.operators import models as md

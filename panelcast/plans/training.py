@@ -21,7 +21,6 @@ from panelcast.operators import evaluate as ev
 from panelcast.operators import features as feat
 from panelcast.operators import forecast as fc
 from panelcast.operators import models as md
-from panelcast.operators import panel as pn
 from panelcast.session import work_dir
 from panelcast.sources.tables import load
 
