@@ -26,10 +26,12 @@ RANDOM_FOREST = md.Candidate("rf", "rf", {"n_estimators": 200, "max_depth": 10,
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> tr.Prepared:
+    """Stored panel, persisted design matrix and train/test cut."""
     return tr.prepare(stored(spark, data_dir))
 
 
 def model_summary(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """A summary frame of fitted candidates and their holdout scores."""
     return spark.createDataFrame(
         rows,
         "model string, family string, n_trees int, n_nodes long, n_rows long, "
@@ -72,10 +74,12 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A bagged-tree candidate fitted on the training split and scored on the holdout."""
     return _fit_and_score(spark, data_dir, _prepared(spark, data_dir), [RANDOM_FOREST])
 
 
 def fit_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A depth-wise boosting candidate fitted on the training split and scored on the holdout."""
     return _fit_and_score(spark, data_dir, _prepared(spark, data_dir), [GRADIENT_BOOSTING])
 
 
@@ -91,6 +95,7 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _first_linear(spark: SparkSession, data_dir: str) -> md.Candidate:
+    """The first configured linear candidate."""
     return next(c for c in tr.load_candidates(spark, data_dir) if c.family == "linear")
 
 
@@ -105,6 +110,7 @@ def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fitted_forecaster(spark: SparkSession, data_dir: str, candidate: md.Candidate | None = None):
+    """A candidate fitted on the training split with each series' state at the split."""
     prep = _prepared(spark, data_dir)
     cand = candidate or _first_linear(spark, data_dir)
     fitted = tr.fit_on_train(prep, cand)

@@ -22,14 +22,17 @@ from panelcast.streaming import jobs as sj
 
 
 def arrivals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel arrivals read as a stream of files."""
     return sj.file_stream(spark, data_dir, "panel_arrivals", glob="panel_arrivals.parquet")
 
 
 def readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw meter readings read as a stream of files."""
     return sj.file_stream(spark, data_dir, "meter_readings", glob="meter_readings.parquet")
 
 
 def stream_merge_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel after streaming every arrival into it."""
     run = new_run_folder(spark, "panel_merge")
     return sj.stream_merge_panel(
         load(spark, data_dir, "panel_history"), arrivals_stream(spark, data_dir),
@@ -38,11 +41,13 @@ def stream_merge_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_meter_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly totals per meter maintained from a stream of reading files."""
     run = new_run_folder(spark, "meter_hourly")
     return sj.stream_meter_hourly(readings_stream(spark, data_dir), run, f"{run}/checkpoint")
 
 
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, arrivals, late arrivals and the longest delay, from the stream."""
     run = new_run_folder(spark, "arrival_lateness")
     return sj.stream_arrival_lateness(arrivals_stream(spark, data_dir), f"{run}/table",
                                       f"{run}/checkpoint")

@@ -48,11 +48,13 @@ def prepare(panel: DataFrame, spec: FeatureSpec = SPEC, test_hours: int | None =
 
 
 def load_candidates(spark: SparkSession, data_dir: str) -> list[md.Candidate]:
+    """Configured candidate models in position order."""
     rows = load(spark, data_dir, "model_candidates").collect()
     return md.candidates_from_rows(rows)
 
 
 def fit_on_train(prep: Prepared, candidate: md.Candidate, spec: FeatureSpec = SPEC) -> md.FittedModel:
+    """Fits a candidate on the design rows of the training split."""
     train = prep.design.where(F.col(spec.time_col) <= ts_lit(prep.cut_micros))
     return md.fit_candidate(train, spec.feature_names, candidate,
                             work_dir(prep.design.sparkSession), "z")
@@ -162,6 +164,7 @@ def select_model(prep: Prepared, candidates: list[md.Candidate], spec: FeatureSp
 
 
 def states_at(panel: DataFrame, until_micros: int, spec: FeatureSpec = SPEC) -> DataFrame:
+    """Per-series forecast state from rows up to a time."""
     return fc.build_states(panel.where(F.col("ds") <= ts_lit(until_micros)), spec)
 
 
@@ -188,6 +191,7 @@ def covariates_after(spark: SparkSession, data_dir: str, origin_micros: int,
 
 def forecast(states: DataFrame, model: md.FittedModel, shared_future: dict,
              spec: FeatureSpec = SPEC) -> DataFrame:
+    """Recursive forecast of every state with covariates shared by all series."""
     return fc.recursive_forecast(states, model, spec, spec.h, ("unique_id",), shared_future)
 
 
@@ -199,6 +203,7 @@ def holdout_scores(pred: DataFrame, prep: Prepared) -> DataFrame:
 
 
 def score_row(joined: DataFrame) -> dict:
+    """Row count, RMSE and MAE of joined forecasts and actuals; fails without overlap."""
     row = joined.agg(
         F.count(F.lit(1)).alias("n"), ev.rmse(F.col("error")).alias("rmse"),
         ev.mae(F.col("error")).alias("mae"),
