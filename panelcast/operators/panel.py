@@ -368,3 +368,20 @@ def backtest_folds(train: DataFrame, n_windows: int = 4, h: int = 24) -> DataFra
         "y",
         F.element_at(counts, F.col("fold") + 1).alias("n_train"),
     )
+
+
+def canonical_columns(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
+    """Renames columns to the panel's names (``mapping`` old -> new).
+
+    A time column named ``ts`` or ``timestamp`` becomes ``ds``; when the input
+    has ``timestamp`` but no ``hour``, the UTC hour of day is added.
+    """
+    from panelcast.functions.time import utc_hour
+
+    out = df.withColumnsRenamed(mapping or {})
+    if "timestamp" in out.columns and "hour" not in out.columns:
+        out = out.withColumn("hour", utc_hour("timestamp"))
+    for name in ("ts", "timestamp"):
+        if name in out.columns and "ds" not in out.columns:
+            out = out.withColumnRenamed(name, "ds")
+    return out
