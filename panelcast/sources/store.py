@@ -107,19 +107,23 @@ def merge_partitions(new: DataFrame, target_dir: str, keys: list[str], order: st
     cols = new.columns
     touched = new.select(*partition_cols).distinct()
     fs, root, _ = _fs(spark, f"{base}/data")
-    if fs.exists(root):
-        old = (
-            spark.read.parquet(f"{base}/data")
-            .join(F.broadcast(touched), partition_cols, "left_semi")
-            .select(*cols)
-        )
-        merged_input = old.unionByName(new)
-    else:
-        merged_input = new
     others = [c for c in cols if c not in keys]
-    merged = merged_input.groupBy(*keys).agg(
-        F.max_by(F.struct(*others), order).alias("_w")
-    ).select(*keys, "_w.*")
+
+    def winners(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(
+            F.max_by(F.struct(*others), order).alias("_w")
+        ).select(*keys, "_w.*")
+
+    if not fs.exists(root):
+        # a new table: nothing to merge with, so the winners are written in place
+        winners(new).write.mode("errorifexists").partitionBy(*partition_cols).parquet(f"{base}/data")
+        return
+    old = (
+        spark.read.parquet(f"{base}/data")
+        .join(F.broadcast(touched), partition_cols, "left_semi")
+        .select(*cols)
+    )
+    merged = winners(old.unionByName(new))
     staging = f"{base}/_staging/{uuid.uuid4().hex}"
     merged.write.mode("errorifexists").partitionBy(*partition_cols).parquet(staging)
     (
