@@ -128,6 +128,20 @@ def constant_columns(df: DataFrame, cols: list[str]) -> list[str]:
     return [c for c in cols if row[c] is None or bool(row[c])]
 
 
+ROWS_PER_FIT_PARTITION = 500_000
+
+
+def right_sized(df: DataFrame, n_rows: int, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> DataFrame:
+    """Merges partitions (no shuffle) down to about ``rows_per_partition`` rows each.
+
+    Iterative fits run several jobs per iteration; on a small training set the
+    per-task cost of many near-empty partitions dominates, while a large one
+    keeps one partition per half million rows.
+    """
+    wanted = max(1, -(-n_rows // rows_per_partition))
+    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
+
+
 def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataFrame:
     cast = df.withColumns({c: F.col(c).cast("double") for c in features})
     return VectorAssembler(inputCols=features, outputCol=out, handleInvalid="error").transform(cast)
@@ -154,7 +168,8 @@ def fit_linear(dm: DataFrame, features: list[str], target: str = "z",
             featuresCol="features", labelCol=target, regParam=0.0, elasticNetParam=0.0,
             solver="normal", standardization=False, fitIntercept=fit_intercept,
         )
-        model = lr.fit(assemble(dm, used).select("features", F.col(target).cast("double")))
+        data = assemble(dm, used).select("features", F.col(target).cast("double"))
+        model = lr.fit(right_sized(data, n_rows))
         for name, value in zip(used, model.coefficients.toArray().tolist()):
             coef[name] = float(value)
         intercept = float(model.intercept)
@@ -250,13 +265,14 @@ def export_trees(model, spark, work_dir: str) -> tuple[list[dict], list[float]]:
 def fit_trees(dm: DataFrame, features: list[str], candidate: Candidate, work_dir: str,
               target: str = "z") -> FittedModel:
     """Fits a tree ensemble with MLlib and exports its nodes for scoring."""
+    n_rows = dm.count()
     data = assemble(dm, features).select("features", F.col(target).cast("double").alias("label"))
     est = tree_estimator(candidate).setFeaturesCol("features").setLabelCol("label")
-    model = est.fit(data)
+    model = est.fit(right_sized(data, n_rows))
     trees, weights = export_trees(model, dm.sparkSession, work_dir)
     combine = "mean" if candidate.family == "rf" else "sum"
     return FittedModel(candidate.family, list(features), trees=trees, tree_weights=weights,
-                       combine=combine, n_rows=dm.count(), alias=candidate.alias)
+                       combine=combine, n_rows=n_rows, alias=candidate.alias)
 
 
 def fit_candidate(dm: DataFrame, features: list[str], candidate: Candidate, work_dir: str,
