@@ -61,7 +61,11 @@ def best_start(presence: DataFrame, days: int):
 
 def best_coverage_window(presence: DataFrame, days: int = 7) -> DataFrame:
     """Members of the best run of ``days`` days: meter_id, window_start, window_end."""
-    start = best_start(presence, days)
+    return members_of(presence, best_start(presence, days), days)
+
+
+def members_of(presence: DataFrame, start, days: int) -> DataFrame:
+    """Meters present on every day of the run of ``days`` days from ``start``."""
     return (
         qualifying_starts(presence, days)
         .where(F.col("start") == F.lit(start))
@@ -73,20 +77,40 @@ def best_coverage_window(presence: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def restrict_to_cohort(readings: DataFrame, cohort: DataFrame) -> DataFrame:
+def window_bounds(start, days: int) -> tuple[int, int]:
+    """Epoch microseconds of window_start 00:00 and window_end 00:00 for a start date."""
+    import datetime as dt
+
+    first = dt.datetime(start.year, start.month, start.day, tzinfo=dt.timezone.utc)
+    last = first + dt.timedelta(days=days - 1)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return (first - epoch) // dt.timedelta(microseconds=1), (last - epoch) // dt.timedelta(microseconds=1)
+
+
+def restrict_to_cohort(readings: DataFrame, cohort: DataFrame,
+                       bounds: tuple[int, int] | None = None) -> DataFrame:
     """Readings of cohort meters from window_start 00:00 to window_end 00:00, inclusive.
 
     The window ends at midnight of its last day on purpose, so the final day
-    contributes only its first reading slot.
+    contributes only its first reading slot. The overall bounds of the cohort's
+    windows (given, or resolved by one small aggregate) are applied as a literal
+    time range, which Catalyst pushes below the de-duplication to the scan;
+    only readings inside the window reach the join with the members.
     """
-    bounds = cohort.select(
+    spans = cohort.select(
         "meter_id",
-        date_start("window_start").alias("_lo"),
-        date_start("window_end").alias("_hi"),
+        micros(date_start("window_start")).alias("_lo"),
+        micros(date_start("window_end")).alias("_hi"),
+    )
+    lo, hi = bounds if bounds is not None else spans.agg(F.min("_lo"), F.max("_hi")).collect()[0]
+    if lo is None:
+        raise ValueError("the cohort is empty")
+    inside = readings.where(
+        (F.col("ts") >= F.timestamp_micros(F.lit(lo))) & (F.col("ts") <= F.timestamp_micros(F.lit(hi)))
     )
     return (
-        readings.join(bounds, "meter_id", "inner")
-        .where(F.col("ts").between(F.col("_lo"), F.col("_hi")))
+        inside.join(spans, "meter_id", "inner")
+        .where(micros("ts").between(F.col("_lo"), F.col("_hi")))
         .select("meter_id", "ts", "value")
     )
 

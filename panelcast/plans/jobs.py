@@ -43,8 +43,10 @@ def prepare_panel_table(clean: DataFrame, holidays: DataFrame, weather: DataFram
     resample hourly, group into blocks of sorted ids, attach holidays and
     weather.
     """
-    members = cohort.best_coverage_window(cohort.daily_presence(clean), days)
-    restricted = cohort.restrict_to_cohort(clean, members)
+    presence = cohort.daily_presence(clean)
+    start = cohort.best_start(presence, days)
+    members = cohort.members_of(presence, start, days)
+    restricted = cohort.restrict_to_cohort(clean, members, cohort.window_bounds(start, days))
     ratio = cohort.missing_ratio(restricted, members)
     kept = ratio.where(F.col("missing_share") <= F.lit(max_missing)).select("meter_id")
     spans = members.join(kept, "meter_id", "left_semi").select(

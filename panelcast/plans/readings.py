@@ -84,10 +84,13 @@ def best_coverage_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_members(spark, data_dir)
 
 
-def _restricted(spark: SparkSession, data_dir: str):
+def _restricted(spark: SparkSession, data_dir: str, days: int = COHORT_DAYS):
     """Cohort readings inside the window, and the cohort itself."""
-    members = cohort_members(spark, data_dir)
-    return cohort.restrict_to_cohort(deduped(spark, data_dir), members), members
+    presence = cohort.daily_presence(deduped(spark, data_dir))
+    start = cohort.best_start(presence, days)
+    members = cohort.members_of(presence, start, days)
+    bounds = cohort.window_bounds(start, days)
+    return cohort.restrict_to_cohort(deduped(spark, data_dir), members, bounds), members
 
 
 def restrict_to_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
