@@ -256,3 +256,92 @@ def undifference(zhat: DataFrame, history: DataFrame, d: int = 24) -> DataFrame:
                       ["unique_id", "_back"], "left").select(
         "unique_id", "ds", "horizon_index", (F.col("zhat") + F.col("_base")).alias("y_hat")
     )
+
+
+def build_fold_states(panel: DataFrame, spec: FeatureSpec, cut_micros: int,
+                      n_windows: int = 4) -> tuple[DataFrame, DataFrame]:
+    """Backtest states of every series and fold from one pass over the panel.
+
+    For a series whose last training hour is L, fold i has cutoff
+    L - (n - i) * h hours. One window pass computes the differencing levels,
+    running sums of the differenced target, each row's position and, per
+    fold, how many rows lie at or before its cutoff. A row then belongs to
+    fold i's tail when it is among the last ``tail_length`` rows at or before
+    that cutoff, and to fold i's test window when it lies in
+    (cutoff, cutoff + h]. Only those rows (at most n_windows copies of the
+    last few hundred rows of a series) are grouped; the history is never
+    copied per fold.
+
+    Returns ``(states, test_rows)``: states keyed by (unique_id, fold) with the
+    fold's future covariates, and the test rows (unique_id, fold, cutoff_micros,
+    ds, y).
+    """
+    n_tail = tail_length(spec)
+    step = spec.h * spec.freq_hours * MICROS_PER_HOUR
+    part = Window.partitionBy("unique_id")
+    w = part.orderBy("ds")
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    t = micros("ds")
+    df = panel.select("unique_id", "ds", F.col(spec.target).cast("double").alias("_lv0"),
+                      *[F.col(c).cast("double").alias(c) for c in spec.dynamic],
+                      *[F.col(c) for c in spec.static])
+    levels = ["_lv0"]
+    for k, d in enumerate(spec.differences, start=1):
+        df = df.withColumn(f"_lv{k}", F.col(f"_lv{k - 1}") - F.lag(f"_lv{k - 1}", d).over(w))
+        levels.append(f"_lv{k}")
+    z = levels[-1]
+    last_train = F.max(F.when(t <= F.lit(cut_micros), t)).over(part)
+    df = df.withColumns({
+        "_zsum": F.sum(z).over(run),
+        "_zcnt": F.count(z).over(run),
+        "_pos": F.row_number().over(w),
+        "_L": last_train,
+    })
+    cut = [F.col("_L") - F.lit((n_windows - i) * step) for i in range(n_windows)]
+    df = df.withColumns({f"_n{i}": F.count_if(t <= cut[i]).over(part) for i in range(n_windows)})
+    tail_folds = F.filter(
+        F.array(*[F.when((F.col("_pos") <= F.col(f"_n{i}"))
+                         & (F.col("_pos") > F.col(f"_n{i}") - F.lit(n_tail)), F.lit(i))
+                  for i in range(n_windows)]),
+        lambda x: x.isNotNull(),
+    )
+    back = F.col("_L") - t
+    test_fold = F.lit(n_windows - 1) - F.floor(back / F.lit(step))
+    in_test = (t <= F.col("_L")) & (test_fold >= 0) & (test_fold < n_windows)
+    df = df.withColumns({"_tail_folds": tail_folds,
+                         "_test_fold": F.when(in_test, test_fold.cast("int"))})
+    df = df.where((F.size("_tail_folds") > 0) | F.col("_test_fold").isNotNull())
+
+    packed = F.struct(t.alias("t"), *[F.col(c).alias(c) for c in levels])
+    tails = df.select("*", F.explode("_tail_folds").alias("fold")).groupBy("unique_id", "fold").agg(
+        F.sort_array(F.collect_list(packed)).alias("_tail"),
+        F.max_by("_zsum", "ds").alias("z_sum"),
+        F.max_by("_zcnt", "ds").alias("z_count"),
+        F.max("_L").alias("_L"),
+        *[F.max_by(c, "ds").alias(c) for c in spec.static],
+    )
+    states = tails.select(
+        "unique_id", F.col("fold").cast("int").alias("fold"),
+        (F.col("_L") - (F.lit(n_windows) - F.col("fold")).cast("long") * F.lit(step)).alias("cutoff_micros"),
+        F.element_at(F.col("_tail.t"), -1).alias("last_ds"),
+        *[F.col(f"_tail.{c}").alias(c) for c in levels],
+        F.coalesce("z_sum", F.lit(0.0)).alias("z_sum"),
+        F.col("z_count").cast("long").alias("z_count"),
+        *spec.static,
+    )
+    test_rows = df.where(F.col("_test_fold").isNotNull()).select(
+        "unique_id", F.col("_test_fold").alias("fold"),
+        (F.col("_L") - (F.lit(n_windows) - F.col("_test_fold")).cast("long") * F.lit(step)).alias("cutoff_micros"),
+        "ds", F.col("_lv0").alias("y"), *spec.dynamic,
+    )
+    if spec.dynamic:
+        fut = test_rows.select(
+            "unique_id", "fold",
+            F.struct(micros("ds").alias("t"), *[F.col(c).alias(c) for c in spec.dynamic]).alias("_f"),
+        ).groupBy("unique_id", "fold").agg(F.sort_array(F.collect_list("_f")).alias("_fut"))
+        states = states.join(fut, ["unique_id", "fold"], "left").select(
+            *states.columns,
+            F.col("_fut.t").alias("fut_ds"),
+            *[F.col(f"_fut.{c}").alias(f"fut_{c}") for c in spec.dynamic],
+        )
+    return states, test_rows.select("unique_id", "fold", "cutoff_micros", "ds", "y")

@@ -84,30 +84,23 @@ def backtest(prep: Prepared, candidate: md.Candidate, spec: FeatureSpec = SPEC,
     """
     spark = prep.design.sparkSession
     cutoffs = fold_cutoffs(prep.panel, prep.cut_micros, n_windows, spec.h)
-    # each series' cutoff is its own last train hour minus whole windows; a fold
-    # fits the pooled rows up to each series' cutoff. The cutoff table has one
-    # row per series and fold, so AQE decides from its measured size whether
-    # to broadcast it.
-    design_f = prep.design.join(cutoffs, "unique_id").where(
-        micros(spec.time_col) <= F.col("cutoff_micros")
-    )
-    persisted = design_f.persist(StorageLevel.MEMORY_AND_DISK)
+    # Each series' cutoff is its own last train hour minus whole windows; a fold
+    # fits the pooled design rows up to each series' cutoff, filtered from the
+    # persisted design matrix (no copy per fold). The cutoff table has one row
+    # per series and fold, so AQE decides from its measured size whether to
+    # broadcast it.
+    cutoffs = cutoffs.persist(StorageLevel.MEMORY_AND_DISK)
 
     def fit(i: int) -> md.FittedModel:
-        return md.fit_candidate(persisted.where(F.col("fold") == i), spec.feature_names,
-                                candidate, work_dir(spark), "z")
+        rows = prep.design.join(cutoffs.where(F.col("fold") == i), "unique_id").where(
+            micros(spec.time_col) <= F.col("cutoff_micros")
+        )
+        return md.fit_candidate(rows, spec.feature_names, candidate, work_dir(spark), "z")
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         fitted = list(pool.map(fit, range(n_windows)))
-    panel_f = prep.panel.join(cutoffs, "unique_id")
-    history = panel_f.where(micros("ds") <= F.col("cutoff_micros"))
-    future = panel_f.where(
-        (micros("ds") > F.col("cutoff_micros"))
-        & (micros("ds") <= F.col("cutoff_micros") + F.lit(spec.h * MICROS_PER_HOUR))
-    )
-    states = fc.build_states(history, spec, ("unique_id", "fold"), future).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    states, test_rows = fc.build_fold_states(prep.panel, spec, prep.cut_micros, n_windows)
+    states = states.persist(StorageLevel.MEMORY_AND_DISK)
     parts = []
     for i, model in enumerate(fitted):
         parts.append(
@@ -117,8 +110,7 @@ def backtest(prep: Prepared, candidate: md.Candidate, spec: FeatureSpec = SPEC,
     preds = parts[0]
     for p in parts[1:]:
         preds = preds.unionByName(p)
-    actual = future.select("unique_id", "fold", "ds", "y", "cutoff_micros")
-    out = actual.join(preds, ["unique_id", "fold", "ds"], "inner").select(
+    out = test_rows.join(preds, ["unique_id", "fold", "ds"], "inner").select(
         F.lit(candidate.alias).alias("model"), "unique_id", "fold",
         F.timestamp_micros("cutoff_micros").alias("cutoff"), "ds", "y", "y_pred",
     )

@@ -89,3 +89,14 @@ def test_future_values_do_not_leak_into_a_forecast(spark):
         out = forecast.recursive_forecast(forecast.build_states(p, spec), model, spec, 24)
         preds.append([r["y_pred"] for r in out.orderBy("step").collect()])
     assert preds[0] == preds[1]
+
+
+def test_backtest_covers_exactly_the_fold_windows(spark, data_root):
+    from panelcast.plans import models as model_plans
+    from panelcast.plans import panel as panel_plans
+
+    d = f"{data_root}/sf0.001"
+    bt = model_plans.backtest(spark, d).select("unique_id", "fold", "cutoff", "ds", "y")
+    folds = panel_plans.backtest_folds(spark, d).select("unique_id", "fold", "cutoff", "ds", "y")
+    assert bt.count() == folds.count()
+    assert bt.exceptAll(folds).count() == 0 and folds.exceptAll(bt).count() == 0
