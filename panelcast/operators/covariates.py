@@ -178,3 +178,17 @@ def next_rows(hourly_weather: DataFrame, after_micros: int, n: int = 24, col: st
 
 def hours_since_epoch(col: str):
     return F.floor(micros(col) / F.lit(MICROS_PER_HOUR))
+
+
+def holiday_load_effect(panel: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per series: mean hourly load on holiday dates and on all other dates, the
+    hours behind each mean, and their ratio (null when the other mean is 0)."""
+    flagged = attach_holidays(panel.select("unique_id", "ds", "y"), calendar)
+    hol = F.col("is_holiday") == 1
+    out = flagged.groupBy("unique_id").agg(
+        F.avg(F.when(hol, F.col("y"))).alias("holiday_mean"),
+        F.avg(F.when(~hol, F.col("y"))).alias("other_mean"),
+        F.count_if(hol).alias("n_holiday_hours"),
+        F.count_if(~hol).alias("n_other_hours"),
+    )
+    return out.withColumn("ratio", F.try_divide("holiday_mean", "other_mean"))

@@ -123,3 +123,25 @@ def load_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("value", [0.5, 0.95], accuracy).alias("q"),
     ).select("meter_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
+
+
+def meter_cadence(readings: DataFrame) -> DataFrame:
+    """Per meter: readings, UTC days with readings, readings per such day and the
+    share of readings off the half-hour grid. Sub-second feeders stand out with
+    many readings per day, all off the grid; they are the hot keys of the input."""
+    from panelcast.functions.time import on_grid
+
+    return (
+        readings.select("meter_id", utc_date("ts").alias("day"), on_grid("ts").alias("on_grid"))
+        .groupBy("meter_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_readings"),
+            F.countDistinct("day").alias("n_days"),
+            F.count_if(~F.col("on_grid")).alias("_off"),
+        )
+        .select(
+            "meter_id", "n_readings", "n_days",
+            (F.col("n_readings") / F.col("n_days")).alias("readings_per_day"),
+            (F.col("_off") / F.col("n_readings")).alias("off_grid_share"),
+        )
+    )

@@ -98,3 +98,8 @@ def next_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 24 weather hours after the panel's last hour, counted by rows."""
     hourly = cov.weather_by_hour(weather(spark, data_dir), ["temperature"], "time", "time")
     return cov.next_rows(hourly, origin(spark, data_dir), 24)
+
+
+def holiday_load_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, mean hourly load on holidays against other days, and their ratio."""
+    return cov.holiday_load_effect(stored(spark, data_dir), read_holidays(spark, data_dir))

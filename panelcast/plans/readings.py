@@ -169,3 +169,8 @@ def reading_counts(df: DataFrame) -> dict:
     row = df.agg(F.count_if(good).alias("good"), F.count_if(~good).alias("bad"),
                  F.count(F.lit(1)).alias("total")).collect()[0]
     return row.asDict()
+
+
+def meter_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter, reading volume per day and off-grid share of the de-duplicated readings."""
+    return readings.meter_cadence(deduped(spark, data_dir))
