@@ -49,6 +49,11 @@ def prepare_panel_table(clean: DataFrame, holidays: DataFrame, weather: DataFram
     restricted = cohort.restrict_to_cohort(clean, members, cohort.window_bounds(start, days))
     ratio = cohort.missing_ratio(restricted, members)
     kept = ratio.where(F.col("missing_share") <= F.lit(max_missing)).select("meter_id")
+    if not kept.limit(1).collect():
+        raise ValueError(
+            f"no cohort meter misses at most {max_missing:.2%} of its window's slots; "
+            "raise max_missing or choose a shorter window"
+        )
     spans = members.join(kept, "meter_id", "left_semi").select(
         "meter_id",
         micros(date_start("window_start")).alias("_lo"),
