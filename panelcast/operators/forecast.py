@@ -228,12 +228,18 @@ def recursive_forecast(states: DataFrame, model: FittedModel, spec: FeatureSpec,
          T.StructField("y_pred", T.DoubleType())]
     )
 
+    # the fitted parameters (a tree ensemble can hold many nodes) and the shared
+    # covariates travel once per executor as a broadcast, not with every task
+    spark = states.sparkSession
+    shared = spark.sparkContext.broadcast((model, shared_future))
+
     def run(batches):
+        fitted, future = shared.value
         for batch in batches:
             if len(batch):
-                yield step_through(batch, model, spec, h, groups, shared_future)
+                yield step_through(batch, fitted, spec, h, groups, future)
 
-    ship_package(states.sparkSession)
+    ship_package(spark)
     out = states.mapInPandas(run, schema)
     return out.select(*groups, "step", F.timestamp_micros("ds_micros").alias("ds"), "z_hat", "y_pred")
 
