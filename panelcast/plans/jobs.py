@@ -211,7 +211,9 @@ def forecast_job(spark: SparkSession, data_dir: str, model_path: str, n_future:
     lo = states.agg(F.min("last_ds")).collect()[0][0]
     future = tr.covariates_after(spark, data_dir, int(lo), spec, origin)
     preds = fc.recursive_forecast(states, saved.model, spec, max(n_future, 1), ("unique_id",), future)
-    labelled = pn.label_horizon(preds, origin, n_future)
+    # the forecast is used for the emptiness check, the upsert and the result;
+    # keep it rather than rerun the recursion for each
+    labelled = pn.label_horizon(preds, origin, n_future).persist()
     if not labelled.limit(1).collect():
         raise ValueError("the forecast produced no rows")
     if store_dir is not None:

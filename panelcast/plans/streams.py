@@ -66,7 +66,7 @@ def refresh_batch(spark: SparkSession, data_dir: str, batch: DataFrame, panel_di
     lo = states.agg(F.min("last_ds")).collect()[0][0]
     future = tr.covariates_after(spark, data_dir, int(lo), spec, origin)
     preds = fc.recursive_forecast(states, saved.model, spec, n_future, ("unique_id",), future)
-    labelled = pn.label_horizon(preds, origin, n_future)
+    labelled = pn.label_horizon(preds, origin, n_future).persist()
     store.upsert_forecasts(
         labelled.select(
             "unique_id", "ds", "forecast_origin_ts", "y_pred", "horizon_index",
@@ -76,6 +76,7 @@ def refresh_batch(spark: SparkSession, data_dir: str, batch: DataFrame, panel_di
         ),
         store_dir,
     )
+    labelled.unpersist()
 
 
 def refresh_forecasts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,3 +54,24 @@ def test_snapshot_reads_back_the_same_rows(spark):
     df = spark.createDataFrame([("a", T0, 1.0)], "unique_id string, ds timestamp, y double")
     back = store.snapshot_tables({"train": df}, run)["train"]
     assert back.schema == df.schema and back.collect() == df.collect()
+
+
+def test_forecast_job_rerun_changes_nothing(spark, data_root, tmp_path):
+    from panelcast.plans import jobs
+    from panelcast.plans.models import fitted_forecaster
+    from panelcast.plans.training import SPEC
+    from panelcast.sources.model_store import save_forecaster
+
+    d = f"{data_root}/sf0.001"
+    _prep, fitted, _states = fitted_forecaster(spark, d)
+    model_path = str(tmp_path / "model")
+    save_forecaster(model_path, fitted, SPEC, None, {})
+    store_dir = str(tmp_path / "forecasts")
+    first = jobs.forecast_job(spark, d, model_path, 24, store_dir)
+    rows1 = sorted((r["unique_id"], r["ds"], r["horizon_index"], round(r["y_pred"], 9))
+                   for r in store.read_forecasts(spark, store_dir).collect())
+    jobs.forecast_job(spark, d, model_path, 24, store_dir)
+    rows2 = sorted((r["unique_id"], r["ds"], r["horizon_index"], round(r["y_pred"], 9))
+                   for r in store.read_forecasts(spark, store_dir).collect())
+    assert rows1 == rows2 and len(rows1) == first.count()
+    assert sorted({r[2] for r in rows1}) == list(range(1, 25))
