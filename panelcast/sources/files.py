@@ -23,6 +23,16 @@ READING_FILE_SCHEMA = T.StructType(
 )
 
 
+def naive_utc(spark: SparkSession, text, time_format: str | None = None):
+    """Parses time text without a zone as a UTC wall-clock time, whatever the
+    session time zone; unparseable text gives null."""
+    parsed = F.try_to_timestamp(text, F.lit(time_format)) if time_format else F.try_to_timestamp(text)
+    session_zone = spark.conf.get("spark.sql.session.timeZone")
+    # parsing read the wall clock in the session zone; shifting by that zone's
+    # offset gives the instant of the same wall clock in UTC
+    return F.from_utc_timestamp(parsed, session_zone)
+
+
 def _list_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
@@ -51,8 +61,7 @@ def read_readings(spark: SparkSession, folder: str, n_files: int | None = 20,
         .option("mode", "PERMISSIVE")
         .csv(files)
     )
-    ts_text = F.col("tstp")
-    ts = F.try_to_timestamp(ts_text, F.lit(time_format)) if time_format else F.try_to_timestamp(ts_text)
+    ts = naive_utc(spark, F.col("tstp"), time_format)
     stem = F.substring_index(F.element_at(F.split(F.col("_metadata.file_name"), "/"), -1), ".", 1)
     out = df.select(
         F.col("LCLid").alias("meter_id"),
@@ -79,5 +88,5 @@ def read_covariates_csv(spark: SparkSession, path: str, time_col: str = "time")
     raw = spark.read.option("header", True).option("inferSchema", True).csv(path)
     if time_col not in raw.columns:
         raise ValueError(f"{path} has no column {time_col!r}")
-    raw = raw.withColumn(time_col, F.col(time_col).cast("timestamp"))
+    raw = raw.withColumn(time_col, naive_utc(spark, F.col(time_col).cast("string")))
     return numeric_covariates(raw, time_col)

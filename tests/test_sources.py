@@ -37,3 +37,14 @@ def test_canonical_columns(spark):
     out = panel.canonical_columns(df, {"series": "unique_id", "load": "y"})
     assert out.columns == ["unique_id", "ds", "y", "hour"]
     assert out.collect()[0]["hour"] == 5
+
+
+def test_naive_times_are_utc_in_any_session_zone(spark, tmp_path):
+    (tmp_path / "block_0.csv").write_text("LCLid,tstp,energy(kWh/hh)\nMAC1,2013-06-01 00:30:00,0.5\n")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = files.read_readings(spark, str(tmp_path), n_files=None).selectExpr("unix_micros(ts) AS us").collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    expected = dt.datetime(2013, 6, 1, 0, 30, tzinfo=dt.timezone.utc).timestamp() * 1_000_000
+    assert row["us"] == int(expected)
