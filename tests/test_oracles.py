@@ -27,3 +27,36 @@ def test_query_matches_sql(spark, data_root, folder, name):
     got = query_function(name)(spark, data_dir).toPandas()
     expected = duckdb_result(SQL[name], data_dir)
     assert compare(got, expected) is None, compare(got, expected)
+
+
+ZONE_SENSITIVE = ["to_utc", "daily_presence", "attach_holidays", "date_features", "slice_panel",
+                  "build_covariate_calendar", "best_coverage_window", "tail_per_series"]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_results_do_not_depend_on_session_zone(spark, data_root, name):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    data_dir = f"{data_root}/sf0.001"
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = query_function(name)(spark, data_dir)
+        cols = []
+        for f in df.schema.fields:
+            if isinstance(f.dataType, T.TimestampType):
+                cols.append(F.unix_micros(F.col(f.name)).alias(f.name))
+            elif isinstance(f.dataType, T.DateType):
+                cols.append(F.unix_date(F.col(f.name)).alias(f.name))
+            else:
+                cols.append(F.col(f.name))
+        got = df.select(*cols).toPandas()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    expected = duckdb_result(SQL[name], data_dir)
+    for c in expected.columns:
+        if str(expected[c].dtype).startswith("datetime64[us, "):
+            expected[c] = expected[c].map(lambda v: int(v.value // 1000))
+        elif str(expected[c].dtype).startswith("datetime64"):
+            expected[c] = expected[c].map(lambda v: int(v.value // 86_400_000_000_000))
+    assert compare(got, expected) is None, compare(got, expected)
