@@ -159,18 +159,3 @@ def quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
 def good_rows_with_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean readings keeping their source file."""
     return readings.clean_readings(raw(spark, data_dir), keep_file_name=True)
-
-
-def reading_counts(df: DataFrame) -> dict:
-    """Good, bad and total counts of a raw reading table in one pass."""
-    from panelcast.functions.parse import parse_decimal
-
-    good = F.col("ts").isNotNull() & parse_decimal("energy_raw").isNotNull()
-    row = df.agg(F.count_if(good).alias("good"), F.count_if(~good).alias("bad"),
-                 F.count(F.lit(1)).alias("total")).collect()[0]
-    return row.asDict()
-
-
-def meter_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per meter, reading volume per day and off-grid share of the de-duplicated readings."""
-    return readings.meter_cadence(deduped(spark, data_dir))
