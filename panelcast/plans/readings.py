@@ -7,7 +7,6 @@ small choices a query needs (the best cohort start) run an action first.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelcast.operators import cohort, grid, readings, resample
 from panelcast.sources.tables import load
