@@ -1,8 +1,9 @@
 """Session settings and the shared work folder.
 
-Everything in the library is expressed with the DataFrame API, so the only
-session requirements are a UTC session time zone (stored times are UTC
-instants) and a shared folder for checkpoints and written tables.
+Everything in the library is expressed with the DataFrame API. Results do not
+depend on the session time zone (calendar parts are computed from epoch
+microseconds); UTC is still recommended so that displayed times read as
+stored. Jobs that write need a shared folder for checkpoints and tables.
 """
 
 from __future__ import annotations
@@ -12,9 +13,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on. AQE re-plans joins and coalesces partitions at
-# run time and splits skewed join partitions; the session zone is UTC because
-# every stored time is a UTC instant.
+# Settings the jobs are tuned for. AQE re-plans joins from measured sizes,
+# coalesces small partitions and splits skewed join partitions; dynamic
+# partition overwrite lets merges rewrite only the partitions they touch.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
