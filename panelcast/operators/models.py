@@ -11,7 +11,7 @@ Candidate families and their parameters:
 ``lightgbm``   squared-loss boosted trees: ``num_leaves`` -> maxDepth =
                ceil(log2(num_leaves)), ``n_estimators`` -> maxIter,
                ``learning_rate`` -> stepSize / 2 (MLlib's squared-error
-               gradient carries a factor 2), ``min_child_samples`` ->
+               gradient carries a factor 2), ``min_child_samples`` (20) ->
                minInstancesPerNode; ``verbosity`` and ``n_jobs`` are ignored
 ``gbr``        depth-wise boosting: ``n_estimators`` (100), ``max_depth`` (3),
                ``learning_rate`` (0.1), ``min_samples_leaf`` (1)
@@ -186,7 +186,8 @@ def tree_estimator(candidate: Candidate, seed: int = 0):
         return GBTRegressor(
             maxIter=int(p.get("n_estimators", 100)), maxDepth=min(depth, 30),
             stepSize=float(p.get("learning_rate", 0.1)) / 2,
-            minInstancesPerNode=int(p.get("min_child_samples", 1)),
+            # leaf-wise boosting defaults to at least 20 rows per leaf
+            minInstancesPerNode=int(p.get("min_child_samples", 20)),
             lossType="squared", seed=seed, maxBins=64,
         )
     if candidate.family == "gbr":
