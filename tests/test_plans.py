@@ -37,3 +37,16 @@ def test_results_ignore_partition_count(spark, data_root):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert [r[:2] + (round(r[2], 9),) + r[3:] for r in before] == [
         r[:2] + (round(r[2], 9),) + r[3:] for r in after]
+
+
+def test_panel_features_use_one_exchange(spark, data_root):
+    text = plan_text(pp.design_matrix(spark, f"{data_root}/sf0.001"))
+    # with AQE the final plan wraps stages; count the shuffle exchanges in the plan text
+    assert text.count("Exchange hashpartitioning") <= 1
+    assert "SortAggregate" not in text
+
+
+def test_reading_dedupe_is_a_hash_aggregate(spark, data_root):
+    text = plan_text(rp.dedupe_readings(spark, f"{data_root}/sf0.001"))
+    assert "HashAggregate" in text and "SortAggregate" not in text
+    assert "hashpartitioning(meter_id" in text and ", ts" in text.split("hashpartitioning(meter_id")[1][:80]
