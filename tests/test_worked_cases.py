@@ -159,3 +159,20 @@ def test_interpolation_keeps_observed_values(spark):
     )
     out = col(grid.interpolate_time(g), "value", "ts")
     assert out == [1.0, 2.0, 3.0, 4.0, 7.0, 10.0, 10.0]
+
+
+def test_expand_covariates_checks_its_size(spark):
+    from panelcast.operators import covariates
+
+    ids = spark.createDataFrame([("a",), ("b",), ("a",)], "unique_id string")
+    future = spark.createDataFrame([(hours(i), 0, 1.5) for i in range(3)], "ds timestamp, is_holiday int, temperature double")
+    out = covariates.expand_covariates(ids, future)
+    assert out.count() == 6 and out.columns == ["unique_id", "ds", "is_holiday", "temperature"]
+    with pytest.raises(ValueError):
+        covariates.expand_covariates(ids, future, max_rows=2)
+
+
+def test_sample_series_takes_all_when_fewer(spark):
+    df = series(spark, [1, 2, 3], "a").unionByName(series(spark, [4, 5], "b"))
+    out = panel.sample_series(df, 4, seed=1)
+    assert out.count() == 5
