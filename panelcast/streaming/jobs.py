@@ -39,6 +39,19 @@ def file_stream(spark: SparkSession, folder: str, table: str, glob: str | None =
     return reader.parquet(folder)
 
 
+def start_stream(stream: DataFrame, process, checkpoint: str, every: str = "10 minutes",
+                 output_mode: str = "append"):
+    """Starts a long-running stream that applies ``process`` to each micro-batch on a
+    fixed interval (the scheduled refresh), and returns the running query."""
+    return (
+        stream.writeStream.foreachBatch(process)
+        .outputMode(output_mode)
+        .option("checkpointLocation", checkpoint)
+        .trigger(processingTime=every)
+        .start()
+    )
+
+
 def run_to_end(stream: DataFrame, process, checkpoint: str, output_mode: str = "append") -> None:
     """Processes everything available now, then stops (restartable from the checkpoint)."""
     query = (

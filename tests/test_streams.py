@@ -61,3 +61,22 @@ def test_meter_hourly_stream_equals_batch(spark):
         readings.clean_readings(spark.createDataFrame(a + b, schema))))
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, batch.collect()))
     assert sj.read_quarantine(spark, base).count() == 2
+
+
+def test_standing_stream_applies_batches(spark):
+    folder = tempfile.mkdtemp(prefix="arrivals-")
+    base = tempfile.mkdtemp(prefix="merge-")
+    late = T0 + dt.timedelta(days=3)
+    _arrivals(spark, [(1, "a", T0 + dt.timedelta(hours=1), 42.0, 0, 1.0, 0.5, late)]).write.parquet(f"{folder}/p1")
+    sj.seed_panel(_history(spark), f"{base}/panel")
+    query = sj.start_stream(
+        sj.file_stream(spark, f"{folder}/*", "panel_arrivals"),
+        lambda df, _bid: sj.merge_arrival_batch(df, f"{base}/panel"),
+        f"{base}/ckpt", every="1 second",
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {r["ds"].hour: r["y"] for r in sj.read_panel(spark, f"{base}/panel").collect()}
+    assert got[1] == 42.0 and len(got) == 6
