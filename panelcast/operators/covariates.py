@@ -133,33 +133,12 @@ def future_covariates(weather: DataFrame, holidays: DataFrame, origin_micros: in
     )
 
 
-def expand_covariates(ids: DataFrame, future: DataFrame, max_rows: int = 10_000,
-                      id_col: str = "unique_id") -> DataFrame:
+def expand_covariates(ids: DataFrame, future: DataFrame, id_col: str = "unique_id") -> DataFrame:
     """Copies the id-less future covariate rows to every series.
 
-    The future rows number at most the horizon, so they are checked against
-    ``max_rows`` and inlined as a literal array that each series explodes;
-    there is no join.
+    The result has every series with every hour by definition, so this is the product of both.
     """
-    schema = future.schema
-    is_ts = {f.name: isinstance(f.dataType, T.TimestampType) for f in schema.fields}
-    # times travel as epoch microseconds so no local-time conversion touches them
-    shipped = future.select(*[micros(n).alias(n) if t else F.col(n) for n, t in is_ts.items()])
-    rows = shipped.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"more than {max_rows} future covariate rows; narrow the horizon")
-    if not rows:
-        raise ValueError("no future covariate rows")
-
-    def _value(f, r):
-        if is_ts[f.name]:
-            return ts_lit(r[f.name]) if r[f.name] is not None else F.lit(None).cast(f.dataType)
-        return F.lit(r[f.name]).cast(f.dataType)
-
-    structs = [F.struct(*[_value(f, r).alias(f.name) for f in schema.fields]) for r in rows]
-    return ids.select(id_col).distinct().select(
-        id_col, F.explode(F.array(*structs)).alias("_c")
-    ).select(id_col, "_c.*")
+    return ids.select(id_col).distinct().crossJoin(future)
 
 
 def covariate_coverage(frame: DataFrame, hourly_weather: DataFrame, col: str = "temperature") -> DataFrame:
@@ -176,10 +155,6 @@ def next_rows(hourly_weather: DataFrame, after_micros: int, n: int = 24, col: st
     return top.select(time_col, col, F.row_number().over(w).cast("int").alias("rank"))
 
 
-def hours_since_epoch(col: str):
-    return F.floor(micros(col) / F.lit(MICROS_PER_HOUR))
-
-
 def holiday_load_effect(panel: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per series: mean hourly load on holiday dates and on all other dates, the
     hours behind each mean, and their ratio (null when the other mean is 0)."""

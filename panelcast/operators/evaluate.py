@@ -129,3 +129,41 @@ def challenger_wins(champion_score, challenger_score) -> bool:
     if not _ok(challenger_score):
         return False
     return challenger_score < champion_score
+
+
+def audit_forecasts(forecasts: DataFrame, series: DataFrame, h: int = 24) -> DataFrame:
+    """Completeness of every forecast run.
+
+    A run should have ``h`` hours for each of ``series``. A row is misplaced if its series is unknown, its step is
+    outside 1 to ``h``, or its hour is not that many hours after the origin.
+    """
+    known = series.select("unique_id").distinct().withColumn("_known", F.lit(True))
+    expected = known.agg((F.count(F.lit(1)) * h).alias("n_expected"))
+    step = (F.unix_micros("ds") - F.unix_micros("forecast_origin_ts")) == F.col("horizon_index") * F.lit(3_600_000_000)
+    placed = F.coalesce(F.col("_known") & F.col("horizon_index").between(1, h) & step, F.lit(False))
+    counts = forecasts.join(known, "unique_id", "left").groupBy("forecast_origin_ts").agg(
+        F.count_if(placed & F.col("y_pred").isNotNull()).alias("n_ok"),
+        F.count_if(placed & F.col("y_pred").isNull()).alias("n_null"),
+        F.count_if(~placed).alias("n_misplaced"),
+    )
+    # one row with the expected count joins one row per run
+    return counts.crossJoin(expected).select(
+        "forecast_origin_ts", "n_expected", "n_ok", "n_null",
+        (F.col("n_expected") - F.col("n_ok") - F.col("n_null")).alias("n_missing"), "n_misplaced",
+        ((F.col("n_ok") == F.col("n_expected")) & (F.col("n_misplaced") == 0)).alias("complete"),
+    )
+
+
+def forecast_skill(aligned: DataFrame, actuals: DataFrame) -> DataFrame:
+    """One minus the ratio of the model's mean error to that of the load 24 hours earlier.
+
+    Forecasts without an actual that far back are left out of all figures.
+    """
+    day_before = actuals.select(
+        "unique_id", F.timestamp_micros(F.unix_micros("ds") + F.lit(86_400_000_000)).alias("ds"), F.col("y").alias("_naive")
+    )
+    errors = aligned.join(day_before.where("_naive is not null"), ["unique_id", "ds"])
+    out = errors.groupBy("model_alias").agg(
+        F.count(F.lit(1)).alias("n"), mae(F.col("y_pred") - F.col("y")).alias("mae"), mae(F.col("_naive") - F.col("y")).alias("mae_naive")
+    )
+    return out.withColumn("skill", 1 - F.try_divide("mae", "mae_naive"))

@@ -112,10 +112,25 @@ def _matrix(col: pd.Series, width: int) -> np.ndarray:
     return out
 
 
+def _filled(values: np.ndarray) -> np.ndarray:
+    """Closes holes along each row with the value before, then with the value after."""
+    return pd.DataFrame(values).ffill(axis=1).bfill(axis=1).to_numpy()
+
+
 def step_through(batch: pd.DataFrame, model: FittedModel, spec: FeatureSpec, h: int,
-                 group_cols: list[str], shared_future: dict | None) -> pd.DataFrame:
-    """The recursion for one Arrow batch of state rows."""
+                 group_cols: list[str], shared_future: dict | None,
+                 origin: int | None = None) -> pd.DataFrame:
+    """The recursion for one Arrow batch of state rows.
+
+    With a common ``origin`` (epoch microseconds), a series that ended before it is stepped
+    up to it first, and only the ``h`` steps after the origin are returned.
+    """
     n = len(batch)
+    step_micros = spec.freq_hours * MICROS_PER_HOUR
+    last = batch["last_ds"].to_numpy(dtype=np.int64)
+    if origin is not None:
+        wanted = h
+        h += max(0, int((origin - last).max() // step_micros))
     n_tail = tail_length(spec)
     width = n_tail + h
     n_levels = len(spec.differences) + 1
@@ -124,8 +139,6 @@ def step_through(batch: pd.DataFrame, model: FittedModel, spec: FeatureSpec, h:
         lv[k][:, :n_tail] = _matrix(batch[f"_lv{k}"], n_tail)
     zsum = batch["z_sum"].to_numpy(dtype=float).copy()
     zcnt = batch["z_count"].to_numpy(dtype=float).copy()
-    last = batch["last_ds"].to_numpy(dtype=np.int64)
-    step_micros = spec.freq_hours * MICROS_PER_HOUR
     # per-step running (sum, count) for expanding means of lag > 1
     sums_hist = [zsum.copy()]
     cnts_hist = [zcnt.copy()]
@@ -151,6 +164,7 @@ def step_through(batch: pd.DataFrame, model: FittedModel, spec: FeatureSpec, h:
                         s = (int(t) - int(last[i])) // step_micros
                         if 1 <= s <= h and v is not None:
                             fut[c][i, s - 1] = v
+            fut = {c: _filled(values) for c, values in fut.items()}
         else:
             shared = shared_future or {}
             for c in spec.dynamic:
@@ -203,15 +217,23 @@ def step_through(batch: pd.DataFrame, model: FittedModel, spec: FeatureSpec, h:
     result["ds_micros"] = np.concatenate(out_ds).astype(np.int64)
     result["z_hat"] = np.concatenate(out_z)
     result["y_pred"] = np.concatenate(out_y)
-    return pd.DataFrame(result)
+    out = pd.DataFrame(result)
+    if origin is not None:
+        out["step"] = ((out["ds_micros"] - origin) // step_micros).astype(np.int32)
+        out = out[(out["step"] >= 1) & (out["step"] <= wanted)]
+    return out
 
 
 def recursive_forecast(states: DataFrame, model: FittedModel, spec: FeatureSpec, h: int | None = None,
                        group_cols: tuple[str, ...] = ("unique_id",),
-                       shared_future: dict | None = None) -> DataFrame:
+                       shared_future: dict | None = None,
+                       origin_micros: int | None = None) -> DataFrame:
     """Forecasts ``h`` steps for every state row: predict the differenced target,
     feed it back into the lags and means, undo the differencing.
 
+    The steps follow each state's own last hour, or ``origin_micros`` if given: then every
+    series gets the ``h`` hours after that origin, however early its rows end.
+
     ``shared_future`` maps epoch microseconds to the dynamic covariate values
     when the covariates are the same for every series (at most ``h`` entries).
     """
@@ -237,7 +259,7 @@ def recursive_forecast(states: DataFrame, model: FittedModel, spec: FeatureSpec,
         fitted, future = shared.value
         for batch in batches:
             if len(batch):
-                yield step_through(batch, fitted, spec, h, groups, future)
+                yield step_through(batch, fitted, spec, h, groups, future, origin_micros)
 
     ship_package(spark)
     out = states.mapInPandas(run, schema)

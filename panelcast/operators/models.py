@@ -128,20 +128,6 @@ def constant_columns(df: DataFrame, cols: list[str]) -> list[str]:
     return [c for c in cols if row[c] is None or bool(row[c])]
 
 
-ROWS_PER_FIT_PARTITION = 500_000
-
-
-def right_sized(df: DataFrame, n_rows: int, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> DataFrame:
-    """Merges partitions (no shuffle) down to about ``rows_per_partition`` rows each.
-
-    Iterative fits run several jobs per iteration; on a small training set the
-    per-task cost of many near-empty partitions dominates, while a large one
-    keeps one partition per half million rows.
-    """
-    wanted = max(1, -(-n_rows // rows_per_partition))
-    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
-
-
 def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataFrame:
     cast = df.withColumns({c: F.col(c).cast("double") for c in features})
     return VectorAssembler(inputCols=features, outputCol=out, handleInvalid="error").transform(cast)
@@ -169,7 +155,7 @@ def fit_linear(dm: DataFrame, features: list[str], target: str = "z",
             solver="normal", standardization=False, fitIntercept=fit_intercept,
         )
         data = assemble(dm, used).select("features", F.col(target).cast("double"))
-        model = lr.fit(right_sized(data, n_rows))
+        model = lr.fit(data)
         for name, value in zip(used, model.coefficients.toArray().tolist()):
             coef[name] = float(value)
         intercept = float(model.intercept)
@@ -183,8 +169,10 @@ def tree_estimator(candidate: Candidate, seed: int = 0):
     p = candidate.params
     if candidate.family == "lightgbm":
         depth = int(p.get("max_depth") or math.ceil(math.log2(max(int(p.get("num_leaves", 31)), 2))))
+        if depth > 30:
+            raise ValueError(f"trees can be at most 30 levels deep, not {depth}")
         return GBTRegressor(
-            maxIter=int(p.get("n_estimators", 100)), maxDepth=min(depth, 30),
+            maxIter=int(p.get("n_estimators", 100)), maxDepth=depth,
             stepSize=float(p.get("learning_rate", 0.1)) / 2,
             # leaf-wise boosting defaults to at least 20 rows per leaf
             minInstancesPerNode=int(p.get("min_child_samples", 20)),
@@ -269,7 +257,7 @@ def fit_trees(dm: DataFrame, features: list[str], candidate: Candidate, work_dir
     n_rows = dm.count()
     data = assemble(dm, features).select("features", F.col(target).cast("double").alias("label"))
     est = tree_estimator(candidate).setFeaturesCol("features").setLabelCol("label")
-    model = est.fit(right_sized(data, n_rows))
+    model = est.fit(data)
     trees, weights = export_trees(model, dm.sparkSession, work_dir)
     combine = "mean" if candidate.family == "rf" else "sum"
     return FittedModel(candidate.family, list(features), trees=trees, tree_weights=weights,
@@ -284,10 +272,3 @@ def fit_candidate(dm: DataFrame, features: list[str], candidate: Candidate, work
         fitted = fit_trees(dm, features, candidate, work_dir, target)
     fitted.alias = candidate.alias
     return fitted
-
-
-def mllib_model_from_saved(path: str, family: str):
-    """Loads a saved MLlib ensemble (for cross-checking exported scoring)."""
-    from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
-
-    return (RandomForestRegressionModel if family == "rf" else GBTRegressionModel).load(path)

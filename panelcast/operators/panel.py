@@ -21,6 +21,7 @@ from panelcast.functions.time import (
     ts_lit,
     utc_date,
 )
+from panelcast.operators.ranking import positions
 from panelcast.sources.tables import require_columns
 
 KEY = ["unique_id", "ds"]
@@ -198,31 +199,8 @@ def validation_report(history: DataFrame, max_gap_hours: float = 24.0) -> DataFr
 
 
 def order_panel(panel: DataFrame) -> DataFrame:
-    """Series-major order (ids as text by code point, then ds) as a 0-based position.
-
-    The position is a global rank, computed by range partitioning on the sort
-    key with per-partition offsets rather than a single-partition window.
-    """
-    spark = panel.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
-        panel.select("unique_id", "ds")
-        .repartitionByRange(n, "unique_id", "ds")
-        .sortWithinPartitions("unique_id", "ds")
-        .select(
-            "unique_id", "ds",
-            F.spark_partition_id().alias("_pid"),
-            F.monotonically_increasing_id().alias("_mid"),
-        )
-        .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
-    )
-    counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset")
-    )
-    return ordered.join(F.broadcast(offsets), "_pid").select(
-        "unique_id", "ds", (F.col("_offset") + F.col("_local")).alias("position")
-    )
+    """Series-major order (ids as text by code point, then ds) as a 0-based position."""
+    return positions(panel.select("unique_id", "ds"), ["unique_id", "ds"])
 
 
 def tail_per_series(panel: DataFrame, cutoff_micros: int, n: int = 168) -> DataFrame:

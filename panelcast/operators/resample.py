@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.time import floor_hour
+from panelcast.operators.ranking import positions
+from panelcast.session import new_run_folder
 
 
 def resample_hourly(readings: DataFrame, key: str = "meter_id") -> DataFrame:
@@ -21,55 +23,15 @@ def resample_hourly(readings: DataFrame, key: str = "meter_id") -> DataFrame:
     )
 
 
-def rank_distinct(ids: DataFrame, col: str, partitions: int | None = None) -> DataFrame:
-    """0-based rank of each distinct value of ``col`` in code-point order.
-
-    A global rank without a single-partition window: values are range
-    partitioned and sorted within partitions; each partition's count gives its
-    offset (one small row per partition, broadcast), and a row's rank is that
-    offset plus its place inside the partition. The range bounds are fixed
-    when the plan is built, so a recomputed partition yields the same ranks.
-    """
-    spark: SparkSession = ids.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
-        ids.select(col)
-        .distinct()
-        .repartitionByRange(n, F.col(col))
-        .sortWithinPartitions(col)
-        .select(
-            col,
-            F.spark_partition_id().alias("_pid"),
-            F.monotonically_increasing_id().alias("_mid"),
-        )
-        # the generated id is (partition index << 33) + place within the partition
-        .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
-        .drop("_mid")
-    )
-    counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"),
-    )
-    return ordered.join(F.broadcast(offsets), "_pid").select(
-        col, (F.col("_offset") + F.col("_local")).alias("rank")
-    )
-
-
 def block_labels(ids: DataFrame, col: str = "meter_id", block_size: int = 20,
                  prefix: str = "group_") -> DataFrame:
     """Maps each distinct id to the label of its block of ``block_size`` sorted ids."""
     if block_size < 1:
         raise ValueError("block_size must be at least 1")
-    from panelcast.session import new_run_folder
-
-    # The distinct ids are few (one row per meter). Writing them once as a table
-    # in the shared work folder keeps the ranking's sampling, ordering and
-    # counting passes from rescanning the readings, and cuts the lineage.
-    spark = ids.sparkSession
-    path = new_run_folder(spark, "distinct_ids")
+    # Written once, so that the ranking doesn't compute the readings behind the ids again.
+    path = new_run_folder(ids.sparkSession, "distinct_ids")
     ids.select(col).distinct().write.parquet(path)
-    ranked = rank_distinct(spark.read.parquet(path), col)
+    ranked = positions(ids.sparkSession.read.parquet(path), [col], "rank")
     return ranked.select(
         col,
         F.concat(

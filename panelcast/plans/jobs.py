@@ -16,11 +16,11 @@ from panelcast.operators import covariates as cov
 from panelcast.operators import evaluate as ev
 from panelcast.operators import forecast as fc
 from panelcast.operators import panel as pn
+from panelcast.operators.models import FittedModel
 from panelcast.plans import training as tr
-from panelcast.plans.models import champion_score
 from panelcast.session import new_run_folder
 from panelcast.sources import store
-from panelcast.sources.model_store import load_forecaster, save_forecaster
+from panelcast.sources.model_store import SavedForecaster, load_forecaster, save_forecaster
 from panelcast.sources.tables import SCHEMAS, load
 
 SPEC = tr.SPEC
@@ -70,14 +70,15 @@ def prepare_panel_table(clean: DataFrame, holidays: DataFrame, weather: DataFram
     )
 
 
-def prepare_panel(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+def prepare_panel(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
     """The preparation job: raw readings to a stored hourly grouped panel with
     holiday and weather covariates, plus the covariate calendar.
 
     The clean, de-duplicated readings are written once as a table in the run
     folder; the cohort search and the rest of the chain read that table, so
     the raw readings are parsed once and the lineage is cut. The calendar is
-    built from the stored panel.
+    built from the stored panel. Ninety days leave a panel long enough for the model
+    features, which need eight days of history, and for a backtest.
     """
     base = new_run_folder(spark, "prepared")
     clean_deduped(load(spark, data_dir, "meter_readings")).write.parquet(f"{base}/readings")
@@ -168,17 +169,16 @@ def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = pn.store_rows(history).select("unique_id", "ds", "y", *SPEC.dynamic)
     prep = tr.prepare(panel)
     candidates = tr.load_candidates(spark, data_dir)
-    board = tr.select_model(prep, candidates).persist()
+    board = tr.select_model(prep, candidates)
     winner_rows = board.where("winner").collect()
     if not winner_rows:
         raise ValueError("no candidate produced a finite backtest score")
     winner = next(c for c in candidates if c.alias == winner_rows[0]["model"])
     fitted = tr.fit_on_train(prep, winner)
     states = tr.states_at(prep.panel, prep.cut_micros)
-    future = tr.covariates_after(spark, data_dir, prep.cut_micros)
-    score = tr.score_row(tr.holdout_scores(tr.forecast(states, fitted, future), prep))
-    champ = champion_score(spark, data_dir)
-    champ_value = None if champ is None else champ["score"]
+    score = tr.score_row(tr.forecast_holdout(spark, data_dir, prep, fitted))
+    _champion, champ_value = tr.champion_on_holdout(spark, data_dir, prep)
+    prep.release()
     promoted = ev.challenger_wins(champ_value, score["rmse"])
     path = new_run_folder(spark, "forecasters")
     save_forecaster(path, fitted, SPEC, states,
@@ -197,6 +197,24 @@ def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ forecasts
 
+def forecast_after(spark: SparkSession, data_dir: str, panel: DataFrame, saved: SavedForecaster,
+                   n_future: int = 24) -> tuple[DataFrame, int]:
+    """``n_future`` hourly forecasts of every series after the panel's last hour, and that hour.
+
+    A series that ended earlier is stepped through to it. Too short a series fails the forecast.
+    """
+    spec = saved.spec
+    needed = sum(spec.differences) + max(spec.lags, default=0)
+    short = panel.groupBy("unique_id").count().where(F.col("count") < needed).limit(10).collect()
+    if short:
+        raise ValueError(f"under {needed} hours of history: {', '.join(r['unique_id'] for r in short)}")
+    origin = max_micros(panel, "ds")
+    states = fc.build_states(panel, spec)
+    first = states.agg(F.min("last_ds")).first()[0]
+    future = tr.covariates_after(spark, data_dir, int(first), spec, origin, n_future)
+    return fc.recursive_forecast(states, saved.model, spec, n_future, ("unique_id",), future, origin), origin
+
+
 def forecast_job(spark: SparkSession, data_dir: str, model_path: str, n_future: int = 24,
                  store_dir: str | None = None) -> DataFrame:
     """The forecast job: saved model + latest history + future covariates give
@@ -206,11 +224,7 @@ def forecast_job(spark: SparkSession, data_dir: str, model_path: str, n_future:
     spec = saved.spec
     history = pn.recent_history(load(spark, data_dir, "panel_history"), 8760)
     panel = pn.store_rows(history).select("unique_id", "ds", "y", *spec.dynamic)
-    origin = max_micros(panel, "ds")
-    states = fc.build_states(panel, spec)
-    lo = states.agg(F.min("last_ds")).collect()[0][0]
-    future = tr.covariates_after(spark, data_dir, int(lo), spec, origin)
-    preds = fc.recursive_forecast(states, saved.model, spec, max(n_future, 1), ("unique_id",), future)
+    preds, origin = forecast_after(spark, data_dir, panel, saved, n_future)
     # the forecast is used for the emptiness check, the upsert and the result;
     # keep it rather than rerun the recursion for each
     labelled = pn.label_horizon(preds, origin, n_future).persist()
@@ -239,3 +253,20 @@ def batch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     store_dir = new_run_folder(spark, "forecast_tables")
     store.upsert_forecasts(load(spark, data_dir, "forecast_store"), store_dir)
     return forecast_job(spark, data_dir, path, 24, store_dir)
+
+
+def forecast_job_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts with the newest model that an earlier training run saved, without a fit.
+
+    The model is stored with its list of inputs in a folder of its own, from which the forecast job takes it.
+    """
+    row = load(spark, data_dir, "saved_models").orderBy(F.desc("model_id")).first()
+    if row is None:
+        raise ValueError("no saved model")
+    names = list(SPEC.feature_names)
+    model = FittedModel("linear", names, float(row["intercept"]), [float(row[n]) for n in names], alias=row["model_alias"])
+    path = new_run_folder(spark, "forecasters")
+    save_forecaster(path, model, SPEC, None, {"model_id": row["model_id"]})
+    store_dir = new_run_folder(spark, "forecast_tables")
+    store.upsert_forecasts(load(spark, data_dir, "forecast_store"), store_dir)
+    return forecast_job(spark, data_dir, path, 24, store_dir)

@@ -12,9 +12,8 @@ from panelcast.operators import forecast as fc
 from panelcast.operators import models as md
 from panelcast.plans import training as tr
 from panelcast.plans.panel import stored
-from panelcast.session import new_run_folder
+from panelcast.session import new_run_folder, ship_package
 from panelcast.sources.model_store import load_forecaster, save_forecaster
-from panelcast.sources.tables import load
 
 SPEC = tr.SPEC
 DEFAULT_LINEAR = md.Candidate("linear", "linear", {"fit_intercept": True})
@@ -43,18 +42,18 @@ def _fit_and_score(spark: SparkSession, data_dir: str, prep: tr.Prepared,
                    candidates: list[md.Candidate]) -> DataFrame:
     """Fits each candidate on the training split (concurrently), forecasts the holdout
     recursively and scores it."""
-    states = tr.states_at(prep.panel, prep.cut_micros)
-    future = tr.covariates_after(spark, data_dir, prep.cut_micros)
+    ship_package(spark)
 
     def run(c: md.Candidate):
         fitted = tr.fit_on_train(prep, c)
-        score = tr.score_row(tr.holdout_scores(tr.forecast(states, fitted, future), prep))
+        score = tr.score_row(tr.forecast_holdout(spark, data_dir, prep, fitted))
         n_nodes = sum(len(t["value"]) for t in fitted.trees)
         return (c.alias, c.family, len(fitted.trees), n_nodes, fitted.n_rows,
                 score["n"], score["rmse"], score["mae"])
 
     with ThreadPoolExecutor(max_workers=max(1, len(candidates))) as pool:
         rows = list(pool.map(run, candidates))
+    prep.release()
     return model_summary(spark, rows)
 
 
@@ -62,6 +61,7 @@ def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares coefficients on the training split: one row per term."""
     prep = _prepared(spark, data_dir)
     fitted = tr.fit_on_train(prep, DEFAULT_LINEAR)
+    prep.release()
     rows = [(name, float(c), fitted.n_rows) for name, c in zip(fitted.features, fitted.coefficients)]
     rows.append(("intercept", float(fitted.intercept), fitted.n_rows))
     return spark.createDataFrame(rows, "term string, coefficient double, n_rows long")
@@ -87,9 +87,11 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """24 hourly forecasts per series from the end of the training split."""
     prep = _prepared(spark, data_dir)
     fitted = tr.fit_on_train(prep, DEFAULT_LINEAR)
+    prep.release()
     states = tr.states_at(prep.panel, prep.cut_micros)
-    future = tr.covariates_after(spark, data_dir, prep.cut_micros)
-    return tr.forecast(states, fitted, future).select(
+    first = states.agg(F.min("last_ds")).first()[0]
+    future = tr.covariates_after(spark, data_dir, int(first), SPEC, prep.cut_micros)
+    return tr.forecast(states, fitted, future, SPEC, prep.cut_micros).select(
         "unique_id", F.col("step").alias("horizon_index"), "ds", "z_hat", "y_pred"
     )
 
@@ -101,12 +103,18 @@ def _first_linear(spark: SparkSession, data_dir: str) -> md.Candidate:
 
 def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four refits and 24-hour forecasts of the first linear candidate."""
-    return tr.backtest(_prepared(spark, data_dir), _first_linear(spark, data_dir))
+    prep = _prepared(spark, data_dir)
+    result = tr.backtest(prep, _first_linear(spark, data_dir))
+    prep.release()
+    return result
 
 
 def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaderboard of every configured candidate by pooled backtest RMSE."""
-    return tr.select_model(_prepared(spark, data_dir), tr.load_candidates(spark, data_dir))
+    prep = _prepared(spark, data_dir)
+    board = tr.select_model(prep, tr.load_candidates(spark, data_dir))
+    prep.release()
+    return board
 
 
 def fitted_forecaster(spark: SparkSession, data_dir: str, candidate: md.Candidate | None = None):
@@ -114,13 +122,18 @@ def fitted_forecaster(spark: SparkSession, data_dir: str, candidate: md.Candidat
     prep = _prepared(spark, data_dir)
     cand = candidate or _first_linear(spark, data_dir)
     fitted = tr.fit_on_train(prep, cand)
+    prep.release()
     states = tr.states_at(prep.panel, prep.cut_micros)
     return prep, fitted, states
 
 
 def fit_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refits a candidate on the whole training split; returns each series' captured state."""
-    _prep, fitted, states = fitted_forecaster(spark, data_dir)
+    """Refits the candidate that wins the backtest on the whole training split; returns each series' captured state."""
+    best = select_model(spark, data_dir).where("winner").first()
+    if best is None:
+        raise ValueError("no candidate produced a finite backtest score")
+    winner = next(c for c in tr.load_candidates(spark, data_dir) if c.alias == best["model"])
+    _prep, fitted, states = fitted_forecaster(spark, data_dir, winner)
     return states.select(
         F.lit(fitted.alias).alias("model"), "unique_id",
         F.timestamp_micros("last_ds").alias("last_ds"),
@@ -132,9 +145,8 @@ def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout forecast joined with actuals, with the pooled RMSE and MAE on every row."""
     prep = _prepared(spark, data_dir)
     fitted = tr.fit_on_train(prep, DEFAULT_LINEAR)
-    states = tr.states_at(prep.panel, prep.cut_micros)
-    future = tr.covariates_after(spark, data_dir, prep.cut_micros)
-    joined = tr.holdout_scores(tr.forecast(states, fitted, future), prep)
+    prep.release()
+    joined = tr.forecast_holdout(spark, data_dir, prep, fitted)
     score = tr.score_row(joined)
     return joined.select(
         "unique_id", "ds", F.col("step").alias("horizon_index"), "y", "y_pred", "error",
@@ -142,33 +154,20 @@ def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def champion_score(spark: SparkSession, data_dir: str):
-    """The current champion (the last promoted run in replay order) and its score."""
-    runs = load(spark, data_dir, "training_runs")
-    promoted = ev.champion_history(runs).where("promoted").join(
-        runs.select("run_id", "finished_at"), "run_id"
-    )
-    top = promoted.orderBy(F.desc("finished_at"), F.desc("run_id")).limit(1).collect()
-    return top[0] if top else None
-
-
 def compare_champion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Challenger's holdout score against the champion's recorded score."""
+    """Champion and challenger scored on the same holdout, and which of them wins."""
     prep = _prepared(spark, data_dir)
     fitted = tr.fit_on_train(prep, DEFAULT_LINEAR)
-    states = tr.states_at(prep.panel, prep.cut_micros)
-    future = tr.covariates_after(spark, data_dir, prep.cut_micros)
-    challenger = tr.score_row(tr.holdout_scores(tr.forecast(states, fitted, future), prep))
-    champ = champion_score(spark, data_dir)
-    champ_score = None if champ is None else champ["score"]
-    wins = ev.challenger_wins(champ_score, challenger["rmse"])
+    challenger = tr.score_row(tr.forecast_holdout(spark, data_dir, prep, fitted))
+    champion, score = tr.champion_on_holdout(spark, data_dir, prep)
+    prep.release()
     return spark.createDataFrame(
         [(
-            None if champ is None else int(champ["run_id"]), champ_score,
-            None if champ is None else champ["score_source"],
-            fitted.alias, float(challenger["rmse"]), float(challenger["mae"]), wins,
+            champion and int(champion["run_id"]), champion and champion["model_alias"], score,
+            fitted.alias, float(challenger["rmse"]), float(challenger["mae"]),
+            ev.challenger_wins(score, challenger["rmse"]),
         )],
-        "champion_run_id long, champion_score double, champion_score_source string, "
+        "champion_run_id long, champion string, champion_rmse_test double, "
         "challenger string, challenger_rmse_test double, challenger_mae_test double, "
         "challenger_wins boolean",
     )
@@ -180,9 +179,9 @@ def save_load_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_folder(spark, "forecasters")
     save_forecaster(path, fitted, SPEC, states, {"cut_micros": prep.cut_micros})
     saved = load_forecaster(spark, path)
-    future = tr.covariates_after(spark, data_dir, prep.cut_micros, saved.spec)
-    return fc.recursive_forecast(saved.state, saved.model, saved.spec, saved.spec.h,
-                                 ("unique_id",), future)
+    first = saved.state.agg(F.min("last_ds")).first()[0]
+    future = tr.covariates_after(spark, data_dir, int(first), saved.spec, prep.cut_micros)
+    return tr.forecast(saved.state, saved.model, future, saved.spec, prep.cut_micros)
 
 
 def forecast_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,5 +196,4 @@ def forecast_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     new_states = fc.build_states(new_history, saved.spec)
     lo, hi = new_states.agg(F.min("last_ds"), F.max("last_ds")).collect()[0]
     future = tr.covariates_after(spark, data_dir, int(lo), saved.spec, int(hi))
-    return fc.recursive_forecast(new_states, saved.model, saved.spec, saved.spec.h,
-                                 ("unique_id",), future)
+    return tr.forecast(new_states, saved.model, future, saved.spec, int(hi))

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.time import max_micros, ts_lit
-from panelcast.operators import forecast as fc
 from panelcast.operators import panel as pn
 from panelcast.plans import training as tr
+from panelcast.plans.jobs import forecast_after
 from panelcast.session import new_run_folder
 from panelcast.sources import store
 from panelcast.sources.model_store import load_forecaster, save_forecaster
@@ -23,12 +23,12 @@ from panelcast.streaming import jobs as sj
 
 def arrivals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel arrivals read as a stream of files."""
-    return sj.file_stream(spark, data_dir, "panel_arrivals", glob="panel_arrivals.parquet")
+    return sj.table_stream(spark, data_dir, "panel_arrivals")
 
 
 def readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw meter readings read as a stream of files."""
-    return sj.file_stream(spark, data_dir, "meter_readings", glob="meter_readings.parquet")
+    return sj.table_stream(spark, data_dir, "meter_readings")
 
 
 def stream_merge_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,13 +59,8 @@ def refresh_batch(spark: SparkSession, data_dir: str, batch: DataFrame, panel_di
     origin with the saved model (no refit) and upsert the forecasts."""
     sj.merge_arrival_batch(batch, panel_dir)
     saved = load_forecaster(spark, model_path, with_state=False)
-    spec = saved.spec
-    panel = sj.read_panel(spark, panel_dir).select("unique_id", "ds", "y", *spec.dynamic)
-    origin = max_micros(panel, "ds")
-    states = fc.build_states(panel, spec)
-    lo = states.agg(F.min("last_ds")).collect()[0][0]
-    future = tr.covariates_after(spark, data_dir, int(lo), spec, origin)
-    preds = fc.recursive_forecast(states, saved.model, spec, n_future, ("unique_id",), future)
+    panel = sj.read_panel(spark, panel_dir).select("unique_id", "ds", "y", *saved.spec.dynamic)
+    preds, origin = forecast_after(spark, data_dir, panel, saved, n_future)
     labelled = pn.label_horizon(preds, origin, n_future).persist()
     store.upsert_forecasts(
         labelled.select(

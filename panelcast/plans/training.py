@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from panelcast.operators import features as feat
 from panelcast.operators import forecast as fc
 from panelcast.operators import models as md
 from panelcast.operators.features import FeatureSpec
-from panelcast.session import work_dir
+from panelcast.session import new_run_folder, ship_package, work_dir
 from panelcast.sources.tables import load
 
 SPEC = feat.FeatureSpec()
@@ -39,6 +40,10 @@ class Prepared:
     cut_micros: int  # last train hour: ds <= cut is train
     last_micros: int
 
+    def release(self) -> None:
+        """Gives up the persisted design matrix, once the fits that read it have ended."""
+        self.design.unpersist()
+
 
 def prepare(panel: DataFrame, spec: FeatureSpec = SPEC, test_hours: int | None = None) -> Prepared:
     """Design matrix of the whole panel (persisted) and the table-wide time cut."""
@@ -76,6 +81,13 @@ def fold_cutoffs(panel: DataFrame, cut_micros: int, n_windows: int = N_WINDOWS,
     )
 
 
+def _written(df: DataFrame, kind: str) -> DataFrame:
+    """The rows of ``df``, written to the shared work folder once and read from there."""
+    path = new_run_folder(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def backtest(prep: Prepared, candidate: md.Candidate, spec: FeatureSpec = SPEC,
              n_windows: int = N_WINDOWS, parallelism: int = PARALLEL_FITS) -> DataFrame:
     """Refits ``candidate`` on each fold's training rows and forecasts its next ``h`` hours.
@@ -100,8 +112,9 @@ def backtest(prep: Prepared, candidate: md.Candidate, spec: FeatureSpec = SPEC,
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         fitted = list(pool.map(fit, range(n_windows)))
+    cutoffs.unpersist()
     states, test_rows = fc.build_fold_states(prep.panel, spec, prep.cut_micros, n_windows)
-    states = states.persist(StorageLevel.MEMORY_AND_DISK)
+    states = _written(states, "fold_states")
     parts = []
     for i, model in enumerate(fitted):
         parts.append(
@@ -128,7 +141,7 @@ def leaderboard(results: dict[str, DataFrame], candidates: list[md.Candidate]) -
     scored = None
     for alias, df in results.items():
         s = df.withColumn("error", F.col("y_pred") - F.col("y")).groupBy("model").agg(
-            F.count(F.lit(1)).alias("n"),
+            F.count("error").alias("n"),
             ev.rmse(F.col("error")).alias("rmse"),
             ev.mae(F.col("error")).alias("mae"),
         )
@@ -146,10 +159,10 @@ def leaderboard(results: dict[str, DataFrame], candidates: list[md.Candidate]) -
 def select_model(prep: Prepared, candidates: list[md.Candidate], spec: FeatureSpec = SPEC,
                  parallelism: int = PARALLEL_FITS) -> DataFrame:
     """Backtests every candidate (candidates run concurrently) and ranks them."""
+    ship_package(prep.design.sparkSession)
+
     def run(c: md.Candidate):
-        return c.alias, backtest(prep, c, spec, N_WINDOWS, parallelism).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        return c.alias, _written(backtest(prep, c, spec, N_WINDOWS, parallelism), "backtests")
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = dict(pool.map(run, candidates))
@@ -162,30 +175,63 @@ def states_at(panel: DataFrame, until_micros: int, spec: FeatureSpec = SPEC) ->
 
 
 def covariates_after(spark: SparkSession, data_dir: str, origin_micros: int,
-                     spec: FeatureSpec = SPEC, last_origin_micros: int | None = None) -> dict:
-    """Id-less future covariates ``{epoch micros: [values]}`` for the ``h`` hours after
-    each origin between ``origin`` and ``last_origin`` (default: one origin), from the
-    weather and holiday sources. The rows number the origin spread plus ``h``."""
+                     spec: FeatureSpec = SPEC, last_origin_micros: int | None = None,
+                     hours: int | None = None) -> dict:
+    """Covariates ``{epoch micros: [values]}`` of every hour after ``origin`` up to ``hours``
+    (default: the model's horizon) after ``last_origin``, from the gap-free weather and the
+    holidays. Hours that the weather does not reach fail the forecast by name."""
     if not spec.dynamic:
         return {}
     last = origin_micros if last_origin_micros is None else last_origin_micros
-    span_hours = (last - origin_micros) // MICROS_PER_HOUR + spec.h
+    span_hours = (last - origin_micros) // MICROS_PER_HOUR + (hours or spec.h)
     weather_cols = [c for c in spec.dynamic if c != "is_holiday"]
+    weather = cov.fill_weather_edges(load(spark, data_dir, "weather_hourly"), weather_cols)
     fut = cov.future_covariates(
-        load(spark, data_dir, "weather_hourly"), load(spark, data_dir, "bank_holidays"),
-        origin_micros, span_hours, tuple(weather_cols),
+        weather, load(spark, data_dir, "bank_holidays"), origin_micros, span_hours, tuple(weather_cols),
     )
-    rows = fut.select(micros("ds").alias("t"), *spec.dynamic).collect()
-    if not rows:
-        raise ValueError("no future covariate rows after the forecast origin")
-    return {int(r["t"]): [float("nan") if r[c] is None else float(r[c]) for c in spec.dynamic]
-            for r in rows}
+    found = {int(r["t"]): [None if r[c] is None else float(r[c]) for c in spec.dynamic]
+             for r in fut.select(micros("ds").alias("t"), *spec.dynamic).collect()}
+    missing = [t for t in range(origin_micros + MICROS_PER_HOUR, origin_micros + (span_hours + 1) * MICROS_PER_HOUR,
+                                MICROS_PER_HOUR) if None in found.get(t, [None])]
+    if missing:
+        named = ", ".join(f"{datetime.fromtimestamp(t / 1e6, UTC):%Y-%m-%d %H:%M}" for t in missing[:24])
+        raise ValueError(f"{len(missing)} forecast hours lack a covariate: {named}")
+    return found
 
 
 def forecast(states: DataFrame, model: md.FittedModel, shared_future: dict,
-             spec: FeatureSpec = SPEC) -> DataFrame:
+             spec: FeatureSpec = SPEC, origin_micros: int | None = None) -> DataFrame:
     """Recursive forecast of every state with covariates shared by all series."""
-    return fc.recursive_forecast(states, model, spec, spec.h, ("unique_id",), shared_future)
+    return fc.recursive_forecast(states, model, spec, spec.h, ("unique_id",), shared_future, origin_micros)
+
+
+def forecast_holdout(spark: SparkSession, data_dir: str, prep: Prepared, fitted: md.FittedModel,
+                     spec: FeatureSpec = SPEC) -> DataFrame:
+    """Forecast of the hours after the train/test cut for every series, joined with their actuals."""
+    states = states_at(prep.panel, prep.cut_micros, spec)
+    first = states.agg(F.min("last_ds")).first()[0]
+    future = covariates_after(spark, data_dir, int(first), spec, prep.cut_micros)
+    return holdout_scores(forecast(states, fitted, future, spec, prep.cut_micros), prep)
+
+
+def champion_on_holdout(spark: SparkSession, data_dir: str, prep: Prepared) -> tuple[dict | None, float | None]:
+    """The champion's run and its error on the current holdout.
+
+    The run's candidate is fitted again on the training rows up to the time the run started. There is no
+    score without a champion, or if its candidate is no longer configured or saw none of these rows.
+    """
+    runs = load(spark, data_dir, "training_runs")
+    promoted = ev.champion_history(runs).where("promoted").select("run_id", "score", "score_source")
+    top = promoted.join(runs.dropDuplicates(["run_id"]), "run_id").orderBy(F.desc("finished_at"), F.desc("run_id")).first()
+    if top is None:
+        return None, None
+    candidate = next((c for c in load_candidates(spark, data_dir) if c.alias == top["model_alias"]), None)
+    started = runs.where(F.col("run_id") == top["run_id"]).select(micros("started_at")).first()[0]
+    seen = Prepared(prep.panel, prep.design, min(prep.cut_micros, started), prep.last_micros)
+    if candidate is None or not prep.design.where(F.col("ds") <= ts_lit(seen.cut_micros)).limit(1).count():
+        return top.asDict(), None
+    fitted = fit_on_train(seen, candidate)
+    return top.asDict(), score_row(forecast_holdout(spark, data_dir, prep, fitted))["rmse"]
 
 
 def holdout_scores(pred: DataFrame, prep: Prepared) -> DataFrame:
@@ -198,9 +244,11 @@ def holdout_scores(pred: DataFrame, prep: Prepared) -> DataFrame:
 def score_row(joined: DataFrame) -> dict:
     """Row count, RMSE and MAE of joined forecasts and actuals; fails without overlap."""
     row = joined.agg(
-        F.count(F.lit(1)).alias("n"), ev.rmse(F.col("error")).alias("rmse"),
-        ev.mae(F.col("error")).alias("mae"),
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("error").isNull()).alias("n_null"),
+        ev.rmse(F.col("error")).alias("rmse"), ev.mae(F.col("error")).alias("mae"),
     ).collect()[0]
     if row["n"] == 0:
         raise ValueError("forecast and holdout actuals do not overlap")
+    if row["n_null"]:
+        raise ValueError(f"{row['n_null']} of {row['n']} holdout hours have no forecast")
     return row.asDict()

@@ -9,6 +9,7 @@ stored. Jobs that write need a shared folder for checkpoints and tables.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -77,6 +78,7 @@ def new_run_folder(spark: SparkSession, kind: str) -> str:
 
 
 _SHIPPED: set[str] = set()
+_SHIPPING = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -85,8 +87,13 @@ def ship_package(spark: SparkSession) -> None:
     On a cluster the package is deployed with the application (``--py-files``
     or an installed wheel) and nothing is done here. A local session, whose
     workers may not see the driver's import path, gets a zip of the package
-    added with ``addPyFile`` (once per application).
+    added with ``addPyFile`` (once per application, also when several threads ask).
     """
+    with _SHIPPING:
+        _ship_once(spark)
+
+
+def _ship_once(spark: SparkSession) -> None:
     import os
     import zipfile
 

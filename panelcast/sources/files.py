@@ -41,9 +41,9 @@ def _list_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     return sorted(names)
 
 
-def read_readings(spark: SparkSession, folder: str, n_files: int | None = 20,
+def read_readings(spark: SparkSession, folder: str, n_files: int | None = None,
                   time_format: str | None = None) -> DataFrame:
-    """The first ``n_files`` block files of a folder (sorted by name; None = all).
+    """The block files of a folder, or the first ``n_files`` of them by name.
 
     Output columns: ``meter_id``, ``ts`` (null when the time cannot be parsed),
     ``energy_raw`` (the reading text as delivered), ``file_name`` (file stem)

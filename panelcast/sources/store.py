@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MARKER = "_PUBLISHED"
+APPLIED = "_APPLIED"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -25,6 +28,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p, jvm
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, target, _ = _fs(spark, path)
+    return fs.exists(target) and fs.getFileStatus(target).isDirectory()
+
+
 def _touch(spark: SparkSession, path: str) -> None:
     fs, target, _ = _fs(spark, path)
     fs.create(target, False).close()
@@ -95,48 +103,65 @@ def merge_partitions(new: DataFrame, target_dir: str, keys: list[str], order: st
     """Upserts ``new`` into a partitioned Parquet table: per key, the row with the
     largest ``order`` wins (a struct or scalar column carried in the table).
 
-    Only partitions that ``new`` touches are read, merged and rewritten
-    (dynamic partition overwrite); all other partitions stay as they are.
-    Because the winner depends only on ``order``, replaying a batch changes
-    nothing. The merge is staged in a folder of its own first, because Spark
-    cannot overwrite partitions it is reading from; the staging folder is
-    created by this call and removed by it. One writer at a time is assumed.
+    Only partitions that ``new`` touches are read, merged and rewritten (dynamic partition
+    overwrite); their values reach the scan as literals, one for each partition that the batch
+    touches. Because the winner depends only on ``order``, replaying a batch changes nothing.
+
+    The merged partitions are written to a staging folder first, because Spark cannot overwrite
+    partitions it is reading from. If a job dies while it replaces them, the next merge finds the
+    complete staging folder and finishes the replacement before it reads. One writer at a time is
+    assumed.
     """
     spark = new.sparkSession
     base = target_dir.rstrip("/")
     cols = new.columns
-    touched = new.select(*partition_cols).distinct()
-    fs, root, _ = _fs(spark, f"{base}/data")
     others = [c for c in cols if c not in keys]
 
     def winners(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(
-            F.max_by(F.struct(*others), order).alias("_w")
-        ).select(*keys, "_w.*")
+        best = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), order).alias("_w")).select(*keys, "_w.*")
+        return best.repartition(*partition_cols)
+
+    def put(staging: str) -> None:
+        (
+            spark.read.parquet(staging).select(*cols).repartition(*partition_cols)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_cols)
+            .parquet(f"{base}/data")
+        )
+        _touch(spark, f"{staging}/{APPLIED}")
 
+    fs, root, _ = _fs(spark, f"{base}/data")
     if not fs.exists(root):
         # a new table: nothing to merge with, so the winners are written in place
         winners(new).write.mode("errorifexists").partitionBy(*partition_cols).parquet(f"{base}/data")
         return
-    old = (
-        spark.read.parquet(f"{base}/data")
-        .join(F.broadcast(touched), partition_cols, "left_semi")
-        .select(*cols)
-    )
-    merged = winners(old.unionByName(new))
-    staging = f"{base}/_staging/{uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").partitionBy(*partition_cols).parquet(staging)
-    (
-        spark.read.parquet(staging).select(*cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(f"{base}/data")
-    )
+    for unfinished in _complete_staging(spark, f"{base}/_staging"):
+        put(unfinished)
+    touched = new.select(*partition_cols).distinct().collect()
+    if not touched:
+        return
+    if len(partition_cols) == 1:
+        in_touched = F.col(partition_cols[0]).isin([r[0] for r in touched])
+    else:
+        in_touched = reduce(or_, [reduce(and_, [F.col(c) == r[c] for c in partition_cols]) for r in touched])
+    old = spark.read.parquet(f"{base}/data").where(in_touched).select(*cols)
+    staging = f"{base}/_staging/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    winners(old.unionByName(new)).write.mode("errorifexists").partitionBy(*partition_cols).parquet(staging)
+    put(staging)
     fs_s, staging_path, _ = _fs(spark, staging)
     fs_s.delete(staging_path, True)
 
 
+def _complete_staging(spark: SparkSession, folder: str) -> list[str]:
+    """Staging folders that were written completely but not yet put in place, oldest first."""
+    fs, root, jvm = _fs(spark, folder)
+    if not fs.exists(root):
+        return []
+    has = lambda status, name: fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), name))
+    return sorted(s.getPath().toString() for s in fs.listStatus(root) if has(s, "_SUCCESS") and not has(s, APPLIED))
+
+
 def read_merged(spark: SparkSession, target_dir: str) -> DataFrame:
     return spark.read.parquet(f"{target_dir.rstrip('/')}/data")
 

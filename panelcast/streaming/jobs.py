@@ -18,7 +18,7 @@ from panelcast.functions.time import floor_hour, hours_between, utc_date
 from panelcast.operators import panel as pn
 from panelcast.operators import readings as rd
 from panelcast.sources import store
-from panelcast.sources.tables import SCHEMAS
+from panelcast.sources.tables import SCHEMAS, table_path
 
 # Layout of the streaming reading and hourly tables: partitions of whole weeks
 # of reading days times hash buckets of meters. A micro-batch rewrites only the
@@ -39,6 +39,14 @@ def file_stream(spark: SparkSession, folder: str, table: str, glob: str | None =
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A stored table, a folder of part files or a single file, read as a stream of its files."""
+    path = table_path(data_dir, table)
+    if store.is_folder(spark, path):
+        return file_stream(spark, path, table)
+    return file_stream(spark, data_dir, table, glob=path.rpartition("/")[2])
+
+
 def start_stream(stream: DataFrame, process, checkpoint: str, every: str = "10 minutes",
                  output_mode: str = "append"):
     """Starts a long-running stream that applies ``process`` to each micro-batch on a

@@ -1,8 +1,10 @@
 """Writes, read-backs and idempotent merges of the stored tables."""
 
 import datetime as dt
+import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelcast.sources import store
@@ -75,3 +77,27 @@ def test_forecast_job_rerun_changes_nothing(spark, data_root, tmp_path):
                    for r in store.read_forecasts(spark, store_dir).collect())
     assert rows1 == rows2 and len(rows1) == first.count()
     assert sorted({r[2] for r in rows1}) == list(range(1, 25))
+
+
+def test_a_merge_that_died_is_finished_by_the_next(spark, monkeypatch):
+    target = tempfile.mkdtemp(prefix="store-test-")
+    store.upsert_forecasts(batch(spark, [1, 2, 3], 10.0, 1, 0), target)
+    touch = store._touch
+    replaced = []
+
+    def die(session, path):
+        # stands for a job that is lost after its partitions were deleted and before it ended
+        replaced.append(path)
+        raise RuntimeError("lost")
+
+    monkeypatch.setattr(store, "_touch", die)
+    with pytest.raises(RuntimeError):
+        store.upsert_forecasts(batch(spark, [1], 20.0, 2, 10), target)
+    data = f"{target}/data"
+    for folder, _, names in os.walk(data):
+        for name in names:
+            os.remove(f"{folder}/{name}")
+    monkeypatch.setattr(store, "_touch", touch)
+    store.upsert_forecasts(batch(spark, [2], 30.0, 3, 20), target)
+    after = {r["horizon_index"]: r["y_pred"] for r in store.read_forecasts(spark, target).collect()}
+    assert replaced and after == {1: 21.0, 2: 32.0, 3: 13.0}

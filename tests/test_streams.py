@@ -80,3 +80,16 @@ def test_standing_stream_applies_batches(spark):
         query.stop()
     got = {r["ds"].hour: r["y"] for r in sj.read_panel(spark, f"{base}/panel").collect()}
     assert got[1] == 42.0 and len(got) == 6
+
+
+def test_a_table_of_part_files_streams_like_a_single_file(spark, data_root):
+    from panelcast.plans import streams
+    from panelcast.sources.tables import load
+
+    single = f"{data_root}/sf0.001"
+    parts = tempfile.mkdtemp(prefix="parts-")
+    for table in ("panel_history", "panel_arrivals", "meter_readings"):
+        load(spark, single, table).repartition(3).write.parquet(f"{parts}/{table}.parquet")
+    for query in (streams.stream_merge_panel, streams.arrival_lateness, streams.stream_meter_hourly):
+        left, right = (sorted(map(str, query(spark, d).drop("y").collect())) for d in (single, parts))
+        assert left == right and left

@@ -10,6 +10,7 @@ from panelcast.functions.time import utc_micros
 from panelcast.operators import cohort, evaluate, features, forecast, grid, panel, resample
 from panelcast.operators.features import FeatureSpec
 from panelcast.operators.models import FittedModel
+from panelcast.operators.ranking import positions
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -94,9 +95,9 @@ def test_group_series_blocks(spark):
     assert out == {"group_1": 3.0, "group_2": 4.0}
 
 
-def test_rank_distinct_is_global(spark):
+def test_positions_are_global(spark):
     ids = spark.createDataFrame([(f"id{i:04d}",) for i in range(500)], "meter_id string").repartition(7)
-    ranks = {r["meter_id"]: r["rank"] for r in resample.rank_distinct(ids, "meter_id", 5).collect()}
+    ranks = {r["meter_id"]: r["rank"] for r in positions(ids.distinct(), ["meter_id"], "rank").collect()}
     assert [ranks[k] for k in sorted(ranks)] == list(range(500))
 
 
@@ -161,18 +162,53 @@ def test_interpolation_keeps_observed_values(spark):
     assert out == [1.0, 2.0, 3.0, 4.0, 7.0, 10.0, 10.0]
 
 
-def test_expand_covariates_checks_its_size(spark):
+def test_expand_covariates_gives_every_series_every_hour(spark):
     from panelcast.operators import covariates
 
     ids = spark.createDataFrame([("a",), ("b",), ("a",)], "unique_id string")
     future = spark.createDataFrame([(hours(i), 0, 1.5) for i in range(3)], "ds timestamp, is_holiday int, temperature double")
     out = covariates.expand_covariates(ids, future)
     assert out.count() == 6 and out.columns == ["unique_id", "ds", "is_holiday", "temperature"]
-    with pytest.raises(ValueError):
-        covariates.expand_covariates(ids, future, max_rows=2)
 
 
 def test_sample_series_takes_all_when_fewer(spark):
     df = series(spark, [1, 2, 3], "a").unionByName(series(spark, [4, 5], "b"))
     out = panel.sample_series(df, 4, seed=1)
     assert out.count() == 5
+
+
+def test_positions_hold_without_shuffle_reuse(spark, data_root):
+    from panelcast.sources.tables import load
+
+    stored = load(spark, f"{data_root}/sf0.1", "panel_history")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        found = panel.order_panel(stored)
+        row = found.agg(F.count("*"), F.count_distinct("position"), F.max("position")).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert row[0] == row[1] == row[2] + 1
+
+
+def test_a_series_that_ended_early_is_forecast_after_the_common_origin(spark):
+    spec = FeatureSpec(dynamic=["temperature"])
+    # predicts a difference of 0, so every day repeats the one before
+    model = FittedModel("linear", list(spec.feature_names), 0.0, [0.0] * len(spec.feature_names))
+    rows = [(name, hours(i), float(i % 24), 1.0) for name, n in (("a", 240), ("b", 235)) for i in range(n)]
+    df = spark.createDataFrame(rows, "unique_id string, ds timestamp, y double, temperature double")
+    micros_at = lambda i: int(hours(i).timestamp()) * 1_000_000
+    origin = micros_at(239)
+    future = {micros_at(i): [1.0] for i in range(235, 264)}
+    out = forecast.recursive_forecast(forecast.build_states(df, spec), model, spec, 24, ("unique_id",), future, origin).collect()
+    assert len(out) == 48 and all(r["y_pred"] == r["ds"].hour for r in out)
+    assert sorted(r["step"] for r in out if r["unique_id"] == "b") == list(range(1, 25))
+    assert min(r["ds"] for r in out).replace(tzinfo=dt.timezone.utc) == hours(240)
+
+
+def test_a_missing_covariate_hour_takes_its_neighbour(spark):
+    spec = FeatureSpec(dynamic=["temperature"])
+    model = FittedModel("linear", list(spec.feature_names), 0.0, [0.0] * len(spec.feature_names))
+    df = spark.createDataFrame([("a", hours(i), 1.0, 1.0) for i in range(240)], "unique_id string, ds timestamp, y double, temperature double")
+    future = spark.createDataFrame([("a", hours(i), None if i == 242 else 1.0) for i in range(240, 264) if i != 245], "unique_id string, ds timestamp, temperature double")
+    out = forecast.recursive_forecast(forecast.build_states(df, spec, future=future), model, spec, 24).collect()
+    assert [r["y_pred"] for r in out] == [1.0] * 24
