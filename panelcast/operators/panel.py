@@ -8,6 +8,8 @@ the later filter is a plain predicate that reaches the Parquet scan.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,19 +109,38 @@ def panel_summary(panel: DataFrame) -> DataFrame:
     )
 
 
+def exact_quantiles(df: DataFrame, col: str, shares: list[float]) -> list[float | None]:
+    """Quantiles with linear interpolation, exact at any size.
+
+    The values are put in order by range partitions. Only the neighbours of each quantile, two values at most, come
+    to the driver.
+    """
+    ordered = positions(df.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("value")), ["value"])
+    last = ordered.agg(F.max("position")).first()[0]
+    if last is None:
+        return [None] * len(shares)
+    places = [last * share for share in shares]
+    wanted = sorted({f(place) for place in places for f in (math.floor, math.ceil)})
+    value = {r["position"]: r["value"] for r in ordered.where(F.col("position").isin(wanted)).collect()}
+
+    def between(place: float) -> float:
+        low, high = math.floor(place), math.ceil(place)
+        return value[low] if low == high else (high - place) * value[low] + (place - low) * value[high]
+
+    return [between(place) for place in places]
+
+
 def describe_column(df: DataFrame, col: str = "y") -> DataFrame:
     """Count, mean, sample deviation, min, exact interpolated quartiles, max."""
     c = F.col(col)
+    quartiles = [F.lit(q).cast("double") for q in exact_quantiles(df, col, [0.25, 0.5, 0.75])]
     return df.agg(
         F.count(c).alias("count"),
         F.avg(c).alias("mean"),
         F.stddev_samp(c).alias("std"),
         F.min(c).alias("min"),
-        F.percentile(c, F.lit(0.25)).alias("p25"),
-        F.percentile(c, F.lit(0.5)).alias("p50"),
-        F.percentile(c, F.lit(0.75)).alias("p75"),
         F.max(c).alias("max"),
-    )
+    ).select("count", "mean", "std", "min", *[q.alias(n) for q, n in zip(quartiles, ("p25", "p50", "p75"))], "max")
 
 
 def null_profile(df: DataFrame) -> DataFrame:

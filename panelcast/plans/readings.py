@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import cohort, grid, readings, resample
+from panelcast.session import new_run_folder
 from panelcast.sources.tables import load
 
 COHORT_DAYS = 7
@@ -72,9 +73,16 @@ def daily_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort.daily_presence(deduped(spark, data_dir))
 
 
+def _written(df: DataFrame, kind: str) -> DataFrame:
+    """The rows of ``df``, written once to the shared work folder, for queries that read them several times."""
+    path = new_run_folder(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cohort_members(spark: SparkSession, data_dir: str, days: int = COHORT_DAYS) -> DataFrame:
     """Members of the best run of consecutive fully reported days."""
-    presence = cohort.daily_presence(deduped(spark, data_dir))
+    presence = _written(cohort.daily_presence(deduped(spark, data_dir)), "presence")
     return cohort.best_coverage_window(presence, days)
 
 
@@ -85,11 +93,12 @@ def best_coverage_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _restricted(spark: SparkSession, data_dir: str, days: int = COHORT_DAYS):
     """Cohort readings inside the window, and the cohort itself."""
-    presence = cohort.daily_presence(deduped(spark, data_dir))
+    clean = _written(deduped(spark, data_dir), "readings")
+    presence = _written(cohort.daily_presence(clean), "presence")
     start = cohort.best_start(presence, days)
     members = cohort.members_of(presence, start, days)
     bounds = cohort.window_bounds(start, days)
-    return cohort.restrict_to_cohort(deduped(spark, data_dir), members, bounds), members
+    return cohort.restrict_to_cohort(clean, members, bounds), members
 
 
 def restrict_to_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
