@@ -25,12 +25,13 @@ READING_FILE_SCHEMA = T.StructType(
 
 def naive_utc(spark: SparkSession, text, time_format: str | None = None):
     """Parses time text without a zone as a UTC wall-clock time, whatever the
-    session time zone; unparseable text gives null."""
+    session time zone. Text with a zone of its own keeps it; unparseable text gives null."""
     parsed = F.try_to_timestamp(text, F.lit(time_format)) if time_format else F.try_to_timestamp(text)
     session_zone = spark.conf.get("spark.sql.session.timeZone")
     # parsing read the wall clock in the session zone; shifting by that zone's
     # offset gives the instant of the same wall clock in UTC
-    return F.from_utc_timestamp(parsed, session_zone)
+    own_zone = F.rtrim(text).rlike(r"(Z|UTC|GMT|[0-9][+-][0-9]{2}:?[0-9]{2})$")
+    return F.when(own_zone, parsed).otherwise(F.from_utc_timestamp(parsed, session_zone))
 
 
 def _list_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
@@ -47,7 +48,7 @@ def read_readings(spark: SparkSession, folder: str, n_files: int | None = None,
 
     Output columns: ``meter_id``, ``ts`` (null when the time cannot be parsed),
     ``energy_raw`` (the reading text as delivered), ``file_name`` (file stem)
-    and ``load_seq`` (unique, increasing with the line position inside a file).
+    and ``load_seq`` (unique, increasing by file name and then by line).
     """
     files = _list_files(spark, folder, ".csv")
     if n_files is not None:
@@ -63,12 +64,15 @@ def read_readings(spark: SparkSession, folder: str, n_files: int | None = None,
     )
     ts = naive_utc(spark, F.col("tstp"), time_format)
     stem = F.substring_index(F.element_at(F.split(F.col("_metadata.file_name"), "/"), -1), ".", 1)
+    # The place of the file, then of the split in it, then of the line in the task: a split has more bytes than lines.
+    file_place = F.array_position(F.array(*[F.lit(f.rpartition("/")[2]) for f in files]), F.col("_metadata.file_name"))
+    line_place = F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     out = df.select(
         F.col("LCLid").alias("meter_id"),
         ts.alias("ts"),
         F.col("energy(kWh/hh)").alias("energy_raw"),
         stem.alias("file_name"),
-        F.monotonically_increasing_id().alias("load_seq"),
+        (F.shiftleft(file_place, 44) + line_place).alias("load_seq"),
     )
     if not out.limit(1).collect():
         raise ValueError(f"no readable reading rows in {folder}")

@@ -48,3 +48,19 @@ def test_naive_times_are_utc_in_any_session_zone(spark, tmp_path):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     expected = dt.datetime(2013, 6, 1, 0, 30, tzinfo=dt.timezone.utc).timestamp() * 1_000_000
     assert row["us"] == int(expected)
+
+
+def test_later_files_load_later_and_own_zones_are_kept(spark, tmp_path):
+    from panelcast.sources import files
+
+    for name, rows in (("block_0", 50), ("block_1", 400), ("block_2", 3)):
+        lines = [f"M{i},2024-01-01 00:00:00{'+02:00' if i == 0 else ''},{i}" for i in range(rows)]
+        (tmp_path / f"{name}.csv").write_text("\n".join(["LCLid,tstp,energy(kWh/hh)", *lines]) + "\n")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        out = files.read_readings(spark, str(tmp_path)).selectExpr("file_name", "energy_raw", "load_seq", "unix_seconds(ts) as s").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ordered = sorted(out, key=lambda r: r["load_seq"])
+    assert [(r["file_name"], int(r["energy_raw"])) for r in ordered] == [(f"block_{f}", i) for f, n in enumerate((50, 400, 3)) for i in range(n)]
+    assert {r["s"] for r in out if r["energy_raw"] == "0"} == {1704060000} and {r["s"] for r in out if r["energy_raw"] != "0"} == {1704067200}
