@@ -119,11 +119,11 @@ def _filled(values: np.ndarray) -> np.ndarray:
 
 def step_through(batch: pd.DataFrame, model: FittedModel, spec: FeatureSpec, h: int,
                  group_cols: list[str], shared_future: dict | None,
-                 origin: int | None = None) -> pd.DataFrame:
+                 origin: int | np.ndarray | None = None) -> pd.DataFrame:
     """The recursion for one Arrow batch of state rows.
 
-    With a common ``origin`` (epoch microseconds), a series that ended before it is stepped
-    up to it first, and only the ``h`` steps after the origin are returned.
+    With an ``origin`` (epoch microseconds, one for all or one per row), a series that ended
+    before it is stepped up to it first, and only the ``h`` steps after the origin are returned.
     """
     n = len(batch)
     step_micros = spec.freq_hours * MICROS_PER_HOUR
@@ -166,14 +166,11 @@ def step_through(batch: pd.DataFrame, model: FittedModel, spec: FeatureSpec, h:
                             fut[c][i, s - 1] = v
             fut = {c: _filled(values) for c, values in fut.items()}
         else:
-            shared = shared_future or {}
-            for c in spec.dynamic:
-                fut[c] = np.full((n, h), np.nan)
-            for s in range(1, h + 1):
-                ts = last + s * step_micros
-                for c_idx, c in enumerate(spec.dynamic):
-                    fut[c][:, s - 1] = [shared.get(int(t), [np.nan] * len(spec.dynamic))[c_idx]
-                                        for t in ts]
+            table = pd.DataFrame.from_dict(shared_future or {}, orient="index", columns=list(spec.dynamic), dtype=float)
+            row = table.index.get_indexer((last[:, None] + np.arange(1, h + 1) * step_micros).ravel())
+            # row -1, an hour without covariates, finds the row of nulls at the end
+            values = np.vstack([table.to_numpy(), np.full(len(spec.dynamic), np.nan)])[row]
+            fut = {c: values[:, i].reshape(n, h) for i, c in enumerate(spec.dynamic)}
     statics = {c: batch[c].to_numpy(dtype=float) for c in spec.static}
     out_ds, out_step, out_z, out_y = [], [], [], []
     for s in range(1, h + 1):
@@ -219,7 +216,8 @@ def step_through(batch: pd.DataFrame, model: FittedModel, spec: FeatureSpec, h:
     result["y_pred"] = np.concatenate(out_y)
     out = pd.DataFrame(result)
     if origin is not None:
-        out["step"] = ((out["ds_micros"] - origin) // step_micros).astype(np.int32)
+        start = np.tile(np.broadcast_to(origin, n), h)
+        out["step"] = ((out["ds_micros"] - start) // step_micros).astype(np.int32)
         out = out[(out["step"] >= 1) & (out["step"] <= wanted)]
     return out
 
@@ -227,23 +225,32 @@ def step_through(batch: pd.DataFrame, model: FittedModel, spec: FeatureSpec, h:
 def recursive_forecast(states: DataFrame, model: FittedModel, spec: FeatureSpec, h: int | None = None,
                        group_cols: tuple[str, ...] = ("unique_id",),
                        shared_future: dict | None = None,
-                       origin_micros: int | None = None) -> DataFrame:
+                       origin_micros: int | str | None = None) -> DataFrame:
     """Forecasts ``h`` steps for every state row: predict the differenced target,
     feed it back into the lags and means, undo the differencing.
 
     The steps follow each state's own last hour, or ``origin_micros`` if given: then every
-    series gets the ``h`` hours after that origin, however early its rows end.
+    series gets the ``h`` hours after that origin, however early its rows end. It is one time
+    for all, or the name of the column of ``states`` that holds the time of each.
 
     ``shared_future`` maps epoch microseconds to the dynamic covariate values
-    when the covariates are the same for every series (at most ``h`` entries).
+    when the covariates are the same for every series.
     """
+    return forecast_by_model(states, {0: model}, spec, h, group_cols, shared_future, origin_micros).drop("model_id")
+
+
+def forecast_by_model(states: DataFrame, models: dict[int, FittedModel], spec: FeatureSpec, h: int | None = None,
+                      group_cols: tuple[str, ...] = ("unique_id",), shared_future: dict | None = None,
+                      origin_micros: int | str | None = None) -> DataFrame:
+    """``recursive_forecast`` with each of several models in one pass over the states, told apart by ``model_id``."""
     h = h or spec.h
     if h < 1:
         raise ValueError("h must be at least 1")
     groups = list(group_cols)
     fields = [states.schema[c] for c in groups]
     schema = T.StructType(
-        [*fields,
+        [T.StructField("model_id", T.LongType()),
+         *fields,
          T.StructField("step", T.IntegerType()),
          T.StructField("ds_micros", T.LongType()),
          T.StructField("z_hat", T.DoubleType()),
@@ -253,17 +260,66 @@ def recursive_forecast(states: DataFrame, model: FittedModel, spec: FeatureSpec,
     # the fitted parameters (a tree ensemble can hold many nodes) and the shared
     # covariates travel once per executor as a broadcast, not with every task
     spark = states.sparkSession
-    shared = spark.sparkContext.broadcast((model, shared_future))
+    shared = spark.sparkContext.broadcast((models, shared_future))
 
     def run(batches):
         fitted, future = shared.value
         for batch in batches:
-            if len(batch):
-                yield step_through(batch, fitted, spec, h, groups, future, origin_micros)
+            if not len(batch):
+                continue
+            origin = batch[origin_micros].to_numpy() if isinstance(origin_micros, str) else origin_micros
+            for model_id, model in fitted.items():
+                out = step_through(batch, model, spec, h, groups, future, origin)
+                out.insert(0, "model_id", model_id)
+                yield out
 
     ship_package(spark)
     out = states.mapInPandas(run, schema)
-    return out.select(*groups, "step", F.timestamp_micros("ds_micros").alias("ds"), "z_hat", "y_pred")
+    return out.select("model_id", *groups, "step", F.timestamp_micros("ds_micros").alias("ds"), "z_hat", "y_pred")
+
+
+def states_at_origins(panel: DataFrame, origins: DataFrame, spec: FeatureSpec, history_hours: int = 8760) -> DataFrame:
+    """The state of every series at each of its origins, from one pass over the panel.
+
+    ``origins`` has ``unique_id`` and ``origin`` (epoch microseconds). A state is that of ``build_states`` over the
+    rows from ``history_hours`` before the origin up to the origin, so nothing later has a part in it. The rows of a
+    series, one per hour, meet its origins in one group; running sums serve all origins, and no history is copied. An
+    origin before the first row of a series has no state; one with too short a history fails.
+    """
+    n_tail, warm_up = tail_length(spec), sum(spec.differences)
+    needed = warm_up + max(spec.lags, default=0)
+    levels = [f"_lv{k}" for k in range(len(spec.differences) + 1)]
+    static = "".join(f", {c} double" for c in spec.static)
+    schema = (f"unique_id string, origin long, last_ds long, {', '.join(f'{c} array<double>' for c in levels)}, "
+              f"z_sum double, z_count long{static}")
+
+    def states_of(rows: pd.DataFrame, cuts: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("t")
+        t, origin = rows["t"].to_numpy(), cuts["origin"].to_numpy()
+        end = np.searchsorted(t, origin, "right")
+        start = np.searchsorted(t, origin - history_hours * MICROS_PER_HOUR, "left")
+        known = end > start
+        origin, start, end = origin[known], start[known], end[known]
+        if (end - start < needed).any():
+            raise ValueError(f"under {needed} hours of history: {rows['unique_id'].iat[0]}")
+        values = [rows["y"].astype(float)]
+        for d in spec.differences:
+            values.append(values[-1] - values[-1].shift(d))
+        sums = np.append(0.0, values[-1].fillna(0.0).cumsum())
+        counts = np.append(0, values[-1].notna().cumsum())
+        first = start + warm_up  # the rows before have no difference within the history
+        out = {"unique_id": cuts["series"].to_numpy()[known], "origin": origin, "last_ds": t[end - 1]}
+        for name, level in zip(levels, values):
+            level = level.to_numpy()
+            out[name] = [level[max(a, b - n_tail):b] for a, b in zip(start, end)]
+        out |= {"z_sum": sums[end] - sums[first], "z_count": counts[end] - counts[first]}
+        return pd.DataFrame(out | {c: rows[c].to_numpy(dtype=float)[end - 1] for c in spec.static})
+
+    ship_package(panel.sparkSession)
+    rows = panel.select("unique_id", micros("ds").alias("t"), F.col(spec.target).alias("y"), *spec.static)
+    # under a name of its own, the key stays distinct when the origins derive from the panel
+    cuts = origins.select(F.col("unique_id").alias("series"), "origin")
+    return rows.groupBy("unique_id").cogroup(cuts.groupBy("series")).applyInPandas(states_of, schema)
 
 
 def undifference(zhat: DataFrame, history: DataFrame, d: int = 24) -> DataFrame:

@@ -120,12 +120,13 @@ def _score_tree(tree: dict, x: np.ndarray) -> np.ndarray:
     return value[node]
 
 
-def constant_columns(df: DataFrame, cols: list[str]) -> list[str]:
-    """Columns whose value is the same on every row (one aggregate)."""
+def constant_columns(df: DataFrame, cols: list[str]) -> dict[str, float]:
+    """Columns whose value is the same on every row, with that value (one aggregate)."""
     if not cols:
-        return []
-    row = df.agg(*[(F.min(c) == F.max(c)).alias(c) for c in cols]).collect()[0]
-    return [c for c in cols if row[c] is None or bool(row[c])]
+        return {}
+    row = df.agg(*[F.when(F.min(c) == F.max(c), F.max(c)).cast("double").alias(c) for c in cols],
+                 *[F.count(c).alias(f"n_{c}") for c in cols]).first()
+    return {c: row[c] or 0.0 for c in cols if row[c] is not None or not row[f"n_{c}"]}
 
 
 def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataFrame:
@@ -139,11 +140,14 @@ def fit_linear(dm: DataFrame, features: list[str], target: str = "z",
 
     A feature constant over the rows gets coefficient 0 and is left out, so a
     rank-deficient design (a holiday flag that never changes in a fold) still
-    has a unique solution. With an intercept, MLlib's normal-equation solver
-    gives the exact least-squares answer.
+    has a unique solution. Without an intercept, the first such feature that is
+    not 0 stands in for it. MLlib's normal-equation solver gives the exact
+    least-squares answer.
     """
-    constant = set(constant_columns(dm, features))
+    constant = constant_columns(dm, features)
     used = [c for c in features if c not in constant]
+    stand_in = None if fit_intercept else next((c for c, value in constant.items() if value), None)
+    level = fit_intercept or stand_in is not None
     n_rows = dm.count()
     if n_rows == 0:
         raise ValueError("no rows to fit")
@@ -152,15 +156,17 @@ def fit_linear(dm: DataFrame, features: list[str], target: str = "z",
     if used:
         lr = LinearRegression(
             featuresCol="features", labelCol=target, regParam=0.0, elasticNetParam=0.0,
-            solver="normal", standardization=False, fitIntercept=fit_intercept,
+            solver="normal", standardization=False, fitIntercept=level,
         )
         data = assemble(dm, used).select("features", F.col(target).cast("double"))
         model = lr.fit(data)
         for name, value in zip(used, model.coefficients.toArray().tolist()):
             coef[name] = float(value)
         intercept = float(model.intercept)
-    elif fit_intercept:
+    elif level:
         intercept = float(dm.agg(F.avg(target)).collect()[0][0])
+    if stand_in:
+        coef[stand_in], intercept = intercept / constant[stand_in], 0.0
     return FittedModel("linear", list(features), intercept, [coef[c] for c in features],
                        n_rows=n_rows)
 
@@ -253,9 +259,13 @@ def export_trees(model, spark, work_dir: str) -> tuple[list[dict], list[float]]:
 
 def fit_trees(dm: DataFrame, features: list[str], candidate: Candidate, work_dir: str,
               target: str = "z") -> FittedModel:
-    """Fits a tree ensemble with MLlib and exports its nodes for scoring."""
+    """Fits a tree ensemble with MLlib and exports its nodes for scoring.
+
+    A fit passes over its rows once for every level of every tree, so they are first rebalanced into partitions of
+    the size that adaptive execution is set to aim for.
+    """
     n_rows = dm.count()
-    data = assemble(dm, features).select("features", F.col(target).cast("double").alias("label"))
+    data = assemble(dm.hint("rebalance"), features).select("features", F.col(target).cast("double").alias("label"))
     est = tree_estimator(candidate).setFeaturesCol("features").setLabelCol("label")
     model = est.fit(data)
     trees, weights = export_trees(model, dm.sparkSession, work_dir)

@@ -7,15 +7,16 @@ what they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.time import date_start, micros, max_micros
+from panelcast.functions.time import MICROS_PER_HOUR, date_start, max_micros, micros
 from panelcast.operators import cohort, grid, readings, resample
 from panelcast.operators import covariates as cov
 from panelcast.operators import evaluate as ev
 from panelcast.operators import forecast as fc
 from panelcast.operators import panel as pn
+from panelcast.operators.features import FeatureSpec
 from panelcast.operators.models import FittedModel
 from panelcast.plans import training as tr
 from panelcast.session import new_run_folder
@@ -197,22 +198,28 @@ def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ forecasts
 
+def states_and_covariates(spark: SparkSession, data_dir: str, panel: DataFrame, spec: FeatureSpec, origin: int,
+                          n_future: int) -> tuple[DataFrame, dict]:
+    """What a forecast of the ``n_future`` hours after ``origin`` starts from: the state of every series at its last
+    row, and the covariates of all hours from there on. Too short a series or a missing covariate fails."""
+    needed = sum(spec.differences) + max(spec.lags, default=0)
+    short = panel.groupBy("unique_id").count().where(F.col("count") < needed).limit(10).collect()
+    if short:
+        raise ValueError(f"under {needed} hours of history: {', '.join(r['unique_id'] for r in short)}")
+    states = fc.build_states(panel, spec)
+    first = states.agg(F.min("last_ds")).first()[0]
+    return states, tr.covariates_after(spark, data_dir, int(first), spec, origin, n_future)
+
+
 def forecast_after(spark: SparkSession, data_dir: str, panel: DataFrame, saved: SavedForecaster,
                    n_future: int = 24) -> tuple[DataFrame, int]:
     """``n_future`` hourly forecasts of every series after the panel's last hour, and that hour.
 
     A series that ended earlier is stepped through to it. Too short a series fails the forecast.
     """
-    spec = saved.spec
-    needed = sum(spec.differences) + max(spec.lags, default=0)
-    short = panel.groupBy("unique_id").count().where(F.col("count") < needed).limit(10).collect()
-    if short:
-        raise ValueError(f"under {needed} hours of history: {', '.join(r['unique_id'] for r in short)}")
     origin = max_micros(panel, "ds")
-    states = fc.build_states(panel, spec)
-    first = states.agg(F.min("last_ds")).first()[0]
-    future = tr.covariates_after(spark, data_dir, int(first), spec, origin, n_future)
-    return fc.recursive_forecast(states, saved.model, spec, n_future, ("unique_id",), future, origin), origin
+    states, future = states_and_covariates(spark, data_dir, panel, saved.spec, origin, n_future)
+    return fc.recursive_forecast(states, saved.model, saved.spec, n_future, ("unique_id",), future, origin), origin
 
 
 def forecast_job(spark: SparkSession, data_dir: str, model_path: str, n_future: int = 24,
@@ -255,18 +262,76 @@ def batch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_job(spark, data_dir, path, 24, store_dir)
 
 
-def forecast_job_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecasts with the newest model that an earlier training run saved, without a fit.
-
-    The model is stored with its list of inputs in a folder of its own, from which the forecast job takes it.
-    """
-    row = load(spark, data_dir, "saved_models").orderBy(F.desc("model_id")).first()
-    if row is None:
-        raise ValueError("no saved model")
+def saved_models(spark: SparkSession, data_dir: str) -> dict[int, FittedModel]:
+    """The models that training runs saved, by id in ascending order."""
     names = list(SPEC.feature_names)
-    model = FittedModel("linear", names, float(row["intercept"]), [float(row[n]) for n in names], alias=row["model_alias"])
-    path = new_run_folder(spark, "forecasters")
-    save_forecaster(path, model, SPEC, None, {"model_id": row["model_id"]})
+    rows = load(spark, data_dir, "saved_models").orderBy("model_id").collect()
+    if not rows:
+        raise ValueError("no saved model")
+    return {r["model_id"]: FittedModel("linear", names, float(r["intercept"]), [float(r[n]) for n in names],
+                                       alias=r["model_alias"]) for r in rows}
+
+
+def newest_forecaster(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the newest saved model, stored there with its list of inputs."""
+    model_id, model = list(saved_models(spark, data_dir).items())[-1]
+    return save_forecaster(new_run_folder(spark, "forecasters"), model, SPEC, None, {"model_id": model_id})
+
+
+def forecast_job_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts with the newest model that an earlier training run saved, without a fit."""
     store_dir = new_run_folder(spark, "forecast_tables")
     store.upsert_forecasts(load(spark, data_dir, "forecast_store"), store_dir)
-    return forecast_job(spark, data_dir, path, 24, store_dir)
+    return forecast_job(spark, data_dir, newest_forecaster(spark, data_dir), 24, store_dir)
+
+
+def forecast_week_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts the next 168 hours of every series with the newest saved model, for planning a week.
+
+    From the second day on, the forecast builds on the load forecast for the day before.
+    """
+    return forecast_job(spark, data_dir, newest_forecaster(spark, data_dir), 168)
+
+
+def backfill_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the newest saved model would have forecast at every origin in the forecast store.
+
+    Its errors can then be compared with those of the models in use at the time. Every series is forecast from every
+    origin by definition, so these are the product of both.
+    """
+    model = list(saved_models(spark, data_dir).values())[-1]
+    panel = pn.store_rows(load(spark, data_dir, "panel_history"))
+    runs = load(spark, data_dir, "forecast_store").select(micros("forecast_origin_ts").alias("origin")).distinct()
+    origins = panel.select("unique_id").distinct().crossJoin(runs)
+    states = fc.states_at_origins(panel, origins, SPEC)
+    future = tr.calendar_covariates(spark, data_dir)
+    return fc.recursive_forecast(states, model, SPEC, 24, ("unique_id", "origin"), future, "origin").select(
+        "unique_id", "ds", "y_pred", F.col("step").alias("horizon_index"),
+        F.timestamp_micros("origin").alias("forecast_origin_ts"),
+    )
+
+
+def rescore_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores every saved model on the current holdout, the last 24 hours, and names the champion.
+
+    Scores that were recorded on older holdouts do not compare. In order of their ids, a model takes over only with a
+    strictly lower RMSE. The holdout with all forecasts and the scores are stored in the run's folder.
+    """
+    models = saved_models(spark, data_dir)
+    panel = pn.store_rows(load(spark, data_dir, "panel_history"))
+    origin = max_micros(panel, "ds") - 24 * MICROS_PER_HOUR
+    hour = micros("ds")
+    history = panel.where((hour <= F.lit(origin)) & (hour >= F.lit(origin - 8760 * MICROS_PER_HOUR)))
+    states, future = states_and_covariates(spark, data_dir, history, SPEC, origin, 24)
+    forecasts = fc.forecast_by_model(states, models, SPEC, 24, ("unique_id",), future, origin)
+    holdout = panel.where(hour > F.lit(origin)).select("unique_id", "ds", "y")
+    base = new_run_folder(spark, "rescored")
+    ev.align_actuals(forecasts, holdout).write.parquet(f"{base}/holdout")
+    scores = ev.pooled_errors(spark.read.parquet(f"{base}/holdout"), ("model_id",))
+    aliases = spark.createDataFrame([(i, m.alias) for i, m in models.items()], "model_id long, model_alias string")
+    # one row per saved model; the lowest error wins, the earliest model on ties
+    best = F.min(F.struct("rmse", "model_id")).over(Window.partitionBy())
+    ev.require_rows(scores, "holdout of the saved models").join(aliases, "model_id").select(
+        "model_id", "model_alias", "n", "rmse", "mae", (best["model_id"] == F.col("model_id")).alias("is_champion"),
+    ).write.parquet(f"{base}/scores")
+    return spark.read.parquet(f"{base}/scores")

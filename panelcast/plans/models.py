@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,6 +118,19 @@ def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return board
 
 
+def backtest_all_candidates_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled errors of every configured candidate in each backtest fold, to see whether the winner is stable."""
+    prep = _prepared(spark, data_dir)
+    results = tr.backtest_all(prep, tr.load_candidates(spark, data_dir),
+                              shared_future=tr.calendar_covariates(spark, data_dir))
+    prep.release()
+    rows = reduce(DataFrame.unionByName, results.values())
+    if rows.where("y_pred is null").limit(1).count():
+        raise ValueError("a test hour of the backtest has no forecast")
+    return ev.pooled_errors(rows.withColumn("error", F.col("y_pred") - F.col("y")), ("model", "fold")).withColumnRenamed(
+        "model", "alias")
+
+
 def fitted_forecaster(spark: SparkSession, data_dir: str, candidate: md.Candidate | None = None):
     """A candidate fitted on the training split with each series' state at the split."""
     prep = _prepared(spark, data_dir)

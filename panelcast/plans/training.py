@@ -81,19 +81,26 @@ def fold_cutoffs(panel: DataFrame, cut_micros: int, n_windows: int = N_WINDOWS,
     )
 
 
-def _written(df: DataFrame, kind: str) -> DataFrame:
+def written(df: DataFrame, kind: str) -> DataFrame:
     """The rows of ``df``, written to the shared work folder once and read from there."""
     path = new_run_folder(df.sparkSession, kind)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def fold_inputs(prep: Prepared, spec: FeatureSpec = SPEC, n_windows: int = N_WINDOWS) -> tuple[DataFrame, DataFrame]:
+    """States and test rows of all folds, written once for every candidate to read."""
+    states, test_rows = fc.build_fold_states(prep.panel, spec, prep.cut_micros, n_windows)
+    return written(states, "fold_states"), written(test_rows, "fold_tests")
+
+
 def backtest(prep: Prepared, candidate: md.Candidate, spec: FeatureSpec = SPEC,
-             n_windows: int = N_WINDOWS, parallelism: int = PARALLEL_FITS) -> DataFrame:
+             n_windows: int = N_WINDOWS, parallelism: int = PARALLEL_FITS,
+             folds: tuple[DataFrame, DataFrame] | None = None, shared_future: dict | None = None) -> DataFrame:
     """Refits ``candidate`` on each fold's training rows and forecasts its next ``h`` hours.
 
-    Observed covariates of the test hours are used (a perfect weather
-    forecast). Output: model, unique_id, fold, cutoff, ds, y, y_pred.
+    Covariates of the test hours are those observed in the panel (a perfect weather
+    forecast), or ``shared_future`` if given. Output: model, unique_id, fold, cutoff, ds, y, y_pred.
     """
     spark = prep.design.sparkSession
     cutoffs = fold_cutoffs(prep.panel, prep.cut_micros, n_windows, spec.h)
@@ -113,13 +120,14 @@ def backtest(prep: Prepared, candidate: md.Candidate, spec: FeatureSpec = SPEC,
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         fitted = list(pool.map(fit, range(n_windows)))
     cutoffs.unpersist()
-    states, test_rows = fc.build_fold_states(prep.panel, spec, prep.cut_micros, n_windows)
-    states = _written(states, "fold_states")
+    states, test_rows = folds or fold_inputs(prep, spec, n_windows)
+    if shared_future is not None:
+        states = states.drop("fut_ds", *[f"fut_{c}" for c in spec.dynamic])
     parts = []
     for i, model in enumerate(fitted):
         parts.append(
             fc.recursive_forecast(states.where(F.col("fold") == i), model, spec, spec.h,
-                                  ("unique_id", "fold"))
+                                  ("unique_id", "fold"), shared_future, "cutoff_micros")
         )
     preds = parts[0]
     for p in parts[1:]:
@@ -158,15 +166,21 @@ def leaderboard(results: dict[str, DataFrame], candidates: list[md.Candidate]) -
 
 def select_model(prep: Prepared, candidates: list[md.Candidate], spec: FeatureSpec = SPEC,
                  parallelism: int = PARALLEL_FITS) -> DataFrame:
-    """Backtests every candidate (candidates run concurrently) and ranks them."""
+    """Backtests every candidate and ranks them."""
+    return leaderboard(backtest_all(prep, candidates, spec, parallelism), candidates)
+
+
+def backtest_all(prep: Prepared, candidates: list[md.Candidate], spec: FeatureSpec = SPEC,
+                 parallelism: int = PARALLEL_FITS, shared_future: dict | None = None) -> dict[str, DataFrame]:
+    """The backtest of every candidate by alias, each written; candidates run concurrently."""
     ship_package(prep.design.sparkSession)
+    folds = fold_inputs(prep, spec)
 
     def run(c: md.Candidate):
-        return c.alias, _written(backtest(prep, c, spec, N_WINDOWS, parallelism), "backtests")
+        return c.alias, written(backtest(prep, c, spec, N_WINDOWS, parallelism, folds, shared_future), "backtests")
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = dict(pool.map(run, candidates))
-    return leaderboard(results, candidates)
+        return dict(pool.map(run, candidates))
 
 
 def states_at(panel: DataFrame, until_micros: int, spec: FeatureSpec = SPEC) -> DataFrame:
@@ -199,6 +213,15 @@ def covariates_after(spark: SparkSession, data_dir: str, origin_micros: int,
     return found
 
 
+def calendar_covariates(spark: SparkSession, data_dir: str, spec: FeatureSpec = SPEC) -> dict:
+    """Covariates ``{epoch micros: [values]}`` of every hour of the covariate calendar, for forecasts of past hours."""
+    weather_cols = tuple(c for c in spec.dynamic if c != "is_holiday")
+    calendar = cov.covariate_calendar(load(spark, data_dir, "panel_history"), load(spark, data_dir, "bank_holidays"),
+                                      load(spark, data_dir, "weather_hourly"), weather_cols)
+    return {int(r["t"]): [float(r[c]) for c in spec.dynamic]
+            for r in calendar.select(micros("ds").alias("t"), *spec.dynamic).collect()}
+
+
 def forecast(states: DataFrame, model: md.FittedModel, shared_future: dict,
              spec: FeatureSpec = SPEC, origin_micros: int | None = None) -> DataFrame:
     """Recursive forecast of every state with covariates shared by all series."""
