@@ -3,6 +3,7 @@
 Each reader passes an explicit schema (no inference over large inputs), tags
 reading rows with the stem of their file, and skips files that cannot be read
 instead of failing the whole load; finding no readable rows is an error.
+``files_without_rows`` names the reading files that gave nothing.
 """
 
 from __future__ import annotations
@@ -79,6 +80,13 @@ def read_readings(spark: SparkSession, folder: str, n_files: int | None = None,
     return out
 
 
+def files_without_rows(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the reading files in a folder that give no row, because they are empty or cannot be read."""
+    delivered = {f.rpartition("/")[2].partition(".")[0] for f in _list_files(spark, folder, ".csv")}
+    read = read_readings(spark, folder).select("file_name").distinct().collect()
+    return sorted(delivered - {r["file_name"] for r in read})
+
+
 def read_holidays_csv(spark: SparkSession, path: str, date_col: str = "Bank holidays") -> DataFrame:
     """Holiday CSV to distinct ``(date, is_holiday = 1)``; a missing file is an error."""
     raw = spark.read.option("header", True).csv(path)

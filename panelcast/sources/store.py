@@ -50,6 +50,11 @@ def _published_versions(spark: SparkSession, table_dir: str) -> list[str]:
     return sorted(names)
 
 
+def is_published(spark: SparkSession, table_dir: str) -> bool:
+    """Whether a version of the table has been published."""
+    return bool(_published_versions(spark, table_dir))
+
+
 def replace_table(df: DataFrame, table_dir: str, expect_rows: bool = True) -> str:
     """Writes ``df`` as a new immutable version of the table and publishes it.
 

@@ -22,8 +22,9 @@ from panelcast.sources.tables import SCHEMAS, table_path
 
 # Layout of the streaming reading and hourly tables: partitions of whole weeks
 # of reading days times hash buckets of meters. A micro-batch rewrites only the
-# (week, bucket) partitions its rows touch; raise the bucket count with the
-# number of meters so a partition stays a few hundred megabytes.
+# (week, bucket) partitions its rows touch. A new table takes its bucket count as
+# a setting, to be raised with the number of meters so that a partition stays a
+# few hundred megabytes; the count is stored with the table and holds for its life.
 METER_BUCKETS = 8
 DAYS_PER_PARTITION = 7
 
@@ -120,7 +121,17 @@ def stream_merge_panel(history: DataFrame, arrivals: DataFrame, target: str, che
 
 # ---------------------------------------------------------- meter hourly sums
 
-def _reading_rows(batch: DataFrame, buckets: int = METER_BUCKETS,
+def meter_buckets(spark: SparkSession, base: str, wanted: int = METER_BUCKETS) -> int:
+    """The bucket count that the tables under ``base`` were created with; new tables get ``wanted``."""
+    if wanted < 1:
+        raise ValueError("at least one bucket is needed")
+    layout = f"{base}/layout"
+    if not store.is_published(spark, layout):
+        store.replace_table(spark.createDataFrame([(wanted,)], "buckets int"), layout)
+    return store.read_current(spark, layout).first()["buckets"]
+
+
+def _reading_rows(batch: DataFrame, buckets: int,
                   days_per_partition: int = DAYS_PER_PARTITION) -> DataFrame:
     return rd.clean_readings(batch).select(
         "meter_id", "ts", "value", "load_seq",
@@ -129,7 +140,7 @@ def _reading_rows(batch: DataFrame, buckets: int = METER_BUCKETS,
     )
 
 
-def meter_hourly_batch(batch: DataFrame, batch_id: int, base: str) -> None:
+def meter_hourly_batch(batch: DataFrame, batch_id: int, base: str, buckets: int) -> None:
     """One micro-batch of raw readings:
 
     1. bad rows go to the quarantine table under the batch id (a replay rewrites
@@ -143,7 +154,7 @@ def meter_hourly_batch(batch: DataFrame, batch_id: int, base: str) -> None:
     try:
         bad = rd.quarantine(batch)
         bad.write.mode("overwrite").parquet(f"{base}/quarantine/batch_id={batch_id}")
-        good = _reading_rows(batch)
+        good = _reading_rows(batch, buckets)
         if not good.limit(1).count():
             return
         store.merge_partitions(good, f"{base}/readings", ["meter_id", "ts"], "load_seq",
@@ -175,9 +186,14 @@ def read_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{base}/quarantine")
 
 
-def stream_meter_hourly(readings_stream: DataFrame, base: str, checkpoint: str) -> DataFrame:
-    """Streams raw reading files into hourly totals per meter and returns them."""
-    run_to_end(readings_stream, lambda df, bid: meter_hourly_batch(df, bid, base), checkpoint)
+def stream_meter_hourly(readings_stream: DataFrame, base: str, checkpoint: str,
+                        buckets: int = METER_BUCKETS) -> DataFrame:
+    """Streams raw reading files into hourly totals per meter and returns them.
+
+    ``buckets`` is the layout of new tables; existing ones keep theirs.
+    """
+    buckets = meter_buckets(readings_stream.sparkSession, base, buckets)
+    run_to_end(readings_stream, lambda df, bid: meter_hourly_batch(df, bid, base, buckets), checkpoint)
     return read_meter_hourly(readings_stream.sparkSession, base)
 
 

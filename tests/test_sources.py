@@ -64,3 +64,11 @@ def test_later_files_load_later_and_own_zones_are_kept(spark, tmp_path):
     ordered = sorted(out, key=lambda r: r["load_seq"])
     assert [(r["file_name"], int(r["energy_raw"])) for r in ordered] == [(f"block_{f}", i) for f, n in enumerate((50, 400, 3)) for i in range(n)]
     assert {r["s"] for r in out if r["energy_raw"] == "0"} == {1704060000} and {r["s"] for r in out if r["energy_raw"] != "0"} == {1704067200}
+
+
+def test_reading_files_that_give_no_row_are_named(spark, tmp_path):
+    head = "LCLid,tstp,energy(kWh/hh)\n"
+    (tmp_path / "block_0.csv").write_text(head + "MAC1,2013-01-01 00:00:00,0.5\n")
+    (tmp_path / "block_1.csv").write_text(head)
+    (tmp_path / "block_2.csv").write_text("")
+    assert files.files_without_rows(spark, str(tmp_path)) == ["block_1", "block_2"]

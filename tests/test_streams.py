@@ -54,13 +54,16 @@ def test_meter_hourly_stream_equals_batch(spark):
          ("m2", T0 + dt.timedelta(minutes=59, seconds=59), "3e-1", "block_0", 6)]
     spark.createDataFrame(a, schema).write.parquet(f"{folder}/f1")
     stream = lambda: sj.file_stream(spark, f"{folder}/*", "meter_readings")
-    sj.stream_meter_hourly(stream(), base, f"{base}/ckpt")
+    sj.stream_meter_hourly(stream(), base, f"{base}/ckpt", buckets=3)
     spark.createDataFrame(b, schema).write.parquet(f"{folder}/f2")
     out = sj.stream_meter_hourly(stream(), base, f"{base}/ckpt")
     batch = resample.resample_hourly(readings.dedupe_readings(
         readings.clean_readings(spark.createDataFrame(a + b, schema))))
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, batch.collect()))
     assert sj.read_quarantine(spark, base).count() == 2
+    # the second run asked for the default, but the table keeps the layout it was created with
+    assert sj.meter_buckets(spark, base) == 3
+    assert {r[0] for r in spark.read.parquet(f"{base}/hourly/data").select("bucket").distinct().collect()} <= {0, 1, 2}
 
 
 def test_standing_stream_applies_batches(spark):
