@@ -3,8 +3,8 @@
 Clean text in a language has a typical fertility under a given vocabulary.
 Three figures show it: characters per token, the share of tokens that are
 single fallback bytes, and the entropy of the token distribution. The bands of
-each language come from the quartiles of all its documents; a document outside
-any band is rejected. Simple counts of words, symbols and repeats come along, and documents that are too short or repeat
+each language come from the quartiles of its distinct texts, so copies don't
+narrow them; a document outside any band is rejected. Simple counts of words, symbols and repeats come along, and documents that are too short or repeat
 themselves are rejected whatever their tokens.
 
 Null and empty texts have no words and are rejected as too short.
@@ -12,7 +12,7 @@ Null and empty texts have no words and are rejected as too short.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -128,15 +128,18 @@ def measures_of(text: Column, tokenizer: Broadcast) -> Column:
     return measure(text)
 
 
-FIGURES = ("chars_per_token", "byte_share", "token_entropy")
+# Figures that have a band, each with the least interquartile range to assume. It is a little under that of varied prose:
+# many near copies of one text would otherwise leave a band that only they fit.
+FIGURES = {"chars_per_token": 0.05, "byte_share": 0.004, "token_entropy": 0.3}
 
 
 def fertility_quartiles(measured: DataFrame) -> dict[str | None, dict[str, list[float]]]:
-    """Lower and upper quartile of each figure per language, and of all documents under None.
+    """Lower and upper quartile of each figure over the distinct texts of each language, and of all under None.
 
-    A language with under 50 documents has too few for quartiles of its own. The result has one entry per
+    A language with under 50 distinct texts has too few for quartiles of its own. The result has one entry per
     language, a short list even for a corpus of every language there is.
     """
+    measured = measured.select("lang", "text_hash", *FIGURES).dropDuplicates(["lang", "text_hash"])
     quartiles = [F.percentile_approx(name, [0.25, 0.75], 1000).alias(name) for name in FIGURES]
     own = measured.where("lang is not null").groupBy("lang").agg(F.count("*").alias("n"), *quartiles).where("n >= 50")
     every = measured.agg(F.count("*").alias("n"), *quartiles).withColumn("lang", F.lit(None).cast("string"))
@@ -150,12 +153,12 @@ def inside_bands(quartiles: dict[str | None, dict[str, list[float]]], rules: Rul
     stray = rules.width * F.sqrt(F.greatest(F.lit(1.0), rules.full_tokens / F.greatest(F.col("n_tokens"), F.lit(1))))
 
     def edge(name: str, side: int) -> Column:
-        def of(value) -> Column:
+        def of(value: Callable[[list[float]], float]) -> Column:
             entries = [F.lit(x) for lang, found in quartiles.items() if lang for x in (lang, float(value(found[name])))]
             every = F.lit(float(value(quartiles[None][name])))
             return F.coalesce(F.create_map(entries)[F.col("lang")], every) if entries else every
 
-        return of(lambda q: q[side]) + (2 * side - 1) * stray * of(lambda q: q[1] - q[0])
+        return of(lambda q: q[side]) + (2 * side - 1) * stray * of(lambda q: max(q[1] - q[0], FIGURES[name]))
 
     return (
         F.col("chars_per_token").between(edge("chars_per_token", 0), edge("chars_per_token", 1))

@@ -89,6 +89,20 @@ def test_repetitive_and_short_texts_are_rejected(spark, data_root):
     assert fertility.judge(good.limit(0), path).count() == 0
 
 
+def test_copies_do_not_narrow_the_bands(spark, data_root):
+    path = vocabulary_file("piece_bpe_32k.model")
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang").cache()
+    before = {r["doc_id"]: r["kept"] for r in fertility.judge(docs, path).collect()}
+    spanish = docs.where("lang = 'es' and length(text) between 3000 and 6000").orderBy("doc_id").collect()
+    text = next(r["text"] for r in spanish if before[r["doc_id"]])
+    numbers = spark.range(docs.count() // 2).select((-1 - F.col("id")).alias("doc_id"))
+    copies = numbers.select("doc_id", F.lit(text).alias("text"), F.lit("es").alias("lang"))
+    assert {r["doc_id"]: r["kept"] for r in fertility.judge(docs.union(copies), path).where("doc_id >= 0").collect()} == before
+    near = copies.withColumn("text", F.concat("text", F.lit(" "), F.col("doc_id").cast("string")))
+    after = {r["doc_id"]: r["kept"] for r in fertility.judge(docs.union(near), path).where("doc_id >= 0").collect()}
+    assert sum(before[i] and not after[i] for i in before) < 0.01 * len(before)
+
+
 def test_licences(spark):
     texts = ["Intro\nReleased under the MIT license!\nmore", None, "", "nothing of that kind here at all", "All rights reserved. " * 3, "Licensed under\nCC BY-NC 4.0"]
     rows = {r["doc_id"]: (r["licence"], r["dice"]) for r in licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
