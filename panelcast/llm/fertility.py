@@ -4,7 +4,9 @@ Clean text in a language has a typical fertility under a given vocabulary.
 Three figures show it: characters per token, the share of tokens that are
 single fallback bytes, and the entropy of the token distribution. The bands of
 each language come from the quartiles of its distinct texts, so copies don't
-narrow them; a document outside any band is rejected. Simple counts of words, symbols and repeats come along, and documents that are too short or repeat
+narrow them; a document outside any band is rejected. A language with few texts,
+or none given, goes by the bands of the text's script, and where that has few
+texts too, no band applies. Simple counts of words, symbols and repeats come along, and documents that are too short or repeat
 themselves are rejected whatever their tokens.
 
 Null and empty texts have no words and are rejected as too short.
@@ -12,6 +14,9 @@ Null and empty texts have no words and are rejected as too short.
 
 from __future__ import annotations
 
+import re
+import sys
+import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -38,7 +43,9 @@ MEASURES = {
     "chars_per_token": pa.float64(),
     "byte_share": pa.float64(),
     "token_entropy": pa.float64(),
+    "script": pa.string(),
 }
+DDL_TYPES = {pa.int64(): "bigint", pa.float64(): "double", pa.string(): "string"}
 
 
 @dataclass(frozen=True)
@@ -90,6 +97,29 @@ def text_measures(text: str) -> tuple[int, int, int, int, int]:
     return len(words), len(text) - spaces, symbols, len(lines) - len(set(lines)), repeated_window_words(words)
 
 
+@lru_cache(maxsize=1)
+def script_table() -> tuple[list[str | None], np.ndarray]:
+    """Names of scripts, and for every code point the position of its script; position 0 is for all but letters."""
+    known: dict[str | None, int] = {None: 0}
+    table = np.zeros(sys.maxunicode + 1, dtype=np.uint8)
+    for code in range(sys.maxunicode + 1):
+        char = chr(code)
+        if char.isalpha():
+            # A letter's name begins with its script, as in GREEK SMALL LETTER ALPHA.
+            name = re.split("[ -]", unicodedata.name(char, "").removeprefix("FULLWIDTH ").removeprefix("HALFWIDTH "))[0]
+            table[code] = known.setdefault(name, len(known)) if name else 0
+    return list(known), table
+
+
+def script_of(text: str) -> str | None:
+    """The script of most letters of a text; None without letters."""
+    if text.isascii():
+        return "LATIN" if any(map(str.isalpha, text)) else None
+    names, table = script_table()
+    counts = np.bincount(table[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")], minlength=2)
+    return names[1 + int(counts[1:].argmax())] if counts[1:].any() else None
+
+
 @lru_cache(maxsize=2)
 def piece_model(content: bytes):
     """The tokenizer, and which of its tokens are single fallback bytes."""
@@ -111,14 +141,14 @@ def token_measures(text: str, ids: list[int], is_byte: np.ndarray) -> tuple[int,
 def measures_of(text: Column, tokenizer: Broadcast) -> Column:
     """A struct of all ``MEASURES`` of a text column."""
     fields = [pa.field(name, kind) for name, kind in MEASURES.items()]
-    ddl = ", ".join(f"{name} {'double' if kind == pa.float64() else 'bigint'}" for name, kind in MEASURES.items())
+    ddl = ", ".join(f"{name} {DDL_TYPES[kind]}" for name, kind in MEASURES.items())
 
     @F.arrow_udf(ddl)
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             model, is_byte = piece_model(tokenizer.value)
             rows = [
-                (*text_measures(t), *token_measures(t, model.encode(t.encode("utf-8", "replace")), is_byte))
+                (*text_measures(t), *token_measures(t, model.encode(t.encode("utf-8", "replace")), is_byte), script_of(t))
                 for block in text_blocks(texts)
                 for t in block
             ]
@@ -133,38 +163,42 @@ def measures_of(text: Column, tokenizer: Broadcast) -> Column:
 FIGURES = {"chars_per_token": 0.05, "byte_share": 0.004, "token_entropy": 0.3}
 
 
-def fertility_quartiles(measured: DataFrame) -> dict[str | None, dict[str, list[float]]]:
-    """Lower and upper quartile of each figure over the distinct texts of each language, and of all under None.
+def fertility_quartiles(measured: DataFrame) -> dict[str, dict[str, dict[str, list[float]]]]:
+    """Lower and upper quartile of each figure over the distinct texts of each language and of each script.
 
-    A language with under 50 distinct texts has too few for quartiles of its own. The result has one entry per
-    language, a short list even for a corpus of every language there is.
+    Those with under 50 distinct texts have too few for quartiles. The result has one entry per language or
+    script, a short list even for a corpus of every language there is.
     """
-    measured = measured.select("lang", "text_hash", *FIGURES).dropDuplicates(["lang", "text_hash"])
     quartiles = [F.percentile_approx(name, [0.25, 0.75], 1000).alias(name) for name in FIGURES]
-    own = measured.where("lang is not null").groupBy("lang").agg(F.count("*").alias("n"), *quartiles).where("n >= 50")
-    every = measured.agg(F.count("*").alias("n"), *quartiles).withColumn("lang", F.lit(None).cast("string"))
-    return {r["lang"]: {name: r[name] for name in FIGURES} for r in own.unionByName(every).where("n > 0").collect()}
+    found = {}
+    for group in ("lang", "script"):
+        texts = measured.where(F.col(group).isNotNull()).select(group, "text_hash", *FIGURES).dropDuplicates([group, "text_hash"])
+        rows = texts.groupBy(group).agg(F.count("*").alias("n"), *quartiles).where("n >= 50").collect()
+        found[group] = {r[group]: {name: r[name] for name in FIGURES} for r in rows}
+    return found
 
 
-def inside_bands(quartiles: dict[str | None, dict[str, list[float]]], rules: Rules) -> Column:
-    """Whether the figures of a document lie in the bands of its language."""
-    if not quartiles:
-        return F.lit(True)
+def inside_bands(quartiles: dict[str, dict[str, dict[str, list[float]]]], rules: Rules) -> Column:
+    """Whether the figures of a document lie in the bands of its language, or else of its script; true without either."""
     stray = rules.width * F.sqrt(F.greatest(F.lit(1.0), rules.full_tokens / F.greatest(F.col("n_tokens"), F.lit(1))))
 
     def edge(name: str, side: int) -> Column:
         def of(value: Callable[[list[float]], float]) -> Column:
-            entries = [F.lit(x) for lang, found in quartiles.items() if lang for x in (lang, float(value(found[name])))]
-            every = F.lit(float(value(quartiles[None][name])))
-            return F.coalesce(F.create_map(entries)[F.col("lang")], every) if entries else every
+            known = [
+                F.create_map([F.lit(x) for key, found in groups.items() for x in (key, float(value(found[name])))])[F.col(group)]
+                for group, groups in quartiles.items()
+                if groups
+            ]
+            return F.coalesce(*known, F.lit(None).cast("double"))
 
         return of(lambda q: q[side]) + (2 * side - 1) * stray * of(lambda q: max(q[1] - q[0], FIGURES[name]))
 
-    return (
+    inside = (
         F.col("chars_per_token").between(edge("chars_per_token", 0), edge("chars_per_token", 1))
         & (F.col("byte_share") <= edge("byte_share", 1))
         & (F.col("token_entropy") >= edge("token_entropy", 0))
     )
+    return F.coalesce(inside, F.lit(True))
 
 
 def judge(docs: DataFrame, tokenizer_file: str, rules: Rules = Rules()) -> DataFrame:
@@ -190,7 +224,7 @@ def judge(docs: DataFrame, tokenizer_file: str, rules: Rules = Rules()) -> DataF
 def judge_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Counts, fertility and verdict of every document."""
     judged = judge(read_documents(spark, data_dir), vocabulary_file("piece_bpe_32k.model", tokenizer_dir))
-    return judged.select("doc_id", *list(MEASURES)[:5], "base_failed", "kept", *list(MEASURES)[5:])
+    return judged.select("doc_id", *list(MEASURES)[:5], "base_failed", "kept", *list(MEASURES)[5:-1])
 
 
 def keep_good(docs: DataFrame, tokenizer_file: str, rules: Rules = Rules()) -> DataFrame:

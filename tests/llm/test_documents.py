@@ -1,5 +1,6 @@
 """Quality, language, personal data, licences and mixing on small tables and on held-out rows."""
 
+import random
 import re
 
 import pytest
@@ -103,6 +104,24 @@ def test_copies_do_not_narrow_the_bands(spark, data_root):
     assert sum(before[i] and not after[i] for i in before) < 0.01 * len(before)
 
 
+def test_scripts():
+    assert [fertility.script_of(t) for t in ("", "12 !", "abc", "é1", "Ωμέγα a", "한국어", "हिन्दी", "日本 x")] == [None, None, "LATIN", "LATIN", "GREEK", "HANGUL", "DEVANAGARI", "CJK"]
+
+
+def test_rare_languages_go_by_their_script(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    words = "η θάλασσα ήταν ήρεμη και το καράβι έφευγε από λιμάνι με πολλούς ανθρώπους που κοιτούσαν πίσω τους μικρά σπίτια στην ακτή".split()
+    rng = random.Random(1)
+    greek = [(-1 - i, " ".join(rng.choice(words) for _ in range(400)), "el" if i % 2 else None) for i in range(60)]
+    path = vocabulary_file("piece_bpe_32k.model")
+    for n in (20, 60):
+        few = spark.createDataFrame(greek[:n], docs.schema)
+        assert fertility.judge(docs.union(few), path).where("doc_id < 0 and kept").count() == n
+    # Latin letters that the vocabulary lacks, where other Latin texts have few fallback bytes: rejected without a language too.
+    odd = spark.createDataFrame([(-1, " ".join(f"ꬰꭀ{chr(0xA722 + i % 60)}" for i in range(400)), None)], docs.schema)
+    assert fertility.judge(docs.union(odd), path).where("doc_id < 0 and kept").count() == 0
+
+
 def test_licences(spark):
     texts = ["Intro\nReleased under the MIT license!\nmore", None, "", "nothing of that kind here at all", "All rights reserved. " * 3, "Licensed under\nCC BY-NC 4.0"]
     rows = {r["doc_id"]: (r["licence"], r["dice"]) for r in licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
