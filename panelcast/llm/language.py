@@ -51,14 +51,16 @@ def fit_languages(
     dictionary. The sample is the texts with the smallest hashes, so it doesn't depend on order or partitions.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    rows = rows.withColumn("hash", F.xxhash64("text")).withColumn("fits", F.length("text") <= dictionary_bytes)
+    texts = rows.groupBy("lang", "hash").agg(F.count("*").alias("n"), F.max(F.col("fits").cast("int")).alias("fits"))
+    found = texts.groupBy("lang").agg(F.sum("n").alias("n"), F.sum("fits").alias("texts")).collect()
+    sizes = {r["lang"]: r["n"] for r in found}
     if not sizes:
         return LanguageModel(())
-    # Twice the wanted share, so that a chance shortfall is out of the question.
-    share = F.create_map([F.lit(x) for lang_, n in sizes.items() for x in (lang_, min(1.0, 2.0 * documents / n))])
+    # Twice the wanted share of the distinct texts, so that a chance shortfall is out of the question.
+    share = F.create_map([F.lit(x) for r in found for x in (r["lang"], min(1.0, 2.0 * documents / max(1, r["texts"])))])
     picked = (
-        rows.withColumn("hash", F.xxhash64("text"))
-        .where((F.col("hash") / 2.0**64 + 0.5 <= share[F.col("lang")]) & (F.length("text") <= dictionary_bytes))
+        rows.where((F.col("hash") / 2.0**64 + 0.5 <= share[F.col("lang")]) & F.col("fits"))
         .groupBy("lang", "hash")
         .agg(F.first("text").alias("text"))
         .orderBy("lang", "hash")

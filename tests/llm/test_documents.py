@@ -37,6 +37,14 @@ def test_language_of_odd_texts(spark):
     assert language.identify("text", language.fit_languages(docs.limit(0))) == ("und", 0.0, False)
 
 
+def test_language_of_copies_only(spark):
+    copies = spark.range(20_000).select(F.lit("bonjour tout le monde " * 20).alias("text"), F.lit("fr").alias("lang"))
+    others = spark.range(300).select(F.concat(F.lit("hello there world " * 20), F.col("id").cast("string")), F.lit("en"))
+    model = language.fit_languages(copies.union(others))
+    assert [name for name, _ in model.dictionaries] == ["fr", "en"]
+    assert language.identify("bonjour le monde", model)[0] == "fr"
+
+
 RULES = [
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
