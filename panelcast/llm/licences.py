@@ -1,6 +1,6 @@
 """Licence notices in documents, by likeness to known notices.
 
-Every line and every paragraph of a text is normalised to lower-case words and
+Every line, sentence and paragraph of a text is normalised to lower-case words and
 compared with licence templates by the Dice coefficient of their word pairs:
 twice the shared pairs over the pairs of both, where a repeated pair is shared
 once. A given coefficient bounds how far the numbers of pairs can lie apart, so
@@ -21,39 +21,86 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.runtime import read_documents
 
-# Licences by SPDX identifier, with the usual wordings of their notices.
+# The conditions that the BSD licences share. Which of them a document has shows in its further clauses.
+BSD = "BSD"
+
+
+def gnu_notices(name: str, title: str, version: str, published: str, library: bool = False) -> list[str]:
+    """The short notice of a GNU licence, the notice of its files, and the heading of its full text."""
+    subject = "This library" if library else "This program"
+    return [
+        f"This work is licensed under the {title}, version {version}.",
+        f"{subject} is free software: you can redistribute it and/or modify it under the terms of the {title} as published by "
+        f"the Free Software Foundation, either version {version} of the License, or any later version.",
+        f"{title} Version {version}, {published}",
+        f"Licensed under the {name} {version}.",
+    ]
+
+
+def creative_commons() -> dict[str, list[str]]:
+    """Notices of the Creative Commons licences of all kinds and versions."""
+    kinds = {
+        "BY": "Attribution",
+        "BY-SA": "Attribution-ShareAlike",
+        "BY-NC": "Attribution-NonCommercial",
+        "BY-ND": "Attribution-NoDerivatives",
+        "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+        "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    }
+    ports = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+    return {
+        f"CC-{kind}-{version}": [
+            f"Licensed under CC {kind} {version}.",
+            f"This work is licensed under a Creative Commons {title} {version} {port} License.",
+        ]
+        for kind, title in kinds.items()
+        for version, port in ports.items()
+    }
+
+
+GPL, LESSER = "GNU General Public License", "GNU Lesser General Public License"
+
+# Licences by SPDX identifier, with the usual wordings of their notices and the paragraphs that tell their texts.
 TEMPLATES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the "
+        "License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
     ],
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the Software), to deal in the Software without restriction.",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the Software), to deal in the Software without restriction, including without limitation the "
+        "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+        "persons to whom the Software is furnished to do so, subject to the following conditions:",
+    ],
+    BSD: [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met:",
     ],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License."],
     "BSD-3-Clause": [
         "Licensed under the BSD 3-Clause License.",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission.",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or any later version.",
-    ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ],
-    "CC-BY-SA-4.0": [
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "GPL-2.0": gnu_notices("GPL", GPL, "2", "June 1991"),
+    "GPL-3.0": gnu_notices("GPL", GPL, "3", "29 June 2007"),
+    "LGPL-2.1": gnu_notices("LGPL", LESSER, "2.1", "February 1999", library=True),
+    "LGPL-3.0": gnu_notices("LGPL", LESSER, "3", "29 June 2007", library=True),
+    "AGPL-3.0": gnu_notices("AGPL", "GNU Affero General Public License", "3", "19 November 2007"),
+    "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1."],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
     ],
+    **creative_commons(),
     "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related rights to this work."],
     "all-rights-reserved": ["All rights reserved."],
 }
@@ -85,11 +132,17 @@ def notices(text: Column, templates: dict[str, list[str]] = TEMPLATES, least: fl
     known = [(name, pairs) for name, wordings in templates.items() for pairs in map(pairs_of, wordings)]
     reach = (2 - least) / least
     sizes = [len(pairs) for _, pairs in known]
-    normal = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
-    for edge in (" \n", "\n "):
-        normal = F.replace(normal, F.lit(edge), F.lit("\n"))
-    paragraphs = F.transform(F.split(normal, r"\n\n+"), lambda p: F.replace(p, F.lit("\n"), F.lit(" ")))
-    units = F.transform(F.concat(F.split(normal, r"\n"), paragraphs), lambda u: F.trim(u))
+
+    def lines_and_paragraphs(lower: Column) -> Column:
+        normal = F.regexp_replace(lower, r"[^\p{L}\p{N}\n]+", " ")
+        for edge in (" \n", "\n "):
+            normal = F.replace(normal, F.lit(edge), F.lit("\n"))
+        paragraphs = F.transform(F.split(normal, r"\n\n+"), lambda p: F.replace(p, F.lit("\n"), F.lit(" ")))
+        return F.concat(F.split(normal, r"\n"), paragraphs)
+
+    # With a blank line after each sentence, sentences are paragraphs, also those that run over several lines.
+    sentences = F.regexp_replace(F.lower(text), r"[.!?][\"')\]]?\s(?!\p{N})", "\n\n")
+    units = F.transform(F.array_distinct(F.concat(lines_and_paragraphs(F.lower(text)), lines_and_paragraphs(sentences))), lambda u: F.trim(u))
     # A unit has one pair less than words. Only those of a size that some template fits go on.
     spaces = lambda u: F.length(u) - F.length(F.replace(u, F.lit(" "), F.lit("")))
     fitting = F.filter(units, lambda u: spaces(u).between(math.ceil(min(sizes) / reach), math.floor(max(sizes) * reach)))
@@ -114,7 +167,12 @@ def notices(text: Column, templates: dict[str, list[str]] = TEMPLATES, least: fl
         ]
         return F.array_max(F.array(*scores))
 
-    return F.filter(F.transform(small, match), lambda m: m["dice"] >= least)
+    found = F.filter(F.transform(small, match), lambda m: m["dice"] >= least)
+    clauses = F.exists(found, lambda m: m["licence"] == "BSD-3-Clause")
+    bsd = F.when(clauses, F.lit("BSD-3-Clause")).otherwise(F.lit("BSD-2-Clause"))
+    return F.transform(
+        found, lambda m: F.struct(m["dice"].alias("dice"), F.when(m["licence"] == BSD, bsd).otherwise(m["licence"]).alias("licence"))
+    )
 
 
 def scan_licences(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, least: float = 0.8) -> DataFrame:

@@ -137,6 +137,45 @@ def test_licences(spark):
     assert all(rows[i] == (None, None) for i in (1, 2, 3))
 
 
+MIT_PARAGRAPH = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice."""
+BSD_NAMES = """
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+GPL_NOTICE = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General
+Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."""
+
+
+def test_licence_texts_versions_and_sentences(spark):
+    # The copyright holder is made up.
+    owner = "Copyright (c) 2020 Jane Doe. "
+    expected = {
+        f"MIT License\n\n{owner}\n\n{MIT_PARAGRAPH}\n\nThe above": ["MIT"],
+        owner + MIT_PARAGRAPH.replace("\n", " "): ["MIT"],
+        owner + "Released under the MIT License.": ["MIT"],
+        owner + "Released under\nthe MIT License. Some more words follow it.": ["MIT"],
+        BSD_CONDITIONS: ["BSD-2-Clause"],
+        BSD_CONDITIONS + BSD_NAMES: ["BSD-3-Clause"],
+        GPL_NOTICE: ["GPL-2.0"],
+        GPL_NOTICE.replace("version 2", "version 3"): ["GPL-3.0"],
+        "This work is licensed under a Creative Commons Attribution 3.0 Unported License.": ["CC-BY-3.0"],
+        "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"],
+    }
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    found = {r["doc_id"]: r["licences"] for r in licences.scan_licences(docs).collect()}
+    assert [found[i] for i in range(len(expected))] == list(expected.values())
+
+
 def test_targets_are_capped():
     assert mixing.capped_targets([10, 1000, 10, 0], [1, 2, 3, 1]) == [30.0, 960.0, 30.0, 0.0]
     assert mixing.capped_targets([], []) == []
