@@ -85,7 +85,7 @@ class FittedModel:
         """Predictions for a 2-D array whose columns follow ``features``."""
         if self.family == "linear":
             return x @ np.asarray(self.coefficients, dtype=float) + self.intercept
-        total = np.zeros(x.shape[0])
+        total = np.full(x.shape[0], float(self.intercept))
         for tree, weight in zip(self.trees, self.tree_weights):
             total += weight * _score_tree(tree, x)
         if self.combine == "mean":
