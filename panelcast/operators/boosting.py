@@ -362,7 +362,7 @@ def fit_together(rows: DataFrame, features: list[str], target: str, members: lis
     rows = rows.select(*[F.col(c).cast("double").alias(c) for c in features], F.col(target).cast("double").alias("_target"),
                        member.alias("_member")).where("_member > 0")
     in_fit = [F.col("_member").bitwiseAND(F.lit(1 << i)) > 0 for i in range(len(members))]
-    sums = rows.agg(*[F.count_if(m).alias(f"n{i}") for i, m in enumerate(in_fit)],
+    sums = rows.agg(F.count(F.lit(1)).alias("n"), *[F.count_if(m).alias(f"n{i}") for i, m in enumerate(in_fit)],
                     *[F.avg(F.when(m, F.col("_target"))).alias(f"m{i}") for i, m in enumerate(in_fit)]).first()
     counts = [sums[f"n{i}"] for i in range(len(members))]
     if not all(counts):
@@ -371,7 +371,8 @@ def fit_together(rows: DataFrame, features: list[str], target: str, members: lis
     edges = bin_edges(everywhere if everywhere.limit(1).count() else rows, features)
     starts = [sums[f"m{i}"] for i in range(len(members))]
 
-    blocks = row_blocks(rows.hint("rebalance"), edges, starts).persist(StorageLevel.MEMORY_AND_DISK)
+    n_parts = max(spark.sparkContext.defaultParallelism, -(-sums["n"] // BLOCK_ROWS))
+    blocks = row_blocks(rows.repartition(n_parts), edges, starts).persist(StorageLevel.MEMORY_AND_DISK)
     grown: list[list[dict]] = [[] for _ in members]
     for done in range(max(n_trees)):
         # a fit starts from its mean and every leaf adds a share of its own, so the residuals always add up to 0
@@ -381,7 +382,8 @@ def fit_together(rows: DataFrame, features: list[str], target: str, members: lis
         for fit, tree in zip(grown, trees):
             if tree is not None:
                 fit.append(tree)
-        before, blocks = blocks, blocks.map(lambda b, trees=trees: b.after(trees)).persist(StorageLevel.MEMORY_AND_DISK)
+        sent = spark.sparkContext.broadcast(trees)
+        before, blocks = blocks, blocks.map(lambda b, sent=sent: b.after(sent.value)).persist(StorageLevel.MEMORY_AND_DISK)
         if (done + 1) % TREES_PER_CHECKPOINT == 0:
             blocks.checkpoint()
     before.unpersist()

@@ -1,18 +1,16 @@
-"""Global regression models fitted with MLlib on the pooled design matrix.
+"""Global regression models fitted on the pooled design matrix.
 
-One model is fitted on the rows of all series together. Fitting stays in
-MLlib; what comes back to the driver is only the fitted parameters
+One model is fitted on the rows of all series together; what comes back to the driver is only the fitted parameters
 (coefficients, or the node arrays of a tree ensemble), which do not grow with
 the data. Those parameters drive the vectorised recursive forecast.
 
 Candidate families and their parameters:
 
 ``linear``     ordinary least squares; ``fit_intercept`` (default true)
-``lightgbm``   squared-loss boosted trees: ``num_leaves`` -> maxDepth =
-               ceil(log2(num_leaves)), ``n_estimators`` -> maxIter,
-               ``learning_rate`` -> stepSize / 2 (MLlib's squared-error
-               gradient carries a factor 2), ``min_child_samples`` (20) ->
-               minInstancesPerNode; ``verbosity`` and ``n_jobs`` are ignored
+``lightgbm``   squared-loss boosted trees that grow leaf by leaf (see
+               ``operators.boosting``): ``num_leaves`` (31), ``n_estimators``
+               (100), ``learning_rate`` (0.1), ``min_child_samples`` (20),
+               ``max_depth`` (none); ``verbosity`` and ``n_jobs`` are ignored
 ``gbr``        depth-wise boosting: ``n_estimators`` (100), ``max_depth`` (3),
                ``learning_rate`` (0.1), ``min_samples_leaf`` (1)
 ``rf``         bagged trees using every feature at each split:
@@ -22,16 +20,17 @@ Candidate families and their parameters:
 from __future__ import annotations
 
 import json
-import math
 import uuid
 from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.operators.boosting import TreeShape, fit_together
+
 IGNORED_PARAMS = {"verbosity", "n_jobs", "random_state", "seed"}
 KNOWN_PARAMS = {
     "linear": {"fit_intercept"},
@@ -171,19 +170,77 @@ def fit_linear(dm: DataFrame, features: list[str], target: str = "z",
                        n_rows=n_rows)
 
 
+def fit_linear_together(dm: DataFrame, features: list[str], fits: list[tuple[Candidate, Column]],
+                        target: str = "z") -> list[FittedModel]:
+    """Several least-squares fits from one aggregation, each over the rows its condition holds for.
+
+    Rows that belong to the same fits share one set of sums of products, so overlapping fits, such as backtest folds,
+    cost no more than one. The sums add up to each fit's normal equations. Results are those of ``fit_linear``.
+    """
+    names = [*features, target]
+    means = dm.agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in names]).first()
+    centre = np.array([float(means[c]) for c in names])
+    member = F.concat(*[F.when(condition, "1").otherwise("0") for _, condition in fits])
+    centred = [(F.col(c).cast("double") - F.lit(m)).alias(f"x{i}") for i, (c, m) in enumerate(zip(names, centre.tolist()))]
+    size = len(names)
+    pairs = [(i, j) for i in range(size) for j in range(i, size)]
+    sums = dm.select(member.alias("member"), *centred).groupBy("member").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[f(f"x{i}").alias(f"{f.__name__}{i}") for i in range(size) for f in (F.sum, F.min, F.max)],
+        *[F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"p{i}_{j}") for i, j in pairs]).collect()
+
+    def solve(candidate: Candidate, own: list) -> FittedModel:
+        n = sum(r["n"] for r in own)
+        if not n:
+            raise ValueError("no rows to fit")
+        product = np.zeros((size, size))
+        for i, j in pairs:
+            product[i, j] = product[j, i] = sum(r[f"p{i}_{j}"] for r in own)
+        total = np.array([sum(r[f"sum{i}"] for r in own) for i in range(size)])
+        low = np.array([min(r[f"min{i}"] for r in own) for i in range(size)])
+        high = np.array([max(r[f"max{i}"] for r in own) for i in range(size)])
+        constant = low == high
+        level = candidate.params.get("fit_intercept", True)
+        # without an intercept, the first constant input that is not 0 stands in for it
+        stand_in = None if level else next((i for i in range(size - 1) if constant[i] and low[i] + centre[i]), None)
+        used = np.flatnonzero(~constant[:-1])
+        coefficients, intercept = np.zeros(size - 1), 0.0
+        if level or stand_in is not None:
+            around_mean = product - np.outer(total, total) / n
+            mean = total / n + centre
+        else:
+            around_mean = product + np.outer(total, centre) + np.outer(centre, total) + n * np.outer(centre, centre)
+            mean = np.zeros(size)
+        if len(used):
+            scale = np.sqrt(np.diag(around_mean)[used])
+            matrix = around_mean[np.ix_(used, used)] / np.outer(scale, scale)
+            coefficients[used] = np.linalg.lstsq(matrix, around_mean[used, -1] / scale, rcond=None)[0] / scale
+        intercept = float(mean[-1] - coefficients @ mean[:-1])
+        if stand_in is not None:
+            coefficients[stand_in], intercept = intercept / (low[stand_in] + centre[stand_in]), 0.0
+        return FittedModel("linear", list(features), intercept, coefficients.tolist(), n_rows=n, alias=candidate.alias)
+
+    return [solve(c, [r for r in sums if r["member"][i] == "1"]) for i, (c, _) in enumerate(fits)]
+
+
+def fit_leafwise_together(dm: DataFrame, features: list[str], fits: list[tuple[Candidate, Column]],
+                          target: str = "z") -> list[FittedModel]:
+    """Several boosted candidates whose trees grow in the same jobs, each over the rows its condition holds for."""
+    params = [c.params for c, _ in fits]
+    shapes = [TreeShape(int(p.get("num_leaves", 31)), int(p.get("min_child_samples", 20)), int(p.get("max_depth") or -1))
+              for p in params]
+    grown = fit_together(dm, features, target, [condition for _, condition in fits], shapes,
+                         [float(p.get("learning_rate", 0.1)) for p in params], [int(p.get("n_estimators", 100)) for p in params])
+    return [FittedModel("lightgbm", list(features), mean, trees=trees, tree_weights=[1.0] * len(trees), n_rows=n, alias=c.alias)
+            for (c, _), (mean, trees, n) in zip(fits, grown)]
+
+
+# families whose fits over overlapping rows share their jobs
+TOGETHER = {"linear": fit_linear_together, "lightgbm": fit_leafwise_together}
+
+
 def tree_estimator(candidate: Candidate, seed: int = 0):
     p = candidate.params
-    if candidate.family == "lightgbm":
-        depth = int(p.get("max_depth") or math.ceil(math.log2(max(int(p.get("num_leaves", 31)), 2))))
-        if depth > 30:
-            raise ValueError(f"trees can be at most 30 levels deep, not {depth}")
-        return GBTRegressor(
-            maxIter=int(p.get("n_estimators", 100)), maxDepth=depth,
-            stepSize=float(p.get("learning_rate", 0.1)) / 2,
-            # leaf-wise boosting defaults to at least 20 rows per leaf
-            minInstancesPerNode=int(p.get("min_child_samples", 20)),
-            lossType="squared", seed=seed, maxBins=64,
-        )
     if candidate.family == "gbr":
         return GBTRegressor(
             maxIter=int(p.get("n_estimators", 100)), maxDepth=int(p.get("max_depth", 3)),
@@ -278,6 +335,8 @@ def fit_candidate(dm: DataFrame, features: list[str], candidate: Candidate, work
                   target: str = "z") -> FittedModel:
     if candidate.family == "linear":
         fitted = fit_linear(dm, features, target, bool(candidate.params.get("fit_intercept", True)))
+    elif candidate.family == "lightgbm":
+        fitted = fit_leafwise_together(dm, features, [(candidate, F.lit(True))], target)[0]
     else:
         fitted = fit_trees(dm, features, candidate, work_dir, target)
     fitted.alias = candidate.alias

@@ -170,6 +170,10 @@ def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = pn.store_rows(history).select("unique_id", "ds", "y", *SPEC.dynamic)
     prep = tr.prepare(panel)
     candidates = tr.load_candidates(spark, data_dir)
+    # the folds, the refit of whichever wins and the champion's refit grow together
+    _run, champion, champion_cut = tr.champion_run(spark, data_dir, prep)
+    tr.fit_together(prep, tr.every_fold(candidates) + [(c, tr.Rows(until_micros=prep.cut_micros)) for c in candidates]
+                    + ([(champion, tr.Rows(until_micros=champion_cut))] if champion else []))
     board = tr.select_model(prep, candidates)
     winner_rows = board.where("winner").collect()
     if not winner_rows:

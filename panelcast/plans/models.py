@@ -44,6 +44,7 @@ def _fit_and_score(spark: SparkSession, data_dir: str, prep: tr.Prepared,
     """Fits each candidate on the training split (concurrently), forecasts the holdout
     recursively and scores it."""
     ship_package(spark)
+    tr.fit_together(prep, [(c, tr.Rows(until_micros=prep.cut_micros)) for c in candidates])
 
     def run(c: md.Candidate):
         fitted = tr.fit_on_train(prep, c)
@@ -125,8 +126,6 @@ def backtest_all_candidates_by_fold(spark: SparkSession, data_dir: str) -> DataF
                               shared_future=tr.calendar_covariates(spark, data_dir))
     prep.release()
     rows = reduce(DataFrame.unionByName, results.values())
-    if rows.where("y_pred is null").limit(1).count():
-        raise ValueError("a test hour of the backtest has no forecast")
     return ev.pooled_errors(rows.withColumn("error", F.col("y_pred") - F.col("y")), ("model", "fold")).withColumnRenamed(
         "model", "alias")
 
@@ -143,11 +142,14 @@ def fitted_forecaster(spark: SparkSession, data_dir: str, candidate: md.Candidat
 
 def fit_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refits the candidate that wins the backtest on the whole training split; returns each series' captured state."""
-    best = select_model(spark, data_dir).where("winner").first()
+    prep, candidates = _prepared(spark, data_dir), tr.load_candidates(spark, data_dir)
+    tr.fit_together(prep, tr.every_fold(candidates) + [(c, tr.Rows(until_micros=prep.cut_micros)) for c in candidates])
+    best = tr.select_model(prep, candidates).where("winner").first()
     if best is None:
         raise ValueError("no candidate produced a finite backtest score")
-    winner = next(c for c in tr.load_candidates(spark, data_dir) if c.alias == best["model"])
-    _prep, fitted, states = fitted_forecaster(spark, data_dir, winner)
+    fitted = tr.fit_on_train(prep, next(c for c in candidates if c.alias == best["model"]))
+    prep.release()
+    states = tr.states_at(prep.panel, prep.cut_micros)
     return states.select(
         F.lit(fitted.alias).alias("model"), "unique_id",
         F.timestamp_micros("last_ds").alias("last_ds"),

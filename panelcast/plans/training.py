@@ -2,14 +2,15 @@
 
 The design matrix is computed once from the stored panel and persisted; folds
 and splits are filters on it, because every feature looks only backwards.
-Independent fits (candidates x folds) run concurrently from a thread pool, as
+Fits of linear and leaf-wise boosted candidates on all folds and splits share
+their jobs. Those of other families run concurrently from a thread pool, as
 MLlib's own tuning does, so small fits do not leave the cluster idle.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,14 @@ N_WINDOWS = 4
 PARALLEL_FITS = 4
 
 
+@dataclass(frozen=True)
+class Rows:
+    """Which design rows a model learns from: those of a backtest fold, or those up to a time."""
+
+    fold: int | None = None
+    until_micros: int | None = None
+
+
 @dataclass
 class Prepared:
     """The stored panel, its design matrix and the train/test cut."""
@@ -39,6 +48,7 @@ class Prepared:
     design: DataFrame
     cut_micros: int  # last train hour: ds <= cut is train
     last_micros: int
+    fitted: dict[tuple[str, Rows], md.FittedModel] = field(default_factory=dict)  # by alias and rows
 
     def release(self) -> None:
         """Gives up the persisted design matrix, once the fits that read it have ended."""
@@ -59,8 +69,36 @@ def load_candidates(spark: SparkSession, data_dir: str) -> list[md.Candidate]:
     return md.candidates_from_rows(rows)
 
 
+def fit_together(prep: Prepared, fits: list[tuple[md.Candidate, Rows]], spec: FeatureSpec = SPEC,
+                 n_windows: int = N_WINDOWS) -> None:
+    """Fits every candidate on its rows, as far as that is still to do, and keeps the models with ``prep``.
+
+    A family's fits share their jobs. Families that can't do so are left out.
+    """
+    cutoffs = fold_cutoffs(prep.panel, prep.cut_micros, n_windows, spec.h)
+    by_series = cutoffs.groupBy("unique_id").agg(F.map_from_entries(F.collect_list(F.struct("fold", "cutoff_micros"))).alias("_cutoffs"))
+    hour = micros(spec.time_col)
+    for family, fit in md.TOGETHER.items():
+        todo = list({(c.alias, r): (c, r) for c, r in fits if c.family == family and (c.alias, r) not in prep.fitted}.values())
+        if not todo:
+            continue
+        in_folds = any(r.fold is not None for _, r in todo)
+        # one row per series, so the measured size decides whether it is broadcast
+        rows = prep.design.join(by_series, "unique_id") if in_folds else prep.design
+        models = fit(rows, spec.feature_names, [
+            (c, hour <= (F.lit(r.until_micros) if r.fold is None else F.col("_cutoffs")[r.fold])) for c, r in todo], "z")
+        prep.fitted |= {(c.alias, r): model for (c, r), model in zip(todo, models)}
+
+
+def every_fold(candidates: list[md.Candidate], n_windows: int = N_WINDOWS) -> list[tuple[md.Candidate, Rows]]:
+    return [(c, Rows(fold=i)) for c in candidates for i in range(n_windows)]
+
+
 def fit_on_train(prep: Prepared, candidate: md.Candidate, spec: FeatureSpec = SPEC) -> md.FittedModel:
     """Fits a candidate on the design rows of the training split."""
+    known = prep.fitted.get((candidate.alias, Rows(until_micros=prep.cut_micros)))
+    if known:
+        return known
     train = prep.design.where(F.col(spec.time_col) <= ts_lit(prep.cut_micros))
     return md.fit_candidate(train, spec.feature_names, candidate,
                             work_dir(prep.design.sparkSession), "z")
@@ -110,8 +148,12 @@ def backtest(prep: Prepared, candidate: md.Candidate, spec: FeatureSpec = SPEC,
     # per series and fold, so AQE decides from its measured size whether to
     # broadcast it.
     cutoffs = cutoffs.persist(StorageLevel.MEMORY_AND_DISK)
+    fit_together(prep, every_fold([candidate], n_windows), spec, n_windows)
 
     def fit(i: int) -> md.FittedModel:
+        known = prep.fitted.get((candidate.alias, Rows(fold=i)))
+        if known:
+            return known
         rows = prep.design.join(cutoffs.where(F.col("fold") == i), "unique_id").where(
             micros(spec.time_col) <= F.col("cutoff_micros")
         )
@@ -132,7 +174,8 @@ def backtest(prep: Prepared, candidate: md.Candidate, spec: FeatureSpec = SPEC,
     preds = parts[0]
     for p in parts[1:]:
         preds = preds.unionByName(p)
-    out = test_rows.join(preds, ["unique_id", "fold", "ds"], "inner").select(
+    # a series without rows before a cutoff has no forecast, which must show
+    out = test_rows.join(preds, ["unique_id", "fold", "ds"], "left").select(
         F.lit(candidate.alias).alias("model"), "unique_id", "fold",
         F.timestamp_micros("cutoff_micros").alias("cutoff"), "ds", "y", "y_pred",
     )
@@ -175,9 +218,14 @@ def backtest_all(prep: Prepared, candidates: list[md.Candidate], spec: FeatureSp
     """The backtest of every candidate by alias, each written; candidates run concurrently."""
     ship_package(prep.design.sparkSession)
     folds = fold_inputs(prep, spec)
+    fit_together(prep, every_fold(candidates), spec)
 
     def run(c: md.Candidate):
-        return c.alias, written(backtest(prep, c, spec, N_WINDOWS, parallelism, folds, shared_future), "backtests")
+        result = written(backtest(prep, c, spec, N_WINDOWS, parallelism, folds, shared_future), "backtests")
+        missing = result.where("y_pred is null").select("unique_id").distinct().limit(10).collect()
+        if missing:
+            raise ValueError(f"test hours without a forecast: {', '.join(sorted(r['unique_id'] for r in missing))}")
+        return c.alias, result
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return dict(pool.map(run, candidates))
@@ -237,24 +285,34 @@ def forecast_holdout(spark: SparkSession, data_dir: str, prep: Prepared, fitted:
     return holdout_scores(forecast(states, fitted, future, spec, prep.cut_micros), prep)
 
 
-def champion_on_holdout(spark: SparkSession, data_dir: str, prep: Prepared) -> tuple[dict | None, float | None]:
-    """The champion's run and its error on the current holdout.
+def champion_run(spark: SparkSession, data_dir: str, prep: Prepared) -> tuple[dict | None, md.Candidate | None, int]:
+    """The champion's run, its candidate, and the last training hour it could see.
 
-    The run's candidate is fitted again on the training rows up to the time the run started. There is no
-    score without a champion, or if its candidate is no longer configured or saw none of these rows.
+    There is no candidate if it is no longer configured or saw none of the rows.
     """
     runs = load(spark, data_dir, "training_runs")
     promoted = ev.champion_history(runs).where("promoted").select("run_id", "score", "score_source")
     top = promoted.join(runs.dropDuplicates(["run_id"]), "run_id").orderBy(F.desc("finished_at"), F.desc("run_id")).first()
     if top is None:
-        return None, None
+        return None, None, prep.cut_micros
     candidate = next((c for c in load_candidates(spark, data_dir) if c.alias == top["model_alias"]), None)
     started = runs.where(F.col("run_id") == top["run_id"]).select(micros("started_at")).first()[0]
-    seen = Prepared(prep.panel, prep.design, min(prep.cut_micros, started), prep.last_micros)
-    if candidate is None or not prep.design.where(F.col("ds") <= ts_lit(seen.cut_micros)).limit(1).count():
-        return top.asDict(), None
-    fitted = fit_on_train(seen, candidate)
-    return top.asDict(), score_row(forecast_holdout(spark, data_dir, prep, fitted))["rmse"]
+    cut = min(prep.cut_micros, started)
+    seen = prep.design.where(F.col("ds") <= ts_lit(cut)).limit(1).count()
+    return top.asDict(), candidate if seen else None, cut
+
+
+def champion_on_holdout(spark: SparkSession, data_dir: str, prep: Prepared) -> tuple[dict | None, float | None]:
+    """The champion's run and its error on the current holdout.
+
+    The run's candidate is fitted again on the training rows up to the time the run started. There is no
+    score without a champion, or if its candidate is no longer configured or saw none of these rows.
+    """
+    top, candidate, cut = champion_run(spark, data_dir, prep)
+    if candidate is None:
+        return top, None
+    fitted = fit_on_train(Prepared(prep.panel, prep.design, cut, prep.last_micros, prep.fitted), candidate)
+    return top, score_row(forecast_holdout(spark, data_dir, prep, fitted))["rmse"]
 
 
 def holdout_scores(pred: DataFrame, prep: Prepared) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The training job and the champion's comparison, with the configured linear candidates."""
+"""The training job and the champion's comparison, with the configured linear candidates and a small boosted one."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast import session
+from panelcast.functions.time import micros
+from panelcast.operators import models as md
 from panelcast.plans import jobs, models, training
+from panelcast.plans import panel as panel_plans
 
 
 @pytest.fixture(autouse=True)
@@ -54,3 +57,29 @@ def test_champion_is_scored_on_the_same_holdout(spark, data_root, monkeypatch, p
     row = models.compare_champion(spark, folder).first()
     assert (row["champion_rmse_test"] is not None) == promoted
     assert row["challenger_wins"] == (not promoted or row["challenger_rmse_test"] < row["champion_rmse_test"])
+
+
+def test_boosted_candidate_wins_or_loses_on_its_own_backtest(spark, data_root, monkeypatch):
+    every = training.load_candidates
+    small = md.Candidate("trees", "lightgbm", {"num_leaves": 6, "n_estimators": 4, "learning_rate": 0.3}, 9)
+    monkeypatch.setattr(training, "load_candidates", lambda *a: [*every(*a), small])
+    board = {r["model"]: r for r in jobs.train_forecaster(spark, f"{data_root}/sf0.001").collect()}
+    assert board["trees"]["rmse"] > 0 and board["trees"]["n"] == board["lin_reg_0"]["n"]
+    assert sum(r["winner"] for r in board.values()) == 1
+
+
+def test_fits_together_equal_fits_alone(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    prep = training.prepare(panel_plans.stored(spark, folder))
+    names = training.SPEC.feature_names
+    for intercept in (True, False):
+        candidate = md.Candidate(f"linear_{intercept}", "linear", {"fit_intercept": intercept})
+        training.fit_together(prep, training.every_fold([candidate]))
+        cutoffs = training.fold_cutoffs(prep.panel, prep.cut_micros)
+        for fold in (0, 3):
+            rows = prep.design.join(cutoffs.where(F.col("fold") == fold), "unique_id").where(micros("ds") <= F.col("cutoff_micros"))
+            alone = md.fit_linear(rows, names, "z", intercept)
+            found = prep.fitted[candidate.alias, training.Rows(fold=fold)]
+            assert found.n_rows == alone.n_rows
+            assert [*found.coefficients, found.intercept] == pytest.approx([*alone.coefficients, alone.intercept], abs=1e-8)
+    prep.release()
