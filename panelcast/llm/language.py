@@ -47,20 +47,20 @@ def fit_languages(
 ) -> LanguageModel:
     """Builds the dictionaries from a bounded sample of labelled documents.
 
-    ``documents`` bounds the distinct texts per language and ``dictionary_bytes`` the size of each text and of each
-    dictionary. The sample is the texts with the smallest hashes, so it doesn't depend on order or partitions.
+    ``documents`` bounds the distinct texts per language and ``dictionary_bytes`` the size of each dictionary, and so how
+    much a dictionary takes of a long text. The sample is the texts with the smallest hashes, so it doesn't depend on order or partitions.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    rows = rows.withColumn("hash", F.xxhash64("text")).withColumn("fits", F.length("text") <= dictionary_bytes)
-    texts = rows.groupBy("lang", "hash").agg(F.count("*").alias("n"), F.max(F.col("fits").cast("int")).alias("fits"))
-    found = texts.groupBy("lang").agg(F.sum("n").alias("n"), F.sum("fits").alias("texts")).collect()
+    rows = rows.withColumn("hash", F.xxhash64("text")).withColumn("text", F.substring("text", 1, dictionary_bytes))
+    texts = rows.groupBy("lang", "hash").agg(F.count("*").alias("n"))
+    found = texts.groupBy("lang").agg(F.sum("n").alias("n"), F.count("*").alias("texts")).collect()
     sizes = {r["lang"]: r["n"] for r in found}
     if not sizes:
         return LanguageModel(())
     # Twice the wanted share of the distinct texts, so that a chance shortfall is out of the question.
-    share = F.create_map([F.lit(x) for r in found for x in (r["lang"], min(1.0, 2.0 * documents / max(1, r["texts"])))])
+    share = F.create_map([F.lit(x) for r in found for x in (r["lang"], min(1.0, 2.0 * documents / r["texts"]))])
     picked = (
-        rows.where((F.col("hash") / 2.0**64 + 0.5 <= share[F.col("lang")]) & F.col("fits"))
+        rows.where(F.col("hash") / 2.0**64 + 0.5 <= share[F.col("lang")])
         .groupBy("lang", "hash")
         .agg(F.first("text").alias("text"))
         .orderBy("lang", "hash")

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.runtime import prepare, read_documents, written
+from panelcast.llm.runtime import numbered, prepare, read_documents, written
 
 WEIGHTS = (1.0, 2.0, 3.0)
 MAX_TIMES = 3
@@ -115,18 +115,20 @@ def draw(units: DataFrame, settle: bool) -> DataFrame:
     return columns.groupBy("source_number", "block").applyInPandas(run, "unit bigint, chance double, spare boolean")
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_times: int = MAX_TIMES) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_times: int = MAX_TIMES,
+                row_number: str | None = None) -> DataFrame:
     """How often to take every document of ``doc_id``, ``text`` and ``source``.
 
-    ``weights`` repeat over the sources in order. Returns doc_id, the hash of the text, ``size`` in words,
-    ``source_size`` and ``target`` of its source, and ``times``.
+    ``weights`` repeat over the sources in order. Returns doc_id, ``size`` in words, ``source_size`` and
+    ``target`` of its source, and ``times``; with the name of a column that numbers the rows, also that number as ``unit``.
     """
     spark = docs.sparkSession
     prepare(spark)
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     sized = written(
         docs.select(
-            "doc_id", "source", words.alias("size"), F.xxhash64("text").alias("text_hash"), F.monotonically_increasing_id().alias("unit")
+            "doc_id", "source", words.alias("size"), F.xxhash64("text").alias("text_hash"),
+            (F.col(row_number) if row_number else F.monotonically_increasing_id()).alias("unit"),
         ),
         "document-sizes",
     )
@@ -158,7 +160,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_times
     last = decided.union(written(draw(rest, settle=True), "draw")).drop("spare")
     times = (F.col("whole") + F.col("drawn")).cast("int").alias("times")
     return planned.join(last.withColumnRenamed("chance", "drawn"), "unit").select(
-        "doc_id", "text_hash", "size", "source_size", "target", times
+        *(["unit"] if row_number else []), "doc_id", "size", "source_size", "target", times
     )
 
 
@@ -171,10 +173,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def take_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_times: int = MAX_TIMES) -> DataFrame:
     """The documents of the mix, each as often as it is taken, with the columns they came with.
 
-    Rows that repeat a document, id and text, are all taken as often as the one taken most.
+    Every row is drawn on its own, also where rows repeat a document.
     """
-    mixed = mix_sources(docs, weights, max_times)
-    often = mixed.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text")).agg(F.max("times").alias("_times"))
-    same = docs["doc_id"].eqNullSafe(often["_id"]) & (F.xxhash64(docs["text"]) == often["_text"])
-    repeated = docs.join(often.where("_times > 0"), same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-    return repeated.select(*[docs[c] for c in docs.columns])
+    rows, number = numbered(docs, "source-mix")
+    mixed = mix_sources(rows, weights, max_times, number).where("times > 0")
+    # one item per time that the row is taken
+    copies = mixed.select(F.col("unit").alias(number), F.explode(F.sequence(F.lit(1), "times"))).select(number)
+    return rows.join(copies, number).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.components import lowest_reachable
 from panelcast.llm.golay import NONE, near_codewords
 from panelcast.llm.pretokens import text_blocks
-from panelcast.llm.runtime import prepare, read_documents, without, written
+from panelcast.llm.runtime import numbered, prepare, read_documents, written
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -163,26 +163,24 @@ def find_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def group_fingerprints(prints: DataFrame) -> DataFrame:
     """The group of every distinct fingerprint, from rows of ``doc_id`` and ``print``.
 
-    Returns ``print`` and ``component_id``, the smallest doc_id that links lead to; null if none of them has an id.
+    Fingerprints are the nodes that links join, so documents without an id link others too. Returns ``print``, the
+    lowest fingerprint of its group as ``root``, and ``component_id``, the smallest doc_id in the group; null if none
+    of its documents has an id.
     """
-    distinct = written(prints.groupBy("print").agg(F.min("doc_id").cast("long").alias("node")), "fingerprints")
-    keyed = distinct.where("node is not null").mapInArrow(emit_keys, "key int, print bigint, node bigint")
+    distinct = written(prints.groupBy("print").agg(F.min("doc_id").cast("long").alias("first_id")), "fingerprints")
+    keyed = distinct.select("print", F.col("print").alias("node")).mapInArrow(emit_keys, "key int, print bigint, node bigint")
     links = keyed.repartition("key").sortWithinPartitions("key").mapInArrow(find_links, "a bigint, b bigint")
-    lowest = lowest_reachable(links).select(F.col("a").alias("node"), F.col("b").alias("low"))
-    return distinct.join(lowest, "node", "left").select("print", F.coalesce("low", "node").alias("component_id"))
+    lowest = lowest_reachable(links).select(F.col("a").alias("print"), F.col("b").alias("low"))
+    rooted = distinct.join(lowest, "print", "left").withColumn("root", F.coalesce("low", "print"))
+    first = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return rooted.select("print", "root").join(first, "root")
 
 
 def group_documents(docs: DataFrame) -> DataFrame:
-    """Fingerprint and group of every document of ``doc_id`` and ``text``.
-
-    Returns doc_id, the hash of the text, ``print`` and ``component_id``. A document without an id belongs to a group
-    only through documents with the same fingerprint.
-    """
+    """``doc_id``, fingerprint ``print`` and ``component_id`` of every document of ``doc_id`` and ``text``."""
     prepare(docs.sparkSession)
-    prints = written(
-        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint_of(F.col("text")).alias("print")), "fingerprints"
-    )
-    return prints.join(group_fingerprints(prints), "print")
+    prints = written(docs.select("doc_id", fingerprint_of(F.col("text")).alias("print")), "fingerprints")
+    return prints.join(group_fingerprints(prints), "print").drop("root")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,15 +190,15 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """One document of every group, the one with the smallest id, with the columns it came with.
+    """One document of every group with the columns it came with: the one with the smallest id.
 
-    Rows that repeat a document, id and text, stay once. Documents without an id stay unless one with an id
-    has their fingerprint.
+    A document without an id stays only in a group without ids. Of rows that are equal in this, one stays.
     """
-    found = written(group_documents(docs), "near-duplicates")
-    copies = found.where("component_id is not null and not (doc_id <=> component_id)")
-    kept = without(docs, copies)
-    repeated = found.where("doc_id is not null").groupBy("doc_id", "text_hash").count().where("count > 1")
-    if repeated.isEmpty():
-        return kept
-    return without(kept, repeated).unionByName(kept.join(repeated.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+    prepare(docs.sparkSession)
+    rows, number = numbered(docs, "near-duplicates")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(number).alias("number"))
+    prints = written(rows.select("doc_id", order.alias("order"), fingerprint_of(F.col("text")).alias("print")), "fingerprints")
+    # the first of every fingerprint is found before the join, so copies don't meet in one task
+    first = prints.groupBy("print").agg(F.min("order").alias("order")).join(group_fingerprints(prints), "print")
+    kept = first.groupBy("root").agg(F.min("order").alias("order")).select(F.col("order.number").alias(number))
+    return rows.join(kept, number, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -11,6 +11,8 @@ proposed spans.
 
 Votes and shapes take few values, so the corpus is summed up in a table of
 combinations, which is all the fit needs. Null and empty texts have no spans.
+Proposed spans that overlap go to the one that starts first, then by kind. The
+time for a text grows with its length, whatever it holds.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ EMAIL, IP, CARD, PHONE = range(4)
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-ADDRESS = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+DOTTED_NUMBERS = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 DIGITS = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE_NUMBER = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # Looser forms: a phone number without its country, and an address that hides its @.
@@ -86,6 +88,20 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, done))
 
 
+def addresses(text: str) -> Iterator[tuple[int, int]]:
+    """IP addresses from left to right: four numbers at a time from every chain of numbers joined by dots."""
+    for chain in DOTTED_NUMBERS.finditer(text):
+        numbers = chain.group().split(".")
+        start = chain.start()
+        for at in range(0, len(numbers) - 3, 4):
+            own = numbers[at : at + 4]
+            end = start + sum(map(len, own)) + 3
+            values = [n.lstrip("0") for n in own]
+            if all(len(v) < 3 or (len(v) == 3 and v <= "255") for v in values):
+                yield start, end
+            start = end + 1
+
+
 def digits_of(text: str) -> str:
     return "".join(c for c in text if c in "0123456789")
 
@@ -93,10 +109,8 @@ def digits_of(text: str) -> str:
 def rule_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """Spans that the plain rules find, and card-like numbers that only fail the check digit."""
     found = [(EMAIL, a, b) for a, b in emails(text)]
+    found.extend((IP, a, b) for a, b in addresses(text))
     failed = []
-    for m in ADDRESS.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.group().split(".")):
-            found.append((IP, *m.span()))
     for m in DIGITS.finditer(text):
         if m.end() - m.start() >= 12 and 12 <= len(digits := digits_of(m.group())) <= 19:
             (found if passes_luhn(digits) else failed).append((CARD, *m.span()))
@@ -112,10 +126,15 @@ def find_spans(text: str) -> list[Span]:
     if "at]" in text or "at)" in text:
         proposed.extend((EMAIL, *m.span()) for m in HIDDEN_EMAIL.finditer(text))
     spans = [judged(text, kind, a, b, True) for kind, a, b in ruled]
-    taken = [(a, b) for _, a, b in ruled]
+    # both lists are walked once, in order of their starts
+    taken = sorted((a, b) for _, a, b in ruled)
+    at = last = 0
     for kind, a, b in sorted(proposed, key=lambda s: (s[1], s[0])):
-        if all(b <= left or a >= right for left, right in taken):
-            taken.append((a, b))
+        while at < len(taken) and taken[at][0] < b:
+            last = max(last, taken[at][1])
+            at += 1
+        if a >= last:
+            last = b
             spans.append(judged(text, kind, a, b, False))
     return sorted(spans, key=lambda s: (s.start, s.kind, s.end))
 

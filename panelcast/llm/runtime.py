@@ -46,6 +46,17 @@ def written(df: DataFrame, kind: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def numbered(docs: DataFrame, kind: str) -> tuple[DataFrame, str]:
+    """The documents, written once with a number for every row, and the name of its column, which no other column has.
+
+    Rows without an id, or equal in id and text, are told apart by it.
+    """
+    taken, name = {c.lower() for c in docs.columns}, "row_number"
+    while name in taken:
+        name += "_"
+    return written(docs.withColumn(name, F.monotonically_increasing_id()), kind), name
+
+
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether a document belongs to one fold of a fixed split by the checksum of its id; one without id does not."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
