@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.time import MICROS_PER_HOUR, date_start, max_micros, micros
+from panelcast.functions.parse import strip_ws
+from panelcast.functions.time import MICROS_PER_HOUR, date_start, max_micros, micros, ts_lit
 from panelcast.operators import cohort, grid, readings, resample
 from panelcast.operators import covariates as cov
 from panelcast.operators import evaluate as ev
@@ -20,8 +21,14 @@ from panelcast.operators.features import FeatureSpec
 from panelcast.operators.models import FittedModel
 from panelcast.plans import training as tr
 from panelcast.session import new_run_folder
-from panelcast.sources import store
-from panelcast.sources.model_store import SavedForecaster, load_forecaster, save_forecaster
+from panelcast.sources import files, store
+from panelcast.sources.model_store import (
+    SavedForecaster,
+    load_forecaster,
+    publish_champion,
+    read_champion,
+    save_forecaster,
+)
 from panelcast.sources.tables import SCHEMAS, load
 
 SPEC = tr.SPEC
@@ -71,18 +78,17 @@ def prepare_panel_table(clean: DataFrame, holidays: DataFrame, weather: DataFram
     )
 
 
-def prepare_panel(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
-    """The preparation job: raw readings to a stored hourly grouped panel with
+def prepare_and_store(spark: SparkSession, data_dir: str, table: str, days: int) -> DataFrame:
+    """The preparation job over a table of raw readings: a stored hourly grouped panel with
     holiday and weather covariates, plus the covariate calendar.
 
     The clean, de-duplicated readings are written once as a table in the run
     folder; the cohort search and the rest of the chain read that table, so
     the raw readings are parsed once and the lineage is cut. The calendar is
-    built from the stored panel. Ninety days leave a panel long enough for the model
-    features, which need eight days of history, and for a backtest.
+    built from the stored panel.
     """
     base = new_run_folder(spark, "prepared")
-    clean_deduped(load(spark, data_dir, "meter_readings")).write.parquet(f"{base}/readings")
+    clean_deduped(load(spark, data_dir, table)).write.parquet(f"{base}/readings")
     clean = spark.read.parquet(f"{base}/readings")
     holidays, weather = load(spark, data_dir, "bank_holidays"), load(spark, data_dir, "weather_hourly")
     panel = prepare_panel_table(clean, holidays, weather, days=days)
@@ -93,6 +99,23 @@ def prepare_panel(spark: SparkSession, data_dir: str, days: int = 90) -> DataFra
     return stored_panel
 
 
+def prepare_panel(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
+    """The preparation job over the readings of one year.
+
+    Ninety days leave a panel long enough for the model features, which need eight days of history, and for a backtest.
+    """
+    return prepare_and_store(spark, data_dir, "meter_readings", days)
+
+
+def prepare_archive_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The preparation job over the reading archive, with its full window of 401 days. A null in the panel fails it."""
+    panel = prepare_and_store(spark, data_dir, "meter_archive", 401)
+    nulls = panel.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in panel.columns]).first().asDict()
+    if any(nulls.values()):
+        raise ValueError(f"the prepared panel has nulls: {nulls}")
+    return panel
+
+
 def build_covariate_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the hourly covariate calendar for the stored panel and replaces the table."""
     calendar = cov.covariate_calendar(
@@ -134,6 +157,33 @@ def ingest_meter_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return good
 
 
+def import_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Imports a folder of reading files and reports on every file.
+
+    Good readings of all files go to one table and bad rows, with their file and reason, to another. A file that can't
+    be read to its end is named in the report, and none of its rows is kept. Without any readable file the job fails.
+    """
+    names, unreadable = files.delivered_files(spark, folder)
+    readable = {path: name for path, name in names.items() if path not in unreadable}
+    if not readable:
+        raise ValueError(f"no readable file in {folder}")
+    base = new_run_folder(spark, "imported")
+    rows = readings.with_parsed(files.read_delivery(spark, list(readable)))
+    rows.select(strip_ws("meter_id").alias("meter_id"), "ts", "energy_raw", "value", "file_name", "reason").write.parquet(f"{base}/rows")
+    rows = spark.read.parquet(f"{base}/rows")
+    good = F.col("reason").isNull()
+    rows.where(good).drop("reason", "energy_raw").write.parquet(f"{base}/readings")
+    rows.where(~good).drop("value").write.parquet(f"{base}/quarantine")
+    report = rows.groupBy("file_name").agg(
+        F.count_if(good).alias("n_good"), F.count_if(~good).alias("n_bad"),
+        F.countDistinct(F.when(good, F.col("meter_id"))).alias("n_meters"),
+        F.min(F.when(good, F.col("ts"))).alias("first_ts"), F.max(F.when(good, F.col("ts"))).alias("last_ts"),
+        F.sum(F.when(good, F.col("value"))).alias("total"))
+    delivered = spark.createDataFrame([(name, path in readable) for path, name in names.items()], "file_name string, readable boolean")
+    return delivered.join(report, "file_name", "left").fillna(0, ["n_good", "n_bad", "n_meters"]).select(
+        "file_name", "readable", "n_good", "n_bad", "n_meters", "first_ts", "last_ts", "total")
+
+
 def store_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replaces the stored panel with one row per series and hour (latest insert)."""
     target = new_run_folder(spark, "panel")
@@ -237,8 +287,8 @@ def forecast_job(spark: SparkSession, data_dir: str, model_path: str, n_future:
     panel = pn.store_rows(history).select("unique_id", "ds", "y", *spec.dynamic)
     preds, origin = forecast_after(spark, data_dir, panel, saved, n_future)
     # the forecast is used for the emptiness check, the upsert and the result;
-    # keep it rather than rerun the recursion for each
-    labelled = pn.label_horizon(preds, origin, n_future).persist()
+    # it is written once rather than computed for each
+    labelled = tr.written(pn.label_horizon(preds, origin, n_future), "forecasts")
     if not labelled.limit(1).collect():
         raise ValueError("the forecast produced no rows")
     if store_dir is not None:
@@ -315,6 +365,16 @@ def backfill_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def holdout_forecasts(spark: SparkSession, data_dir: str, panel: DataFrame, models: dict[int, FittedModel]) -> DataFrame:
+    """Every model's forecast of the panel's last 24 hours beside the loads, in one pass over the series."""
+    origin = max_micros(panel, "ds") - 24 * MICROS_PER_HOUR
+    hour = micros("ds")
+    history = panel.where((hour <= F.lit(origin)) & (hour >= F.lit(origin - 8760 * MICROS_PER_HOUR)))
+    states, future = states_and_covariates(spark, data_dir, history, SPEC, origin, 24)
+    forecasts = fc.forecast_by_model(states, models, SPEC, 24, ("unique_id",), future, origin)
+    return ev.align_actuals(forecasts, panel.where(hour > F.lit(origin)).select("unique_id", "ds", "y"))
+
+
 def rescore_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores every saved model on the current holdout, the last 24 hours, and names the champion.
 
@@ -323,14 +383,8 @@ def rescore_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     models = saved_models(spark, data_dir)
     panel = pn.store_rows(load(spark, data_dir, "panel_history"))
-    origin = max_micros(panel, "ds") - 24 * MICROS_PER_HOUR
-    hour = micros("ds")
-    history = panel.where((hour <= F.lit(origin)) & (hour >= F.lit(origin - 8760 * MICROS_PER_HOUR)))
-    states, future = states_and_covariates(spark, data_dir, history, SPEC, origin, 24)
-    forecasts = fc.forecast_by_model(states, models, SPEC, 24, ("unique_id",), future, origin)
-    holdout = panel.where(hour > F.lit(origin)).select("unique_id", "ds", "y")
     base = new_run_folder(spark, "rescored")
-    ev.align_actuals(forecasts, holdout).write.parquet(f"{base}/holdout")
+    holdout_forecasts(spark, data_dir, panel, models).write.parquet(f"{base}/holdout")
     scores = ev.pooled_errors(spark.read.parquet(f"{base}/holdout"), ("model_id",))
     aliases = spark.createDataFrame([(i, m.alias) for i, m in models.items()], "model_id long, model_alias string")
     # one row per saved model; the lowest error wins, the earliest model on ties
@@ -339,3 +393,67 @@ def rescore_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
         "model_id", "model_alias", "n", "rmse", "mae", (best["model_id"] == F.col("model_id")).alias("is_champion"),
     ).write.parquet(f"{base}/scores")
     return spark.read.parquet(f"{base}/scores")
+
+
+def publish_saved_champion(spark: SparkSession, data_dir: str, registry: str) -> None:
+    """Publishes the best of the models that earlier runs saved, if there is any, as the first champion of a registry."""
+    if load(spark, data_dir, "saved_models").limit(1).count():
+        best = rescore_saved_models(spark, data_dir).where("is_champion").first()
+        model = saved_models(spark, data_dir)[best["model_id"]]
+        path = save_forecaster(new_run_folder(spark, "forecasters"), model, SPEC, None, {"rmse": best["rmse"]})
+        publish_champion(spark, registry, path, read_champion(spark, registry))
+
+
+def train_and_publish(spark: SparkSession, data_dir: str, registry: str) -> tuple[float | None, bool]:
+    """Trains every candidate and publishes the winner of the backtest if it beats the registry's champion.
+
+    Both are scored on the panel's last 24 hours, which neither was trained on. Returns the champion's RMSE there, None
+    without a champion, and whether the winner was published. The run's train, test and holdout tables are stored as
+    CSV, and the backtest scores of all candidates as a table. Fails if the panel doesn't pass validation.
+    """
+    history = pn.recent_history(load(spark, data_dir, "panel_history"), 8760)
+    report = pn.validation_report(history).first()
+    if not report["passed"]:
+        raise ValueError(f"panel failed validation: {report.asDict()}")
+    seen = read_champion(spark, registry)
+    panel = tr.written(pn.store_rows(history).select("unique_id", "ds", "y", *SPEC.dynamic), "run_panels")
+    prep, candidates = tr.prepare(panel), tr.load_candidates(spark, data_dir)
+    tr.fit_together(prep, tr.every_fold(candidates) + [(c, tr.Rows(until_micros=prep.cut_micros)) for c in candidates])
+    results = tr.backtest_all(prep, candidates, shared_future=tr.calendar_covariates(spark, data_dir))
+    board = tr.written(tr.leaderboard(results, candidates), "backtest_scores")
+    best = board.where("winner").first()
+    if best is None:
+        raise ValueError("no candidate produced a finite backtest score")
+    challenger = tr.fit_on_train(prep, next(c for c in candidates if c.alias == best["model"]))
+    prep.release()
+
+    models = {1: challenger} | ({0: load_forecaster(spark, seen.path, with_state=False).model} if seen.path else {})
+    in_train = F.col("ds") <= ts_lit(prep.cut_micros)
+    tables = store.snapshot_csv(
+        {"train": panel.where(in_train), "test": panel.where(~in_train),
+         "holdout": holdout_forecasts(spark, data_dir, panel, models)}, new_run_folder(spark, "runs"))
+    scores = {r["model_id"]: r for r in ev.pooled_errors(tables["holdout"], ("model_id",)).collect()}
+    before = scores[0]["rmse"] if 0 in scores else None
+    if not ev.challenger_wins(before, scores[1]["rmse"]):
+        return before, False
+    path = save_forecaster(new_run_folder(spark, "forecasters"), challenger, SPEC, None,
+                           {"rmse": scores[1]["rmse"], "mae": scores[1]["mae"], "cv": best["rmse"]})
+    if not publish_champion(spark, registry, path, seen):
+        raise RuntimeError("another run published a model meanwhile; this one was compared with the champion before")
+    return before, True
+
+
+def train_publish_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole cycle: train, publish the winner if it beats the champion, and forecast a day with the published model.
+
+    The best model that earlier runs saved is the champion to beat. The forecasts also go to the forecast store.
+    """
+    registry, store_dir = new_run_folder(spark, "registries"), new_run_folder(spark, "forecast_tables")
+    publish_saved_champion(spark, data_dir, registry)
+    before, promoted = train_and_publish(spark, data_dir, registry)
+    published = read_champion(spark, registry).path
+    saved = load_forecaster(spark, published, with_state=False)
+    store.upsert_forecasts(load(spark, data_dir, "forecast_store"), store_dir)
+    return forecast_job(spark, data_dir, published, 24, store_dir).select(
+        "unique_id", "ds", "y_pred", "horizon_index", "forecast_origin_ts", F.lit(saved.model.alias).alias("model_alias"),
+        F.lit(saved.meta["rmse"]).alias("rmse"), F.lit(before).cast("double").alias("rmse_before"), F.lit(promoted).alias("promoted"))

@@ -8,11 +8,16 @@ instead of failing the whole load; finding no readable rows is an error.
 
 from __future__ import annotations
 
+import bz2
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.operators.covariates import holiday_calendar, numeric_covariates
+from panelcast.session import ship_package
+from panelcast.sources.store import EXACT_CSV
 
 # Column names of the delivered half-hourly block files.
 READING_FILE_SCHEMA = T.StructType(
@@ -87,6 +92,56 @@ def files_without_rows(spark: SparkSession, folder: str) -> list[str]:
     return sorted(delivered - {r["file_name"] for r in read})
 
 
+DELIVERY_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ("meter_id", "ts", "energy_raw")])
+# What reads a compressed file to its end, by the ending of its name.
+DECOMPRESSORS = {".gz": lambda: zlib.decompressobj(31), ".deflate": lambda: zlib.decompressobj(15), ".bz2": bz2.BZ2Decompressor}
+
+
+def ends_well(path: str, content: bytes) -> bool:
+    """Whether a compressed file can be read to its end. It may consist of several compressed parts."""
+    new = next((make for ending, make in DECOMPRESSORS.items() if path.endswith(ending)), None)
+    try:
+        while new and content:
+            part, rest = new(), memoryview(content)
+            while len(rest) and not part.eof:
+                part.decompress(rest[: 1 << 20])
+                rest = rest[1 << 20 :]
+            if not part.eof:
+                return False
+            content = part.unused_data + bytes(rest)
+    except (zlib.error, OSError):
+        return False
+    return True
+
+
+def delivered_files(spark: SparkSession, folder: str) -> tuple[dict[str, str], set[str]]:
+    """The CSV files of a delivery with their stems, and those among them that can't be read to their end.
+
+    Spark skips the rest of a damaged file without a word, so compressed files are tried first, each by one task.
+    """
+    names = {path: path.rpartition("/")[2].partition(".")[0] for suffix in (".csv", *(f".csv{e}" for e in DECOMPRESSORS))
+             for path in _list_files(spark, folder, suffix)}
+    packed = [path for path in names if not path.endswith(".csv")]
+    if not packed:
+        return names, set()
+
+    @F.udf("boolean")
+    def readable(path, content):
+        return ends_well(path, bytes(content))
+
+    ship_package(spark)
+    tried = spark.read.format("binaryFile").load(packed).select(F.col("path"), readable("path", "content").alias("readable"))
+    damaged = {r["path"].rpartition("/")[2] for r in tried.where("not readable").collect()}
+    return names, {path for path in packed if path.rpartition("/")[2] in damaged}
+
+
+def read_delivery(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Rows of delivered CSV files: ``meter_id``, ``ts``, ``energy_raw`` as text, and the stem of the file as ``file_name``."""
+    rows = spark.read.schema(DELIVERY_SCHEMA).options(**EXACT_CSV).csv(paths)
+    return rows.select("meter_id", naive_utc(spark, F.col("ts")).alias("ts"), "energy_raw",
+                       F.substring_index(F.col("_metadata.file_name"), ".", 1).alias("file_name"))
+
+
 def read_holidays_csv(spark: SparkSession, path: str, date_col: str = "Bank holidays") -> DataFrame:
     """Holiday CSV to distinct ``(date, is_holiday = 1)``; a missing file is an error."""
     raw = spark.read.option("header", True).csv(path)

@@ -8,6 +8,7 @@ see a half-written table and a failed job leaves the previous version current.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from functools import reduce
@@ -21,7 +22,8 @@ MARKER = "_PUBLISHED"
 APPLIED = "_APPLIED"
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system of a path, the path as an object of it, and the gateway to the JVM."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -29,17 +31,17 @@ def _fs(spark: SparkSession, path: str):
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    fs, target, _ = _fs(spark, path)
+    fs, target, _ = hadoop_path(spark, path)
     return fs.exists(target) and fs.getFileStatus(target).isDirectory()
 
 
 def _touch(spark: SparkSession, path: str) -> None:
-    fs, target, _ = _fs(spark, path)
+    fs, target, _ = hadoop_path(spark, path)
     fs.create(target, False).close()
 
 
 def _published_versions(spark: SparkSession, table_dir: str) -> list[str]:
-    fs, root, jvm = _fs(spark, table_dir)
+    fs, root, jvm = hadoop_path(spark, table_dir)
     if not fs.exists(root):
         return []
     names = []
@@ -136,7 +138,7 @@ def merge_partitions(new: DataFrame, target_dir: str, keys: list[str], order: st
         )
         _touch(spark, f"{staging}/{APPLIED}")
 
-    fs, root, _ = _fs(spark, f"{base}/data")
+    fs, root, _ = hadoop_path(spark, f"{base}/data")
     if not fs.exists(root):
         # a new table: nothing to merge with, so the winners are written in place
         winners(new).write.mode("errorifexists").partitionBy(*partition_cols).parquet(f"{base}/data")
@@ -154,13 +156,13 @@ def merge_partitions(new: DataFrame, target_dir: str, keys: list[str], order: st
     staging = f"{base}/_staging/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     winners(old.unionByName(new)).write.mode("errorifexists").partitionBy(*partition_cols).parquet(staging)
     put(staging)
-    fs_s, staging_path, _ = _fs(spark, staging)
+    fs_s, staging_path, _ = hadoop_path(spark, staging)
     fs_s.delete(staging_path, True)
 
 
 def _complete_staging(spark: SparkSession, folder: str) -> list[str]:
     """Staging folders that were written completely but not yet put in place, oldest first."""
-    fs, root, jvm = _fs(spark, folder)
+    fs, root, jvm = hadoop_path(spark, folder)
     if not fs.exists(root):
         return []
     has = lambda status, name: fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), name))
@@ -200,3 +202,41 @@ def snapshot_tables(tables: dict[str, DataFrame], run_dir: str) -> dict[str, Dat
         df.write.mode("errorifexists").parquet(path)
         out[name] = df.sparkSession.read.schema(df.schema).parquet(path)
     return out
+
+
+# Nulls stay apart from empty text, white space and line breaks stay, and times keep their zone and microseconds.
+EXACT_CSV = {
+    "nullValue": "\\N",
+    "header": "true", "multiLine": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
+def snapshot_csv(tables: dict[str, DataFrame], run_dir: str) -> dict[str, DataFrame]:
+    """Writes each table as CSV with its schema beside it, and reads it back unchanged.
+
+    The tables can be opened by any tool, while ``read_csv_snapshot`` needs no guess at their types. The folder must be new.
+    """
+    out = {}
+    for name, df in tables.items():
+        path = f"{run_dir.rstrip('/')}/{name}"
+        if len(df.columns) < 2:
+            raise ValueError(f"{name}: a null in a table of one column would be an empty line, which CSV readers skip")
+        # a leading backslash is doubled, so that no text looks like the sign for null
+        texts = {c: F.when(F.col(f"`{c}`").startswith("\\"), F.concat(F.lit("\\"), F.col(f"`{c}`"))).otherwise(F.col(f"`{c}`"))
+                 for c in text_columns(df.schema)}
+        df.withColumns(texts).write.mode("errorifexists").options(**EXACT_CSV).csv(f"{path}/rows")
+        df.sparkSession.createDataFrame([(df.schema.json(),)], "schema string").coalesce(1).write.text(f"{path}/schema")
+        out[name] = read_csv_snapshot(df.sparkSession, path)
+    return out
+
+
+def read_csv_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """A table that ``snapshot_csv`` wrote."""
+    schema = T.StructType.fromJson(json.loads(spark.read.text(f"{path}/schema").first()[0]))
+    rows = spark.read.schema(schema).options(**EXACT_CSV).option("mode", "FAILFAST").csv(f"{path}/rows")
+    return rows.withColumns({c: F.regexp_replace(F.col(f"`{c}`"), r"^\\", "") for c in text_columns(schema)})
+
+
+def text_columns(schema: T.StructType) -> list[str]:
+    return [f.name for f in schema if isinstance(f.dataType, T.StringType)]

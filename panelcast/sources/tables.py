@@ -29,6 +29,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "meter_readings": _schema(
         ("meter_id", S), ("ts", TS), ("energy_raw", S), ("file_name", S), ("load_seq", L)
     ),
+    "meter_archive": _schema(
+        ("meter_id", S), ("ts", TS), ("energy_raw", S), ("file_name", S), ("load_seq", L)
+    ),
     "weather_hourly": _schema(
         ("time", TS),
         ("temperature", D),
