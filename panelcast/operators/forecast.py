@@ -322,24 +322,33 @@ def states_at_origins(panel: DataFrame, origins: DataFrame, spec: FeatureSpec, h
     return rows.groupBy("unique_id").cogroup(cuts.groupBy("series")).applyInPandas(states_of, schema)
 
 
-def undifference(zhat: DataFrame, history: DataFrame, d: int = 24) -> DataFrame:
-    """Levels from predicted differences: ``y_hat(h) = zhat(h) + y`` at position ``L - d + h``
-    of the series' history (L its last position), for steps ``h <= d``; null when the
-    difference or the history value is missing.
+def undifference(zhat: DataFrame, history: DataFrame, d: int | tuple[int, ...] = 24) -> DataFrame:
+    """Levels from predicted differences, for any number of steps and several differences.
 
-    Only the last ``d`` history rows of each series are kept (a per-series
-    group limit), then joined on (series, position offset).
+    ``d`` lists the differences in the order in which they were taken; they are undone from the last to the first. The
+    level of step h is the predicted differences of steps h, h - d, h - 2d and so on, plus the last history value of the
+    same place in the cycle. It is null when one of these is missing.
+
+    Only the longest difference's number of last rows is kept of each series, then joined on (series, place).
     """
-    w = Window.partitionBy("unique_id").orderBy(F.col("ds").desc())
-    tail = history.select("unique_id", "ds", "y").withColumn("_back", F.row_number().over(w)).where(
-        F.col("_back") <= d
-    )
-    # position L - d + h is (d - h + 1) rows back from the end
-    keyed = zhat.withColumn("_back", F.lit(d) - F.col("horizon_index") + 1)
-    return keyed.join(tail.select("unique_id", "_back", F.col("y").alias("_base")),
-                      ["unique_id", "_back"], "left").select(
-        "unique_id", "ds", "horizon_index", (F.col("zhat") + F.col("_base")).alias("y_hat")
-    )
+    differences = (d,) if isinstance(d, int) else tuple(d)
+    by_time = Window.partitionBy("unique_id").orderBy("ds")
+    rows = history.select("unique_id", "ds", F.col("y").alias("_lv0"))
+    for k, size in enumerate(differences[:-1], start=1):
+        rows = rows.withColumn(f"_lv{k}", F.col(f"_lv{k - 1}") - F.lag(f"_lv{k - 1}", size).over(by_time))
+    newest_first = Window.partitionBy("unique_id").orderBy(F.col("ds").desc())
+    tail = rows.withColumn("_back", F.row_number().over(newest_first)).where(F.col("_back") <= max(differences))
+    out = zhat.select("unique_id", "ds", "horizon_index", F.col("zhat").alias("_value"))
+    for k, size in reversed(list(enumerate(differences))):
+        place = F.pmod(F.col("horizon_index") - 1, F.lit(size))
+        chain = Window.partitionBy("unique_id", "_back").orderBy("horizon_index").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        steps = F.floor((F.col("horizon_index") - 1) / size) + 1
+        summed = F.when(F.count("_value").over(chain) == steps, F.sum("_value").over(chain))
+        base = tail.select("unique_id", "_back", F.col(f"_lv{k}").alias("_base"))
+        out = out.withColumn("_back", F.lit(size) - place).withColumn("_value", summed).join(
+            base, ["unique_id", "_back"], "left").select("unique_id", "ds", "horizon_index", (F.col("_value") + F.col("_base")).alias("_value"))
+    return out.withColumnRenamed("_value", "y_hat")
 
 
 def build_fold_states(panel: DataFrame, spec: FeatureSpec, cut_micros: int,
