@@ -124,13 +124,17 @@ def merge_partitions(new: DataFrame, target_dir: str, keys: list[str], order: st
     cols = new.columns
     others = [c for c in cols if c not in keys]
 
+    def by_partition(rows: DataFrame) -> DataFrame:
+        # a partition's rows come together, and adaptive execution splits a large partition among several tasks
+        return rows.hint("rebalance", *[F.col(c) for c in partition_cols])
+
     def winners(rows: DataFrame) -> DataFrame:
         best = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), order).alias("_w")).select(*keys, "_w.*")
-        return best.repartition(*partition_cols)
+        return by_partition(best)
 
     def put(staging: str) -> None:
         (
-            spark.read.parquet(staging).select(*cols).repartition(*partition_cols)
+            by_partition(spark.read.parquet(staging).select(*cols))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_cols)
