@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.time import hours_between
+
 
 def align_actuals(forecasts: DataFrame, actuals: DataFrame,
                   keys: tuple[str, ...] = ("unique_id", "ds")) -> DataFrame:
@@ -167,3 +169,54 @@ def forecast_skill(aligned: DataFrame, actuals: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), mae(F.col("y_pred") - F.col("y")).alias("mae"), mae(F.col("_naive") - F.col("y")).alias("mae_naive")
     )
     return out.withColumn("skill", 1 - F.try_divide("mae", "mae_naive"))
+
+
+def forecast_ranges(forecasts: DataFrame, actuals: DataFrame, origin_micros: int, percent: int = 90) -> DataFrame:
+    """A range around each forecast made at ``origin_micros``, from how far earlier forecasts were off.
+
+    Past errors are those of all forecasts for hours up to the origin. A forecast uses those of its own series, model
+    and step; the margin is the smallest of them that at least ``percent`` % don't exceed. Without past errors, or
+    without a forecast, the bounds are null. The errors of one group, one for each forecast run, fit in one row.
+    """
+    group = ["unique_id", "model_alias", "horizon_index"]
+    past = align_actuals(forecasts.where(F.unix_micros("ds") <= F.lit(origin_micros)), actuals).where("error is not null")
+    errors = past.groupBy(*[F.col(c).alias(f"_{c}") for c in group]).agg(
+        F.count(F.lit(1)).alias("_n"), F.sort_array(F.collect_list(F.abs("error"))).alias("_errors")
+    )
+    # counted in whole numbers, so that rounding can't move the place
+    place = F.expr(f"cast((_n * {int(percent)} + 99) div 100 as int)")
+    margins = errors.withColumn("_margin", F.element_at("_errors", place)).drop("_errors")
+    newest = forecasts.where(F.unix_micros("forecast_origin_ts") == F.lit(origin_micros))
+    same = F.lit(True)
+    for c in group:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return newest.join(margins, same, "left").select(
+        "unique_id", "ds", "horizon_index", "model_alias", "y_pred", F.coalesce("_n", F.lit(0)).cast("long").alias("n_past"),
+        (F.col("y_pred") - F.col("_margin")).alias("lower"), (F.col("y_pred") + F.col("_margin")).alias("upper"),
+    )
+
+
+def peak_check(aligned: DataFrame, h: int = 24) -> DataFrame:
+    """Per forecast run, hour and height of the largest total load, as it was and as it was forecast.
+
+    Only series with a row for each of the ``h`` steps count, so that every total covers the same series; a run without
+    such a series is left out. The earliest hour wins ties.
+    """
+    series = Window.partitionBy("forecast_origin_ts", "unique_id")
+    steps = F.size(F.collect_set(F.when(F.col("horizon_index").between(1, h), F.col("horizon_index"))).over(series))
+    whole = aligned.withColumns({"_steps": steps, "_first": F.min("ds").over(series)}).where(F.col("_steps") == h)
+    totals = whole.groupBy("forecast_origin_ts", "ds").agg(
+        F.sum("y").alias("y"), F.sum("y_pred").alias("y_pred"), F.count_if(F.col("ds") == F.col("_first")).alias("_series")
+    )
+
+    def peak(total: str) -> Column:
+        return F.max(F.struct(F.col(total).alias("load"), (-F.unix_micros("ds")).alias("_early"), F.col("ds").alias("ds")))
+
+    runs = totals.groupBy("forecast_origin_ts").agg(
+        F.sum("_series").alias("n_series"), peak("y").alias("_peak"), peak("y_pred").alias("_forecast")
+    )
+    return runs.select(
+        "forecast_origin_ts", "n_series", F.col("_peak.ds").alias("peak_ds"), F.col("_peak.load").alias("peak_load"),
+        F.col("_forecast.ds").alias("forecast_peak_ds"), F.col("_forecast.load").alias("forecast_peak_load"),
+        hours_between("_forecast.ds", "_peak.ds").cast("int").alias("hours_off"),
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.time import max_micros, ts_lit
 from panelcast.operators import panel as pn
 from panelcast.plans import training as tr
+from panelcast.plans.forecasts import forecast_ranges
 from panelcast.plans.jobs import forecast_after
 from panelcast.session import new_run_folder
 from panelcast.sources import store
@@ -98,3 +99,10 @@ def refresh_forecasts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.where(F.col("forecast_origin_ts") == ts_lit(newest)).select(
         "unique_id", "ds", "forecast_origin_ts", "y_pred", "horizon_index", "model_alias"
     )
+
+
+def stream_load_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arriving loads held against the range that the newest forecast allows for their hour."""
+    run = new_run_folder(spark, "load_alerts")
+    return sj.stream_load_alerts(arrivals_stream(spark, data_dir), forecast_ranges(spark, data_dir),
+                                 f"{run}/table", f"{run}/checkpoint")

@@ -218,3 +218,43 @@ def stream_arrival_lateness(arrivals: DataFrame, target: str, checkpoint: str) -
 
     run_to_end(lateness_counts(arrivals), write, checkpoint, output_mode="complete")
     return store.read_current(arrivals.sparkSession, target)
+
+
+# ---------------------------------------------------------------- load alerts
+
+def watch_batch(batch: DataFrame, target: str) -> None:
+    """Puts the newest arrival of every watched hour beside its range.
+
+    The table has one row per range, however many arrivals there are. It is replaced as a whole, and an arrival counts
+    only if no later one did, so a batch that is processed again changes nothing.
+    """
+    newest = pn.latest_by(batch.where("y is not null").select(*pn.KEY, F.col("y").alias("_y"), F.col("arrival_id").alias("_id")),
+                          pn.KEY, "_id")
+    later = F.col("_id") > F.coalesce("arrival_id", F.lit(-(2**63)))
+    watched = store.read_current(batch.sparkSession, target).join(newest, pn.KEY, "left").select(
+        *pn.KEY, "lower", "upper", F.when(later, F.col("_y")).otherwise(F.col("y")).alias("y"),
+        F.when(later, F.col("_id")).otherwise(F.col("arrival_id")).alias("arrival_id"),
+    )
+    store.replace_table(watched, target, expect_rows=False)
+
+
+def read_alerts(spark: SparkSession, target: str) -> DataFrame:
+    """Every watched hour with a load, and whether that lies above or below its range; the bounds are within it."""
+    alert = F.when(F.col("y") > F.col("upper"), "high").when(F.col("y") < F.col("lower"), "low").otherwise("none")
+    return store.read_current(spark, target).where("arrival_id is not null").select(
+        *pn.KEY, "y", "lower", "upper", alert.alias("alert"))
+
+
+def stream_load_alerts(arrivals: DataFrame, ranges: DataFrame, target: str, checkpoint: str) -> DataFrame:
+    """Streams arriving loads past the ranges that a forecast allows, and returns the alerts.
+
+    The ranges are stored at the first start; a restart goes on with them and with the loads seen so far. Corrections
+    and late rows count whenever they arrive.
+    """
+    spark = arrivals.sparkSession
+    if not store.is_published(spark, target):
+        known = ranges.where("lower is not null and upper is not null").select(
+            *pn.KEY, "lower", "upper", F.lit(None).cast("double").alias("y"), F.lit(None).cast("long").alias("arrival_id"))
+        store.replace_table(known, target, expect_rows=False)
+    run_to_end(arrivals, lambda df, _batch_id: watch_batch(df, target), checkpoint)
+    return read_alerts(spark, target)

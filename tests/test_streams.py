@@ -96,3 +96,18 @@ def test_a_table_of_part_files_streams_like_a_single_file(spark, data_root):
     for query in (streams.stream_merge_panel, streams.arrival_lateness, streams.stream_meter_hourly):
         left, right = (sorted(map(str, query(spark, d).drop("y").collect())) for d in (single, parts))
         assert left == right and left
+
+
+def test_alerts_follow_corrections_over_a_restart(spark):
+    folder, base = tempfile.mkdtemp(prefix="arrivals-"), tempfile.mkdtemp(prefix="alerts-")
+    at = [T0 + dt.timedelta(hours=i) for i in range(5)]
+    ranges = spark.createDataFrame([("a", t, 10.0, 20.0) for t in at[:4]] + [("a", at[4], None, None)],
+                                   "unique_id string, ds timestamp, lower double, upper double")
+    row = lambda seq, hour, y: (seq, "a", at[hour], y, 0, 1.0, 0.5, T0 + dt.timedelta(days=3))
+    stream = lambda: sj.file_stream(spark, f"{folder}/*", "panel_arrivals")
+    _arrivals(spark, [row(1, 0, 25.0), row(2, 1, 20.0), row(3, 4, 99.0), row(6, 3, 5.0)]).write.parquet(f"{folder}/part1")
+    first = sj.stream_load_alerts(stream(), ranges, f"{base}/table", f"{base}/ckpt")
+    assert {r["ds"].hour: r["alert"] for r in first.collect()} == {0: "high", 1: "none", 3: "low"}
+    _arrivals(spark, [row(4, 0, 15.0), row(5, 1, 9.0), row(7, 1, None), row(2, 1, 20.0), row(5, 3, 12.0)]).write.parquet(f"{folder}/part2")
+    second = sj.stream_load_alerts(stream(), ranges.limit(0), f"{base}/table", f"{base}/ckpt")
+    assert {r["ds"].hour: (r["y"], r["alert"]) for r in second.collect()} == {0: (15.0, "none"), 1: (9.0, "low"), 3: (5.0, "low")}
