@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.time import max_micros, ts_lit
+from panelcast.operators import forecast as fc
 from panelcast.operators import panel as pn
 from panelcast.plans import training as tr
 from panelcast.plans.forecasts import forecast_ranges
-from panelcast.plans.jobs import forecast_after
 from panelcast.session import new_run_folder
 from panelcast.sources import store
-from panelcast.sources.model_store import load_forecaster, save_forecaster
+from panelcast.sources.model_store import SavedForecaster, load_forecaster, save_forecaster
 from panelcast.sources.tables import load
 from panelcast.streaming import jobs as sj
+from panelcast.streaming.series_state import read_states, stream_states
 
 
 def arrivals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,15 +55,26 @@ def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
                                       f"{run}/checkpoint")
 
 
-def refresh_batch(spark: SparkSession, data_dir: str, batch: DataFrame, panel_dir: str,
-                  store_dir: str, model_path: str, n_future: int = 24) -> None:
-    """One refresh: merge the arrived rows into the panel, forecast from the new
-    origin with the saved model (no refit) and upsert the forecasts."""
-    sj.merge_arrival_batch(batch, panel_dir)
+def forecast_from_states(spark: SparkSession, data_dir: str, states: DataFrame, saved: SavedForecaster,
+                         n_future: int = 24) -> DataFrame:
+    """``n_future`` hourly forecasts of every series after the latest hour of all, from their states alone.
+
+    A series that ended earlier is stepped through to it. Too short a series fails the forecast.
+    """
+    needed = max(saved.spec.lags, default=0)
+    short = states.where(F.col("z_count") < needed).limit(10).collect()
+    if short:
+        raise ValueError(f"under {needed} differenced hours: {', '.join(r['unique_id'] for r in short)}")
+    first, origin = states.agg(F.min("last_ds"), F.max("last_ds")).first()
+    future = tr.covariates_after(spark, data_dir, first, saved.spec, origin, n_future)
+    preds = fc.recursive_forecast(states, saved.model, saved.spec, n_future, ("unique_id",), future, origin)
+    return pn.label_horizon(preds, origin, n_future)
+
+
+def refresh_from_states(spark: SparkSession, data_dir: str, states_dir: str, store_dir: str, model_path: str) -> None:
+    """Forecasts from the current states with the saved model (no refit) and upserts the forecasts."""
     saved = load_forecaster(spark, model_path, with_state=False)
-    panel = sj.read_panel(spark, panel_dir).select("unique_id", "ds", "y", *saved.spec.dynamic)
-    preds, origin = forecast_after(spark, data_dir, panel, saved, n_future)
-    labelled = pn.label_horizon(preds, origin, n_future).persist()
+    labelled = tr.written(forecast_from_states(spark, data_dir, read_states(spark, states_dir), saved), "forecasts")
     store.upsert_forecasts(
         labelled.select(
             "unique_id", "ds", "forecast_origin_ts", "y_pred", "horizon_index",
@@ -72,13 +84,13 @@ def refresh_batch(spark: SparkSession, data_dir: str, batch: DataFrame, panel_di
         ),
         store_dir,
     )
-    labelled.unpersist()
 
 
 def refresh_forecasts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams arrivals into the panel and refreshes the forecasts after every batch.
 
-    Returns the forecast store after the stream, restricted to the newest origin.
+    One stream merges the arrivals into the stored panel. The other keeps the forecast state of each series, so that a
+    refresh reads one row per series and not the panel. Returns the forecast store, restricted to the newest origin.
     """
     from panelcast.plans.models import fitted_forecaster
 
@@ -86,13 +98,13 @@ def refresh_forecasts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     _prep, fitted, _states = fitted_forecaster(spark, data_dir)
     model_path = f"{run}/model"
     save_forecaster(model_path, fitted, tr.SPEC, None, {})
-    panel_dir, store_dir = f"{run}/panel", f"{run}/forecasts"
-    sj.seed_panel(load(spark, data_dir, "panel_history"), panel_dir)
+    history = load(spark, data_dir, "panel_history")
+    sj.stream_merge_panel(history, arrivals_stream(spark, data_dir), f"{run}/panel", f"{run}/panel_checkpoint")
+    store_dir, states_dir = f"{run}/forecasts", f"{run}/states"
     store.upsert_forecasts(load(spark, data_dir, "forecast_store"), store_dir)
-    sj.run_to_end(
-        arrivals_stream(spark, data_dir),
-        lambda df, _bid: refresh_batch(spark, data_dir, df, panel_dir, store_dir, model_path),
-        f"{run}/checkpoint",
+    stream_states(
+        arrivals_stream(spark, data_dir), pn.store_rows(history), tr.SPEC, states_dir, f"{run}/states_checkpoint",
+        lambda: refresh_from_states(spark, data_dir, states_dir, store_dir, model_path),
     )
     out = store.read_forecasts(spark, store_dir)
     newest = max_micros(out, "forecast_origin_ts")

@@ -44,3 +44,13 @@ def test_streamed_states_equal_a_rebuild_after_late_rows_and_a_restart(spark):
         ss.stream_states(stream, pn.store_rows(history), SPEC, f"{base}/states", f"{base}/checkpoint")
         arrived = spark.createDataFrame(sum(parts[: i + 1], []), SCHEMAS["panel_arrivals"])
         _same(ss.read_states(spark, f"{base}/states"), build_states(pn.merge_arrivals(history, arrived), SPEC))
+
+
+def test_refreshed_forecasts_equal_those_from_the_merged_panel(spark, data_root):
+    from panelcast.plans import models, streams
+
+    data_dir = f"{data_root}/sf0.001"
+    refreshed = {(r["unique_id"], r["ds"]): r["y_pred"] for r in streams.refresh_forecasts_stream(spark, data_dir).collect()}
+    whole = {(r["unique_id"], r["ds"]): r["y_pred"] for r in models.forecast_from_history(spark, data_dir).collect()}
+    assert refreshed.keys() == whole.keys() and refreshed
+    np.testing.assert_allclose([refreshed[k] for k in whole], list(whole.values()), rtol=1e-9)
