@@ -9,6 +9,7 @@ the later filter is a plain predicate that reaches the Parquet scan.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 from panelcast.functions.time import (
     MICROS_PER_HOUR,
     add_hours,
+    date_start,
     hours_between,
     max_micros,
     micros,
@@ -179,9 +181,11 @@ def gap_report(panel: DataFrame, step_minutes: int = 60, tolerance_minutes: int
     )
 
 
-def validation_report(history: DataFrame, max_gap_hours: float = 24.0) -> DataFrame:
+def validation_report(history: DataFrame, max_gap_hours: float = 24.0, step_hours: float = 1.0) -> DataFrame:
     """One row with the counts behind the training job's validation verdict.
 
+    Rows of a series are ``step_hours`` apart; five minutes more make a gap.
+
     Checks: rows present, no null key or target, and on the de-duplicated panel
     (one row per key) the gaps between consecutive hours of each series. Every
     count comes from one per-key aggregation, a window over the keys and two
@@ -195,7 +199,7 @@ def validation_report(history: DataFrame, max_gap_hours: float = 24.0) -> DataFr
     w = Window.partitionBy("unique_id").orderBy("ds")
     valid_key = F.col("unique_id").isNotNull() & F.col("ds").isNotNull()
     diff = F.when(valid_key, hours_between(F.col("ds"), F.lag("ds").over(w)))
-    limit = 65 / 60.0
+    limit = step_hours + 5 / 60.0
     per_key = per_key.withColumn("_diff", diff)
     per_series = per_key.groupBy("unique_id").agg(
         F.sum("_c").alias("_c"),
@@ -384,3 +388,30 @@ def canonical_columns(df: DataFrame, mapping: dict[str, str] | None = None) -> D
         if name in out.columns and "ds" not in out.columns:
             out = out.withColumnRenamed(name, "ds")
     return out
+
+
+@dataclass(frozen=True)
+class DailyTotals:
+    """Which columns of a table name the series, the time and the amount to add up per day."""
+
+    series: str
+    time: str
+    amount: str
+
+
+def daily_panel(table: DataFrame, columns: DailyTotals) -> DataFrame:
+    """A panel (unique_id, ds, y) of daily totals from any table of events.
+
+    Rows with a null, or an amount that is not a number, are left out. Every series has each day from the first to the
+    last of the whole table; days without events have the total 0. Totals combine before the shuffle, so one busy series
+    costs one row a day.
+    """
+    named = canonical_columns(table, {columns.series: "unique_id", columns.time: "ds", columns.amount: "y"})
+    events = named.select("unique_id", utc_date("ds").alias("day"), F.col("y").cast("double").alias("y")).where(
+        F.col("unique_id").isNotNull() & F.col("day").isNotNull() & F.col("y").isNotNull() & ~F.isnan("y"))
+    totals = events.groupBy("unique_id", "day").agg(F.sum("y").alias("y"))
+    first, last = totals.agg(F.min("day"), F.max("day")).first()
+    days = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))).alias("day")
+    grid = totals.select("unique_id").distinct().select("unique_id", days)
+    return grid.join(totals, ["unique_id", "day"], "left").select(
+        "unique_id", date_start("day").alias("ds"), F.coalesce("y", F.lit(0.0)).alias("y"))

@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from datetime import UTC, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.time import MICROS_PER_HOUR, max_micros, micros, ts_lit
 from panelcast.operators import evaluate as ev
+from panelcast.operators import features as feat
 from panelcast.operators import forecast as fc
 from panelcast.operators import models as md
+from panelcast.operators import panel as pn
+from panelcast.operators.features import FeatureSpec
 from panelcast.plans import training as tr
 from panelcast.plans.panel import stored
 from panelcast.session import new_run_folder, ship_package
 from panelcast.sources.model_store import load_forecaster, save_forecaster
+from panelcast.sources.tables import load
 
 SPEC = tr.SPEC
 DEFAULT_LINEAR = md.Candidate("linear", "linear", {"fit_intercept": True})
@@ -24,6 +31,12 @@ GRADIENT_BOOSTING = md.Candidate("gbr", "gbr", {"n_estimators": 100, "max_depth"
 RANDOM_FOREST = md.Candidate("rf", "rf", {"n_estimators": 200, "max_depth": 10,
                                           "min_samples_leaf": 1})
 
+WEEK, YEAR, HISTORY_SHOWN = 168, 8760, 168  # hours
+DIFFERENCINGS = ((), (24,), (168,), (24, 168))
+ORDER_VALUE = pn.DailyTotals("o_orderpriority", "o_orderdate", "o_totalprice")
+DAILY = FeatureSpec(lags=(1, 7, 28), differences=(7,), expanding_lags=(), rolling=(), date_features=("dayofweek",),
+                    dynamic=(), h=7, freq_hours=24)
+
 
 def _prepared(spark: SparkSession, data_dir: str) -> tr.Prepared:
     """Stored panel, persisted design matrix and train/test cut."""
@@ -213,3 +226,65 @@ def forecast_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     lo, hi = new_states.agg(F.min("last_ds"), F.max("last_ds")).collect()[0]
     future = tr.covariates_after(spark, data_dir, int(lo), saved.spec, int(hi))
     return tr.forecast(new_states, saved.model, future, saved.spec, int(hi))
+
+
+def latest_fold_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest backtest fold laid out for plotting: a week of history per series, then load and forecast per candidate."""
+    prep, fold = _prepared(spark, data_dir), tr.N_WINDOWS - 1
+    results = tr.backtest_all(prep, tr.load_candidates(spark, data_dir), only_fold=fold,
+                              shared_future=tr.calendar_covariates(spark, data_dir))
+    prep.release()
+    cutoffs = tr.fold_cutoffs(prep.panel, prep.cut_micros).where(F.col("fold") == fold)
+    newest_first = Window.partitionBy("unique_id").orderBy(F.col("ds").desc())
+    history = (
+        prep.panel.join(cutoffs, "unique_id").where(micros("ds") <= F.col("cutoff_micros"))
+        .withColumn("_back", F.row_number().over(newest_first)).where(F.col("_back") <= HISTORY_SHOWN)
+        .select("unique_id", "ds", F.lit("history").alias("curve"), "y", F.lit(None).cast("double").alias("y_pred"))
+    )
+    curves = [r.select("unique_id", "ds", F.col("model").alias("curve"), "y", "y_pred") for r in results.values()]
+    return reduce(DataFrame.unionByName, curves, history)
+
+
+def compare_differencing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which differencing of the load forecasts a whole week best: a linear fit for each, scored on the last week.
+
+    Neither the fits nor the forecasts see a load of that week.
+    """
+    panel = stored(spark, data_dir)
+    origin = max_micros(panel, "ds") - WEEK * MICROS_PER_HOUR
+    known = panel.where(F.col("ds") <= ts_lit(origin))
+    actual = panel.where(F.col("ds") > ts_lit(origin)).select("unique_id", "ds", "y")
+    recent = known.where(F.col("ds") >= ts_lit(origin - YEAR * MICROS_PER_HOUR))
+    future = tr.calendar_covariates(spark, data_dir)
+    hours = range(origin + MICROS_PER_HOUR, origin + (WEEK + 1) * MICROS_PER_HOUR, MICROS_PER_HOUR)
+    missing = [t for t in hours if t not in future]
+    if missing:
+        raise ValueError(f"hours without covariates: {', '.join(f'{datetime.fromtimestamp(t / 1e6, UTC):%Y-%m-%d %H:%M}' for t in missing)}")
+
+    def score(differences: tuple[int, ...]) -> tuple:
+        spec = replace(SPEC, differences=differences, h=WEEK)
+        fitted = md.fit_linear(feat.design_matrix(known, spec), spec.feature_names)
+        preds = tr.forecast(fc.build_states(recent, spec), fitted, future, spec, origin)
+        errors = actual.join(preds, ["unique_id", "ds"], "left").withColumn("error", F.col("y_pred") - F.col("y"))
+        result = tr.score_row(errors)
+        return "+".join(map(str, differences)) or "none", result["n"], result["rmse"], result["mae"]
+
+    with ThreadPoolExecutor(max_workers=len(DIFFERENCINGS)) as pool:
+        rows = list(pool.map(score, DIFFERENCINGS))
+    return spark.createDataFrame(rows, "differences string, n long, rmse double, mae double")
+
+
+def forecast_table(table: DataFrame, columns: pn.DailyTotals, spec: FeatureSpec) -> DataFrame:
+    """Forecasts the next ``spec.h`` days of a table's daily totals with a linear model of all its series together."""
+    panel = tr.written(pn.daily_panel(table, columns), "daily_panels")
+    report = pn.validation_report(panel, max_gap_hours=spec.freq_hours, step_hours=spec.freq_hours).first()
+    if not report["passed"]:
+        raise ValueError(f"panel failed validation: {report.asDict()}")
+    fitted = md.fit_linear(feat.design_matrix(panel, spec), spec.feature_names)
+    preds = fc.recursive_forecast(fc.build_states(panel, spec), fitted, spec)
+    return pn.label_horizon(preds, max_micros(panel, "ds"), spec.h)
+
+
+def forecast_own_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A week of daily order value per priority, as an example of a table with other columns, frequency and features."""
+    return forecast_table(load(spark, data_dir, "orders"), ORDER_VALUE, DAILY)

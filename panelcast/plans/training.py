@@ -134,8 +134,9 @@ def fold_inputs(prep: Prepared, spec: FeatureSpec = SPEC, n_windows: int = N_WIN
 
 def backtest(prep: Prepared, candidate: md.Candidate, spec: FeatureSpec = SPEC,
              n_windows: int = N_WINDOWS, parallelism: int = PARALLEL_FITS,
-             folds: tuple[DataFrame, DataFrame] | None = None, shared_future: dict | None = None) -> DataFrame:
-    """Refits ``candidate`` on each fold's training rows and forecasts its next ``h`` hours.
+             folds: tuple[DataFrame, DataFrame] | None = None, shared_future: dict | None = None,
+             only_fold: int | None = None) -> DataFrame:
+    """Refits ``candidate`` on each fold's training rows, or on those of one, and forecasts its next ``h`` hours.
 
     Covariates of the test hours are those observed in the panel (a perfect weather
     forecast), or ``shared_future`` if given. Output: model, unique_id, fold, cutoff, ds, y, y_pred.
@@ -148,7 +149,8 @@ def backtest(prep: Prepared, candidate: md.Candidate, spec: FeatureSpec = SPEC,
     # per series and fold, so AQE decides from its measured size whether to
     # broadcast it.
     cutoffs = cutoffs.persist(StorageLevel.MEMORY_AND_DISK)
-    fit_together(prep, every_fold([candidate], n_windows), spec, n_windows)
+    wanted = [i for i in range(n_windows) if only_fold in (None, i)]
+    fit_together(prep, [(candidate, Rows(fold=i)) for i in wanted], spec, n_windows)
 
     def fit(i: int) -> md.FittedModel:
         known = prep.fitted.get((candidate.alias, Rows(fold=i)))
@@ -160,13 +162,13 @@ def backtest(prep: Prepared, candidate: md.Candidate, spec: FeatureSpec = SPEC,
         return md.fit_candidate(rows, spec.feature_names, candidate, work_dir(spark), "z")
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        fitted = list(pool.map(fit, range(n_windows)))
+        fitted = list(pool.map(fit, wanted))
     cutoffs.unpersist()
     states, test_rows = folds or fold_inputs(prep, spec, n_windows)
     if shared_future is not None:
         states = states.drop("fut_ds", *[f"fut_{c}" for c in spec.dynamic])
     parts = []
-    for i, model in enumerate(fitted):
+    for i, model in zip(wanted, fitted):
         parts.append(
             fc.recursive_forecast(states.where(F.col("fold") == i), model, spec, spec.h,
                                   ("unique_id", "fold"), shared_future, "cutoff_micros")
@@ -175,7 +177,7 @@ def backtest(prep: Prepared, candidate: md.Candidate, spec: FeatureSpec = SPEC,
     for p in parts[1:]:
         preds = preds.unionByName(p)
     # a series without rows before a cutoff has no forecast, which must show
-    out = test_rows.join(preds, ["unique_id", "fold", "ds"], "left").select(
+    out = test_rows.where(F.col("fold").isin(wanted)).join(preds, ["unique_id", "fold", "ds"], "left").select(
         F.lit(candidate.alias).alias("model"), "unique_id", "fold",
         F.timestamp_micros("cutoff_micros").alias("cutoff"), "ds", "y", "y_pred",
     )
@@ -214,14 +216,15 @@ def select_model(prep: Prepared, candidates: list[md.Candidate], spec: FeatureSp
 
 
 def backtest_all(prep: Prepared, candidates: list[md.Candidate], spec: FeatureSpec = SPEC,
-                 parallelism: int = PARALLEL_FITS, shared_future: dict | None = None) -> dict[str, DataFrame]:
+                 parallelism: int = PARALLEL_FITS, shared_future: dict | None = None,
+                 only_fold: int | None = None) -> dict[str, DataFrame]:
     """The backtest of every candidate by alias, each written; candidates run concurrently."""
     ship_package(prep.design.sparkSession)
     folds = fold_inputs(prep, spec)
-    fit_together(prep, every_fold(candidates), spec)
+    fit_together(prep, [f for f in every_fold(candidates) if only_fold in (None, f[1].fold)], spec)
 
     def run(c: md.Candidate):
-        result = written(backtest(prep, c, spec, N_WINDOWS, parallelism, folds, shared_future), "backtests")
+        result = written(backtest(prep, c, spec, N_WINDOWS, parallelism, folds, shared_future, only_fold), "backtests")
         missing = result.where("y_pred is null").select("unique_id").distinct().limit(10).collect()
         if missing:
             raise ValueError(f"test hours without a forecast: {', '.join(sorted(r['unique_id'] for r in missing))}")

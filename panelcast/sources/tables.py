@@ -61,6 +61,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("run_id", L), ("model_alias", S), ("started_at", TS), ("finished_at", TS), ("status", S),
         ("cv_rmse", D), ("cv_mae", D), ("test_rmse", D), ("test_mae", D), ("n_train_rows", L),
     ),
+    "orders": _schema(
+        ("o_orderkey", L), ("o_custkey", L), ("o_orderstatus", S), ("o_totalprice", D), ("o_orderdate", TS), ("o_orderpriority", S),
+    ),
     "saved_models": _schema(
         ("model_id", L), ("model_alias", S), ("saved_at", TS), ("intercept", D), ("lag1", D), ("lag24", D), ("lag168", D),
         ("expanding_mean_lag1", D), ("rolling_mean_lag24_window48", D), ("hour", D), ("dayofweek", D),
