@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from panelcast.llm.runtime import prepare, read_documents, written
 
 BITS = 128
+RADIUS = 3
+ASKED_IDS = 50  # every document whose id this number divides is looked up among all
 ROWS_AT_ONCE = 256
 
 
@@ -61,11 +63,11 @@ def block_keys(prints: list[bytes], radius: int) -> Iterator[tuple[int, bytes]]:
             yield row, bytes([table]) + left.tobytes() + right.tobytes()
 
 
-def within_radius(queries: DataFrame, prints: DataFrame, radius: int = 4) -> DataFrame:
-    """All pairs of a query and a fingerprint that differ in at most ``radius`` bits.
+def within_radius(queries: DataFrame, prints: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """All pairs of different values of ``fingerprint``, one asked for and one known, that differ in at most ``radius`` bits.
 
-    Both inputs have ``id`` and ``fingerprint`` as binary; rows with a null are left out. Equal fingerprints are
-    looked up once. Returns ``query_id``, ``id`` and ``distance``.
+    Both inputs hold them as binary; nulls are left out. Returns ``asked``, ``found`` and ``distance``. Copies share one
+    fingerprint, so a group of them is looked up once, and whoever needs its documents joins them to their fingerprint.
     """
     prepare(prints.sparkSession)
 
@@ -83,11 +85,8 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int = 4) -> Dat
 
     word = lambda name, at: F.conv(F.hex(F.substring(name, at, 8)), 16, -10).cast("long")
     distance = F.bit_count(word("asked", 1).bitwiseXOR(word("found", 1))) + F.bit_count(word("asked", 9).bitwiseXOR(word("found", 9)))
-    pairs = table(queries, "asked").join(table(prints, "found"), "key").select("asked", "found", distance.alias("distance"))
-    near = pairs.where(F.col("distance") <= radius).distinct()
-    asked = queries.where("id is not null").select(F.col("id").alias("query_id"), F.col("fingerprint").alias("asked"))
-    found = prints.where("id is not null").select("id", F.col("fingerprint").alias("found"))
-    return near.join(asked, "asked").join(found, "found").select("query_id", "id", "distance")
+    pairs = table(queries, "asked").join(table(prints, "found"), "key").where("asked != found")
+    return pairs.select("asked", "found", distance.alias("distance")).where(F.col("distance") <= radius).distinct()
 
 
 RESULTS = {
@@ -178,6 +177,18 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     return compared.where("end is null").drop("part").union(ends).select(*RESULTS)
 
 
+def count_near(compared: DataFrame, radius: int = RADIUS, every: int = ASKED_IDS) -> DataFrame:
+    """Adds ``n_near``: how many other fingerprints lie within the radius, for documents whose id ``every`` divides.
+
+    It is null for all other documents. They are searched, but don't search.
+    """
+    asks = F.coalesce(F.col("doc_id") % every == 0, F.lit(False))
+    prints = compared.select("doc_id", F.unhex("fingerprint").alias("fingerprint"))
+    near = within_radius(prints.where(asks), prints, radius).groupBy(F.lower(F.hex("asked")).alias("fingerprint")).agg(F.count("*").alias("n_near"))
+    asking = compared.where(asks).join(near, "fingerprint", "left").select(*compared.columns, F.coalesce("n_near", F.lit(0)).alias("n_near"))
+    return asking.unionByName(compared.where(~asks).withColumn("n_near", F.lit(None).cast("long")))
+
+
 def edited_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well fingerprints tell an edited copy from an unrelated document, for every document."""
-    return compare_with_next(read_documents(spark, data_dir))
+    """How well fingerprints tell an edited copy from an unrelated document, for every document, and how many lie near."""
+    return count_near(compare_with_next(read_documents(spark, data_dir)))

@@ -1,6 +1,9 @@
 """Fingerprints, near-duplicate groups and the search within a radius against brute force."""
 
 import hashlib
+import math
+from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -17,6 +20,15 @@ def slow_fingerprint(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
+@cache
+def slow_simhash(text):
+    """Weighted votes of word pairs on 128 bits, one at a time."""
+    words = (text or "").lower().split()
+    terms = Counter(zip(words, words[1:])) if len(words) > 1 else Counter((w,) for w in words)
+    weight = {xxhash.xxh3_128_intdigest(" ".join(t)): 1 + math.log(n) for t, n in terms.items()}
+    return sum(1 << b for b in range(128) if sum(w if h >> b & 1 else -w for h, w in weight.items()) > 1e-6)
+
+
 @pytest.mark.parametrize("bits", [21, 22, 23])
 def test_neighbours_share_a_codeword(bits):
     random = np.random.default_rng(bits)
@@ -95,6 +107,24 @@ def test_search_finds_all_within_the_radius(spark):
     table = spark.createDataFrame([(i, bytearray(p)) for i, p in enumerate(prints)], "id long, fingerprint binary")
     found = simhash.within_radius(table.where("id % 5 = 0"), table, 4).collect()
     values = [int.from_bytes(p, "big") for p in prints]
-    assert {tuple(r) for r in found} == {
-        (i, j, d) for i in range(0, len(values), 5) for j in range(len(values)) if (d := (values[i] ^ values[j]).bit_count()) <= 4
-    }
+    assert sorted((int.from_bytes(a, "big"), int.from_bytes(b, "big"), d) for a, b, d in found) == sorted({
+        (a, b, d) for a in values[::5] for b in values if 0 < (d := (a ^ b).bit_count()) <= 4
+    })
+
+
+def test_documents_know_how_many_fingerprints_are_near(spark):
+    random = np.random.default_rng(8)
+    words = [f"w{i}" for i in random.integers(0, 900, 1200)]
+    # made-up texts: one with few changed words each, copies of two of them, and odd rows
+    texts = [" ".join([*words[:at], "changed", *words[at + 1 :]]) for at in range(0, 1200, 30)] + [" ".join(words)] * 20 + ["", None, "alone"]
+    ids = [*range(len(texts) - 1), None]
+    docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+    rows = simhash.count_near(simhash.compare_with_next(docs), 3, 10).collect()
+    assert len(rows) == len(texts)
+    prints = {slow_simhash(t) for t in texts}
+    for doc_id, text in zip(ids, texts):
+        row = next(r for r in rows if r["doc_id"] == doc_id)
+        assert int(row["fingerprint"], 16) == slow_simhash(text)
+        near = sum(0 < (slow_simhash(text) ^ p).bit_count() <= 3 for p in prints)
+        assert row["n_near"] == (near if doc_id is not None and doc_id % 10 == 0 else None)
+    assert max(r["n_near"] or 0 for r in rows) > 0
