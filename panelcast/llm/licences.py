@@ -23,6 +23,7 @@ from panelcast.llm.runtime import read_documents
 
 # The conditions that the BSD licences share. Which of them a document has shows in its further clauses.
 BSD = "BSD"
+RESERVED = "all-rights-reserved"
 
 
 def gnu_notices(name: str, title: str, version: str, published: str, library: bool = False) -> list[str]:
@@ -58,10 +59,46 @@ def creative_commons() -> dict[str, list[str]]:
     }
 
 
+# Titles by which READMEs and file headers name a licence, by SPDX identifier.
+TITLES = {
+    "Apache-2.0": ["Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0 License"],
+    "MIT": ["MIT License"],
+    "ISC": ["ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
+    "EPL-1.0": ["Eclipse Public License 1.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0"],
+    "MPL-2.0": ["Mozilla Public License 2.0"],
+    "GPL-2.0": ["GNU General Public License v2.0", "GPL v2 License"],
+    "GPL-3.0": ["GNU General Public License v3.0", "GPL v3 License"],
+    "LGPL-3.0": ["GNU Lesser General Public License v3.0"],
+    "AGPL-3.0": ["GNU Affero General Public License v3.0"],
+    "Unlicense": ["Unlicense"],
+}
+SENTENCES = [
+    "Licensed under the {}.",
+    "Distributed under the {}.",
+    "This project is licensed under the {}.",
+    "This software is licensed under the {}.",
+    "This file is licensed under the {}.",
+    "This code is released under the {}.",
+]
+
+
+def with_usual_sentences(templates: dict[str, list[str]]) -> dict[str, list[str]]:
+    """Adds the tag of every licence and the sentences that name it by a title."""
+    return {
+        name: wordings + ([f"SPDX-License-Identifier: {name}"] if name not in (BSD, RESERVED) else [])
+        + [sentence.format(title) for title in TITLES.get(name, []) for sentence in SENTENCES]
+        for name, wordings in templates.items()
+    }
+
+
 GPL, LESSER = "GNU General Public License", "GNU Lesser General Public License"
 
 # Licences by SPDX identifier, with the usual wordings of their notices and the paragraphs that tell their texts.
-TEMPLATES = {
+TEMPLATES = with_usual_sentences({
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
@@ -102,8 +139,29 @@ TEMPLATES = {
     ],
     **creative_commons(),
     "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related rights to this work."],
-    "all-rights-reserved": ["All rights reserved."],
-}
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "BSL-1.0": ["Boost Software License - Version 1.0 - August 17th, 2003"],
+    **{
+        f"EPL-{version}": [
+            "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+            f"v{version} which accompanies this distribution",
+        ]
+        for version in ("1.0", "2.0")
+    },
+    **{
+        f"GFDL-{version}": [
+            "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation "
+            f"License, Version {version} or any later version published by the Free Software Foundation",
+            f"Licensed under the GNU Free Documentation License, Version {version}.",
+        ]
+        for version in ("1.1", "1.2", "1.3")
+    },
+    RESERVED: ["All rights reserved."],
+})
 
 
 def pairs_of(text: str) -> list[str]:
@@ -141,7 +199,8 @@ def notices(text: Column, templates: dict[str, list[str]] = TEMPLATES, least: fl
         return F.concat(F.split(normal, r"\n"), paragraphs)
 
     # With a blank line after each sentence, sentences are paragraphs, also those that run over several lines.
-    sentences = F.regexp_replace(F.lower(text), r"[.!?][\"')\]]?\s(?!\p{N})", "\n\n")
+    # A dash between words ends a sentence too.
+    sentences = F.regexp_replace(F.lower(text), r"(?:[.!?][\"')\]]?|\s[-\u2013\u2014])\s(?!\p{N})", "\n\n")
     units = F.transform(F.array_distinct(F.concat(lines_and_paragraphs(F.lower(text)), lines_and_paragraphs(sentences))), lambda u: F.trim(u))
     # A unit has one pair less than words. Only those of a size that some template fits go on.
     spaces = lambda u: F.length(u) - F.length(F.replace(u, F.lit(" "), F.lit("")))

@@ -176,6 +176,40 @@ def test_licence_texts_versions_and_sentences(spark):
     assert [found[i] for i in range(len(expected))] == list(expected.values())
 
 
+def slow_notices(text, least=0.8):
+    """The closest licence of every line, sentence and paragraph, each compared with all templates."""
+    pairs = lambda t: (lambda w: set(zip(w, w[1:])))(re.findall(r"[^\W_]+", t.lower()))
+    parts = lambda t: [*t.split("\n"), *re.split(r"\n\n+", t)]
+    units = {u for u in parts(text) + parts(re.sub(r"(?:[.!?]|\s[-\u2013\u2014])\s(?!\d)", "\n\n", text))}
+    known = [(name, pairs(w)) for name, wordings in licences.TEMPLATES.items() for w in wordings]
+    best = [max((2 * len(pairs(u) & own) / (len(pairs(u)) + len(own)), name) for name, own in known) for u in units if pairs(u)]
+    return sorted({name for dice, name in best if dice >= least})
+
+
+def test_usual_sentences_and_tags(spark):
+    expected = {
+        "Licensed under the MIT license": ["MIT"],
+        "This project is licensed under the MIT License - see the LICENSE file for details": ["MIT"],
+        "This file is licensed under the Apache License 2.0": ["Apache-2.0"],
+        "// SPDX-License-Identifier: MIT\nint x;": ["MIT"],
+        "# SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided "
+        "that the above copyright notice and this permission notice appear in all copies.": ["ISC"],
+        "This project is licensed under the Eclipse Public License 2.0.": ["EPL-2.0"],
+        "Licensed under the GNU Free Documentation License, Version 1.3.": ["GFDL-1.3"],
+        # sentences about licences, and licences that are not known
+        "The MIT license is shorter than the Apache license, as the lecture showed.": [],
+        "This project is licensed under the Walrus License - see the LICENSE file for details": [],
+        "He was licensed under the law of the state to sell fish.": [],
+        "SPDX-License-Identifier: Walrus": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    found = {r["doc_id"]: r["licences"] for r in licences.scan_licences(docs).collect()}
+    assert [found[i] for i in range(len(expected))] == list(expected.values()) == [slow_notices(t) for t in expected]
+
+
 def test_targets_are_capped():
     assert mixing.capped_targets([10, 1000, 10, 0], [1, 2, 3, 1]) == [30.0, 960.0, 30.0, 0.0]
     assert mixing.capped_targets([], []) == []
