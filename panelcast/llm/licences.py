@@ -13,8 +13,11 @@ each get the same result.
 
 from __future__ import annotations
 
-import math
+import json
 import re
+from functools import reduce
+from itertools import count
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,32 +167,44 @@ TEMPLATES = with_usual_sentences({
 })
 
 
+# Words of the templates that most texts have, and so tell nothing.
+COMMON = {"all", "any", "available", "by", "following", "general", "in", "is", "of", "or", "possible", "public", "that", "the", "this", "to", "under", "with", "work"}
+
+
 def pairs_of(text: str) -> list[str]:
     """The distinct pairs of neighbouring words of a template."""
     words = re.findall(r"[^\W_]+", text.lower())
     return sorted({" ".join(p) for p in zip(words, words[1:])})
 
 
-def telling_words(pairs: list[str], reach: float) -> set[str]:
+def size_bounds(pairs: int, least: float) -> tuple[int, int]:
+    """The fewest and the most pairs with which a text can still reach the coefficient ``least`` with a template."""
+    fewest = next(n for n in range(1, pairs + 1) if 2 * n / (n + pairs) >= least)
+    most = next(n for n in count(pairs) if 2 * pairs / (n + 1 + pairs) < least)
+    return fewest, most
+
+
+def telling_words(templates: list[list[str]], least: float) -> list[str]:
     """Words of which every match of a template has at least one.
 
-    A match has at least one over ``reach`` of the template's pairs. The longest words, which are rarest in other
-    text, are chosen until more pairs contain one than a match may lack.
+    A match shares at least as many pairs as the shortest text that can match has. So it has one of the chosen words as
+    soon as fewer pairs are without them. Words chosen for an earlier template come first, then the longest, which are rarest in
+    other text. ``COMMON`` words come last.
     """
     chosen: set[str] = set()
-    may_lack = len(pairs) - math.ceil(len(pairs) / reach)
-    for word in sorted({w for p in pairs for w in p.split()}, key=lambda w: (-len(w), w)):
-        if sum(not chosen.isdisjoint(p.split()) for p in pairs) > may_lack:
-            break
-        chosen.add(word)
-    return chosen
+    for pairs in templates:
+        shared, _ = size_bounds(len(pairs), least)
+        for word in sorted({w for p in pairs for w in p.split()}, key=lambda w: (w in COMMON, w not in chosen, -len(w), w)):
+            if sum(chosen.isdisjoint(p.split()) for p in pairs) < shared:
+                break
+            chosen.add(word)
+    return sorted(chosen)
 
 
 def notices(text: Column, templates: dict[str, list[str]] = TEMPLATES, least: float = 0.8) -> Column:
     """Licence notices of a text column: an array of ``licence`` and ``dice``, the best match of each line or paragraph."""
     known = [(name, pairs) for name, wordings in templates.items() for pairs in map(pairs_of, wordings)]
-    reach = (2 - least) / least
-    sizes = [len(pairs) for _, pairs in known]
+    bounds = [size_bounds(len(pairs), least) for _, pairs in known]
 
     def lines_and_paragraphs(lower: Column) -> Column:
         normal = F.regexp_replace(lower, r"[^\p{L}\p{N}\n]+", " ")
@@ -198,40 +213,47 @@ def notices(text: Column, templates: dict[str, list[str]] = TEMPLATES, least: fl
         paragraphs = F.transform(F.split(normal, r"\n\n+"), lambda p: F.replace(p, F.lit("\n"), F.lit(" ")))
         return F.concat(F.split(normal, r"\n"), paragraphs)
 
+    telling = telling_words([pairs for _, pairs in known], least)
     # With a blank line after each sentence, sentences are paragraphs, also those that run over several lines.
     # A dash between words ends a sentence too.
     sentences = F.regexp_replace(F.lower(text), r"(?:[.!?][\"')\]]?|\s[-\u2013\u2014])\s(?!\p{N})", "\n\n")
     units = F.transform(F.array_distinct(F.concat(lines_and_paragraphs(F.lower(text)), lines_and_paragraphs(sentences))), lambda u: F.trim(u))
     # A unit has one pair less than words. Only those of a size that some template fits go on.
     spaces = lambda u: F.length(u) - F.length(F.replace(u, F.lit(" "), F.lit("")))
-    fitting = F.filter(units, lambda u: spaces(u).between(math.ceil(min(sizes) / reach), math.floor(max(sizes) * reach)))
-    telling = sorted(set().union(*(telling_words(pairs, reach) for _, pairs in known)))
+    fitting = F.filter(units, lambda u: spaces(u).between(min(few for few, _ in bounds), max(most for _, most in bounds)))
     words = F.filter(F.transform(fitting, lambda u: F.split(u, " ")), lambda w: F.exists(w, lambda x: x.isin(telling)))
     small = F.transform(
         words,
         lambda w: F.zip_with(F.slice(w, 1, F.size(w) - 1), F.slice(w, 2, F.size(w) - 1), lambda a, b: F.concat_ws(" ", a, b)),
     )
 
+    # One constant for all templates keeps the plan small.
+    rows = [{"licence": name, "pairs": own, "fewest": few, "most": most} for (name, own), (few, most) in zip(known, bounds)]
+    table = F.from_json(F.lit(json.dumps(rows)), "array<struct<licence string, pairs array<string>, fewest int, most int>>")
+
     def match(unit: Column) -> Column:
         """The best of the templates whose size allows a match."""
-        scores = [
-            F.when(
-                F.size(unit).between(math.ceil(len(own) / reach), math.floor(len(own) * reach)),
-                F.struct(
-                    (2 * F.size(F.array_intersect(unit, F.array(*map(F.lit, own)))) / (F.size(unit) + len(own))).alias("dice"),
-                    F.lit(name).alias("licence"),
-                ),
-            )
-            for name, own in known
-        ]
-        return F.array_max(F.array(*scores))
+        allowed = F.filter(table, lambda t: F.size(unit).between(t["fewest"], t["most"]))
+        return F.array_max(F.transform(allowed, lambda t: F.struct(
+            (2 * F.size(F.array_intersect(unit, t["pairs"])) / (F.size(unit) + F.size(t["pairs"]))).alias("dice"),
+            t["licence"].alias("licence"),
+        )))
 
     found = F.filter(F.transform(small, match), lambda m: m["dice"] >= least)
-    clauses = F.exists(found, lambda m: m["licence"] == "BSD-3-Clause")
-    bsd = F.when(clauses, F.lit("BSD-3-Clause")).otherwise(F.lit("BSD-2-Clause"))
-    return F.transform(
-        found, lambda m: F.struct(m["dice"].alias("dice"), F.when(m["licence"] == BSD, bsd).otherwise(m["licence"]).alias("licence"))
-    )
+
+    def with_clauses(found: Column) -> Column:
+        """The BSD licence that the clauses of the whole text tell."""
+        bsd = F.when(F.array_contains(found["licence"], "BSD-3-Clause"), F.lit("BSD-3-Clause")).otherwise(F.lit("BSD-2-Clause"))
+        return F.transform(
+            found, lambda m: F.struct(m["dice"].alias("dice"), F.when(m["licence"] == BSD, bsd).otherwise(m["licence"]).alias("licence"))
+        )
+
+    # Most texts have no telling word at all and are not taken apart.
+    # A short word is also part of many others, so it counts only by itself.
+    alone = r"(?<![\p{L}\p{N}])(?:" + "|".join(w for w in telling if len(w) < 4) + r")(?![\p{L}\p{N}])"
+    may_match = reduce(or_, [F.contains(F.lower(text), F.lit(w)) for w in telling if len(w) >= 4], F.lower(text).rlike(alone))
+    # As the only element of an array, the notices are computed once for both of their uses.
+    return F.when(may_match, F.transform(F.array(found), with_clauses)[0])
 
 
 def scan_licences(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, least: float = 0.8) -> DataFrame:

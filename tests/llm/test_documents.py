@@ -178,14 +178,29 @@ def test_licence_texts_versions_and_sentences(spark):
 
 def slow_notices(text, least=0.8):
     """The closest licence of every line, sentence and paragraph, each compared with all templates."""
-    pairs = lambda t: (lambda w: set(zip(w, w[1:])))(re.findall(r"[^\W_]+", t.lower()))
+    pairs = lambda t: (lambda w: list(zip(w, w[1:])))(re.findall(r"[^\W_]+", t.lower()))
     parts = lambda t: [*t.split("\n"), *re.split(r"\n\n+", t)]
     units = {u for u in parts(text) + parts(re.sub(r"(?:[.!?]|\s[-\u2013\u2014])\s(?!\d)", "\n\n", text))}
-    known = [(name, pairs(w)) for name, wordings in licences.TEMPLATES.items() for w in wordings]
-    best = [max((2 * len(pairs(u) & own) / (len(pairs(u)) + len(own)), name) for name, own in known) for u in units if pairs(u)]
+    known = [(name, set(pairs(w))) for name, wordings in licences.TEMPLATES.items() for w in wordings]
+    best = [max((2 * len(own.intersection(pairs(u))) / (len(pairs(u)) + len(own)), name) for name, own in known) for u in units if pairs(u)]
     return sorted({name for dice, name in best if dice >= least})
 
 
+def test_altered_notices_agree_with_all_comparisons(spark):
+    rng = random.Random(4)
+    texts = []
+    for name, wordings in licences.TEMPLATES.items():
+        for wording in wordings if name != licences.BSD else []:
+            words = wording.split()
+            for _ in range(rng.randint(1, 2)):
+                words[rng.randrange(len(words))] = rng.choice(["walrus", "under", ""])
+            texts.append("He came by.\n" + " ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["licences"] for r in licences.scan_licences(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == [slow_notices(t) for t in texts]
+    assert 0 < sum(map(bool, found.values())) < len(texts)
+
+
 def test_usual_sentences_and_tags(spark):
     expected = {
         "Licensed under the MIT license": ["MIT"],
