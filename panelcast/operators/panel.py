@@ -111,19 +111,46 @@ def panel_summary(panel: DataFrame) -> DataFrame:
     )
 
 
+def values_at(rows: DataFrame, ranks: set[int], total: int, accuracy: int = 10_000) -> dict[int, float]:
+    """The values at 0-based ``ranks`` of the column ``value``, ``total`` numbers without null or NaN, found without a sort.
+
+    Approximate quantiles give guesses on both sides of each rank, and a second scan counts the rows below and up to each
+    guess. The next guesses come only from between the nearest two, so every pair of scans leaves about one row in two
+    thousand. A value that occurs many times is found as soon as it is guessed. Only summaries are shuffled.
+    """
+    value = F.col("value")
+    counts: dict[float, tuple[int, int]] = {}  # rows below and rows up to each guess
+    found: dict[int, float] = {}
+    while len(found) < len(ranks):
+        guesses = []
+        for rank in ranks - found.keys():
+            low = max((g for g, (_, up_to) in counts.items() if up_to <= rank), default=None)
+            high = min((g for g, (below, _) in counts.items() if below > rank), default=None)
+            first = 0 if low is None else counts[low][1]
+            end = total if high is None else counts[high][0]
+            place = (rank - first + 0.5) / (end - first)
+            inside = (F.lit(True) if low is None else value > low) & (F.lit(True) if high is None else value < high)
+            around = [max(place - 2 / accuracy, 0.0), place, min(place + 2 / accuracy, 1.0)]
+            guesses.append(F.percentile_approx(F.when(inside, value), around, accuracy))
+        new = sorted({g for three in rows.agg(F.array(*guesses)).first()[0] for g in three})
+        sizes = rows.agg(F.array(*[F.array(F.count_if(value < g), F.count_if(value <= g)) for g in new])).first()[0]
+        counts |= {g: tuple(size) for g, size in zip(new, sizes)}
+        found = {rank: g for rank in ranks for g, (below, up_to) in counts.items() if below <= rank < up_to}
+    return found
+
+
 def exact_quantiles(df: DataFrame, col: str, shares: list[float]) -> list[float | None]:
-    """Quantiles with linear interpolation, exact at any size.
+    """Quantiles with linear interpolation, exact at any size. Nulls are left out; NaN is above all numbers.
 
-    The values are put in order by range partitions. Only the neighbours of each quantile, two values at most, come
-    to the driver.
+    ``df`` is scanned a few times, so it should be a stored table or cheap to compute.
     """
-    ordered = positions(df.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("value")), ["value"])
-    last = ordered.agg(F.max("position")).first()[0]
-    if last is None:
+    rows = df.select(F.col(col).cast("double").alias("value")).where(F.col("value").isNotNull())
+    total, numbers = rows.agg(F.count("value"), F.count_if(~F.isnan("value"))).first()
+    if not total:
         return [None] * len(shares)
-    places = [last * share for share in shares]
-    wanted = sorted({f(place) for place in places for f in (math.floor, math.ceil)})
-    value = {r["position"]: r["value"] for r in ordered.where(F.col("position").isin(wanted)).collect()}
+    places = [(total - 1) * share for share in shares]
+    wanted = {f(place) for place in places for f in (math.floor, math.ceil)}
+    value = dict.fromkeys(wanted, math.nan) | values_at(rows.where(~F.isnan("value")), {r for r in wanted if r < numbers}, numbers)
 
     def between(place: float) -> float:
         low, high = math.floor(place), math.ceil(place)
