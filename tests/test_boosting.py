@@ -76,3 +76,27 @@ def test_rows_that_cannot_be_split(spark):
     assert score(np.ones((1, 3)), start, trees).tolist() == [24.5]
     with pytest.raises(ValueError, match="no rows"):
         boosting.fit_together(rows, FEATURES, "z", [F.lit(False)], [boosting.TreeShape()], [0.1], [2])
+
+
+def test_a_wrong_guess_of_the_least_gain_changes_no_tree(spark, monkeypatch):
+    dice = np.random.default_rng(5)
+    x = dice.normal(size=(900, 3))
+    rows = spark.createDataFrame([(*r, float(r[0] * r[1])) for r in x.tolist()], "a double, b double, c double, z double")
+    found = []
+    for kept in (0.0, 0.6, 1e6):
+        monkeypatch.setattr(boosting, "GAIN_KEPT", kept)
+        found.append(boosting.fit_together(rows, FEATURES, "z", [F.lit(True)], [boosting.TreeShape(8, 10)], [0.3], [3])[0])
+    assert len(found[0][1]) == 3
+    for start, trees, _ in found[1:]:
+        np.testing.assert_allclose(score(x, start, trees), score(x, *found[0][:2]), atol=1e-9)
+
+
+def test_jobs_per_tree_do_not_follow_its_depth(spark):
+    """Trees of many levels over more rows than the smallest tables have: jobs, not rows, would take most of the time."""
+    rows = spark.range(40_000).select(*[F.rand(i).alias(c) for i, c in enumerate(FEATURES)]).withColumn("z", F.sin(F.col("a") * 9) * F.col("b"))
+    context, n_trees = spark.sparkContext, 4
+    context.setJobGroup("trees", "")
+    boosting.fit_together(rows, FEATURES, "z", [F.lit(True)], [boosting.TreeShape(100)], [0.1], [n_trees])
+    jobs = len(context.statusTracker().getJobIdsForGroup("trees"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs <= 8 + n_trees
