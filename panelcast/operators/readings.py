@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from panelcast.functions.parse import DECIMAL_PATTERN, bad_reason, finite, parse_decimal, strip_ws
 from panelcast.functions.time import utc_date, utc_hour
 
+ROWS_PER_TASK = 1_000_000
+
 
 def with_parsed(raw: DataFrame) -> DataFrame:
     """Adds ``value`` (parsed double or null) and ``reason`` (null for good rows)."""
@@ -53,14 +55,21 @@ def quarantine(raw: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_readings(clean: DataFrame) -> DataFrame:
+def dedupe_readings(clean: DataFrame, n_rows: int = 0) -> DataFrame:
     """One reading per (meter_id, ts): the one with the largest ``load_seq``.
 
     Written as an aggregate rather than a ranking window so Spark combines
     partial results before the shuffle; the shuffle key is the pair
     (meter, time), so a meter holding a large share of all rows still spreads
     over every partition.
+
+    Nearly every row is a group of its own, and a task holds its groups in
+    memory. ``n_rows``, about the number of rows, therefore raises the number
+    of partitions once the session's own would get too many rows each.
     """
+    n_parts = -(-n_rows // ROWS_PER_TASK)
+    if n_parts > int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        clean = clean.repartition(n_parts, "meter_id", "ts")
     return clean.groupBy("meter_id", "ts").agg(
         F.max_by("value", "load_seq").alias("value"),
         F.max("load_seq").alias("load_seq"),

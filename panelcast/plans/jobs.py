@@ -38,7 +38,7 @@ SPEC = tr.SPEC
 
 def clean_deduped(raw: DataFrame) -> DataFrame:
     """Good readings, one per meter and time (the last delivered)."""
-    return readings.dedupe_readings(readings.clean_readings(raw)).select("meter_id", "ts", "value")
+    return readings.dedupe_readings(readings.clean_readings(raw), raw.count()).select("meter_id", "ts", "value")
 
 
 def prepare_panel_table(clean: DataFrame, holidays: DataFrame, weather: DataFrame,

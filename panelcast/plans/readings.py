@@ -30,7 +30,7 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduped(spark: SparkSession, data_dir: str) -> DataFrame:
     """One reading per meter and time, the last to arrive."""
-    return readings.dedupe_readings(clean(spark, data_dir))
+    return readings.dedupe_readings(clean(spark, data_dir), raw(spark, data_dir).count())
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Plan properties: filters reach the scan, no row-at-a-time Python, results ignore
 partitioning."""
 
+from panelcast.operators import readings
 from panelcast.plans import panel as pp
 from panelcast.plans import readings as rp
 
@@ -50,3 +51,11 @@ def test_reading_dedupe_is_a_hash_aggregate(spark, data_root):
     text = plan_text(rp.dedupe_readings(spark, f"{data_root}/sf0.001"))
     assert "HashAggregate" in text and "SortAggregate" not in text
     assert "hashpartitioning(meter_id" in text and ", ts" in text.split("hashpartitioning(meter_id")[1][:80]
+
+
+def test_dedupe_spreads_many_readings_over_more_tasks(spark):
+    """A task holds its readings in memory, so their number sets the number of tasks, whatever the session's own is."""
+    rows = spark.range(1000).selectExpr("cast(id % 7 as string) meter_id", "timestamp_seconds(id div 2) ts", "double(id) value", "id load_seq")
+    few, many = readings.dedupe_readings(rows, 1000), readings.dedupe_readings(rows, 40 * readings.ROWS_PER_TASK)
+    assert "hashpartitioning(meter_id" in plan_text(many) and ", 40)" in plan_text(many) and ", 40)" not in plan_text(few)
+    assert sorted(few.collect()) == sorted(many.collect())
