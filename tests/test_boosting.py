@@ -100,3 +100,13 @@ def test_jobs_per_tree_do_not_follow_its_depth(spark):
     jobs = len(context.statusTracker().getJobIdsForGroup("trees"))
     context.setLocalProperty("spark.jobGroup.id", None)
     assert jobs <= 8 + n_trees
+
+
+def test_large_fits_that_balance_over_the_cores_take_one_job_a_tree(spark):
+    rows = spark.range(200_000).select(*[F.rand(i).alias(c) for i, c in enumerate(FEATURES)]).withColumn("z", F.sin(F.col("a") * 9) * F.col("b"))
+    context, n_trees = spark.sparkContext, 4
+    context.setJobGroup("large fits", "")
+    boosting.fit_together(rows, FEATURES, "z", [F.lit(True), F.col("a") < 0.9], [boosting.TreeShape(100)] * 2, [0.1] * 2, [n_trees] * 2)
+    jobs = len(context.statusTracker().getJobIdsForGroup("large fits"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs <= 10 + n_trees
