@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.operators import boosting
+from panelcast.operators import boosting, models
 
 FEATURES = ["a", "b", "c"]
 
@@ -110,3 +110,27 @@ def test_large_fits_that_balance_over_the_cores_take_one_job_a_tree(spark):
     jobs = len(context.statusTracker().getJobIdsForGroup("large fits"))
     context.setLocalProperty("spark.jobGroup.id", None)
     assert jobs <= 10 + n_trees
+
+
+def steps(spark):
+    """Features with few values, which every way of binning tells apart."""
+    dice = np.random.default_rng(8)
+    x = dice.integers(0, 20, (3000, 3)).astype(float)
+    z = 5 + np.sin(x[:, 0]) * 3 + (x[:, 1] > 7) * x[:, 2] + dice.normal(scale=0.1, size=3000)
+    return x, z, spark.createDataFrame([(*r, float(t)) for r, t in zip(x.tolist(), z)], "a double, b double, c double, z double")
+
+
+@pytest.mark.parametrize("small", [4_000_000, 0])
+def test_bagged_trees_learn_from_different_draws_in_few_jobs(spark, monkeypatch, small):
+    monkeypatch.setattr(boosting, "SMALL_NODE_ROWS", small)
+    x, z, rows = steps(spark)
+    candidate = models.Candidate("r", "rf", {"n_estimators": 30, "max_depth": 6})
+    context = spark.sparkContext
+    context.setJobGroup(f"bagged {small}", "")
+    fitted = models.fit_candidate(rows, FEATURES, candidate, "")
+    jobs = len(context.statusTracker().getJobIdsForGroup(f"bagged {small}"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs <= 16 and fitted.n_rows == 3000 and len({str(t) for t in fitted.trees}) == 30
+    assert all(t["depth"] == 6 for t in fitted.trees)
+    single = models.FittedModel("rf", FEATURES, trees=fitted.trees[:1], tree_weights=[1.0], combine="mean")
+    assert np.mean((fitted.predict(x) - z) ** 2) < np.mean((single.predict(x) - z) ** 2) < 0.2 * np.var(z)
