@@ -120,6 +120,22 @@ def steps(spark):
     return x, z, spark.createDataFrame([(*r, float(t)) for r, t in zip(x.tolist(), z)], "a double, b double, c double, z double")
 
 
+@pytest.mark.parametrize("few", [50_000, 100])
+def test_depth_wise_boosting_gives_the_trees_of_mllib_in_few_jobs(spark, monkeypatch, few):
+    monkeypatch.setattr(boosting, "FEW_ROWS", few)
+    x, z, rows = steps(spark)
+    candidate = models.Candidate("g", "gbr", {"n_estimators": 6, "max_depth": 3})
+    theirs = models.tree_estimator(candidate).setFeaturesCol("features").setLabelCol("z").fit(models.assemble(rows, FEATURES))
+    expected = [r[0] for r in theirs.transform(models.assemble(rows, FEATURES)).select("prediction").collect()]
+    context = spark.sparkContext
+    context.setJobGroup(f"depth-wise {few}", "")
+    fitted = models.fit_candidate(rows, FEATURES, candidate, "")
+    jobs = len(context.statusTracker().getJobIdsForGroup(f"depth-wise {few}"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    np.testing.assert_allclose(fitted.predict(x), expected, atol=1e-6)
+    assert jobs <= 10 + 6 * (1 if few > len(x) else 3)
+
+
 @pytest.mark.parametrize("small", [4_000_000, 0])
 def test_bagged_trees_learn_from_different_draws_in_few_jobs(spark, monkeypatch, small):
     monkeypatch.setattr(boosting, "SMALL_NODE_ROWS", small)
