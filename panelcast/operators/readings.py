@@ -58,18 +58,20 @@ def quarantine(raw: DataFrame) -> DataFrame:
 def dedupe_readings(clean: DataFrame, n_rows: int = 0) -> DataFrame:
     """One reading per (meter_id, ts): the one with the largest ``load_seq``.
 
-    Written as an aggregate rather than a ranking window so Spark combines
-    partial results before the shuffle; the shuffle key is the pair
-    (meter, time), so a meter holding a large share of all rows still spreads
-    over every partition.
+    Written as an aggregate rather than a ranking window; the shuffle key is
+    the pair (meter, time), so a meter holding a large share of all rows still
+    spreads over every partition.
 
     Nearly every row is a group of its own, and a task holds its groups in
-    memory. ``n_rows``, about the number of rows, therefore raises the number
-    of partitions once the session's own would get too many rows each.
+    memory. Above ``ROWS_PER_TASK``, ``n_rows``, about the number of rows,
+    therefore sets the number of partitions, and rows are dealt to them before
+    they are grouped: combined where they are scanned, a task would hold as
+    many groups as its part of a file has rows.
     """
     n_parts = -(-n_rows // ROWS_PER_TASK)
-    if n_parts > int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        clean = clean.repartition(n_parts, "meter_id", "ts")
+    if n_parts > 1:
+        cores = clean.sparkSession.sparkContext.defaultParallelism
+        clean = clean.repartition(max(n_parts, cores), "meter_id", "ts")
     return clean.groupBy("meter_id", "ts").agg(
         F.max_by("value", "load_seq").alias("value"),
         F.max("load_seq").alias("load_seq"),

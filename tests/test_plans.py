@@ -59,3 +59,10 @@ def test_dedupe_spreads_many_readings_over_more_tasks(spark):
     few, many = readings.dedupe_readings(rows, 1000), readings.dedupe_readings(rows, 40 * readings.ROWS_PER_TASK)
     assert "hashpartitioning(meter_id" in plan_text(many) and ", 40)" in plan_text(many) and ", 40)" not in plan_text(few)
     assert sorted(few.collect()) == sorted(many.collect())
+
+
+def test_many_readings_are_dealt_before_they_are_grouped(spark):
+    """Grouped where they are scanned, a task would hold as many readings as its part of a file has."""
+    rows = spark.range(1000).selectExpr("cast(id % 7 as string) meter_id", "timestamp_seconds(id div 2) ts", "double(id) value", "id load_seq")
+    text = plan_text(readings.dedupe_readings(rows, 2 * readings.ROWS_PER_TASK))
+    assert "HashAggregate" not in text.split("Exchange hashpartitioning(meter_id")[1]
