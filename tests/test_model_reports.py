@@ -78,3 +78,11 @@ def test_curves_carry_the_errors_of_the_newest_fold(spark, data_root, monkeypatc
         exact = pytest.approx(by_fold[r["curve"]]["rmse"], rel=0.2 if r["curve"] == "small" else 1e-6)
         assert (r["n"], r["rmse"]) == (by_fold[r["curve"]]["n"], exact)
     curves.unpersist()
+
+
+def test_differencings_are_compared_on_one_stored_panel(spark, data_root, monkeypatch):
+    """Each setting reads the panel several times, which must not de-duplicate the history again."""
+    written = []
+    monkeypatch.setattr(models.tr, "written", lambda df, kind, write=models.tr.written: written.append(kind) or write(df, kind))
+    rows = models.compare_differencing(spark, f"{data_root}/sf0.001").collect()
+    assert len(rows) == 4 and written == ["compared_panels"]
