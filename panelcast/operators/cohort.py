@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.time import HALF_HOUR_MICROS, date_start, micros, on_grid, utc_date
+from panelcast.functions.time import HALF_HOUR_MICROS, MICROS_PER_DAY, date_start, micros, on_grid, utc_date
 
 
 def daily_presence(readings: DataFrame) -> DataFrame:
@@ -117,16 +117,22 @@ def restrict_to_cohort(readings: DataFrame, cohort: DataFrame,
 
 def missing_ratio(restricted: DataFrame, cohort: DataFrame) -> DataFrame:
     """Per cohort meter: slots of the half-hourly window grid without a reading at
-    exactly that time, and their share of all slots (both ends included)."""
+    exactly that time, and their share of all slots (both ends included).
+
+    The slots seen on a day are the bits of one number, so a task holds a group for each day, not for each reading.
+    """
     slots = (
         (micros(date_start("window_end")) - micros(date_start("window_start")))
         / F.lit(HALF_HOUR_MICROS)
         + 1
     ).cast("long")
+    slot = F.pmod(F.floor(micros("ts") / F.lit(HALF_HOUR_MICROS)), F.lit(MICROS_PER_DAY // HALF_HOUR_MICROS)).cast("int")
     observed = (
         restricted.where(on_grid("ts"))
+        .groupBy("meter_id", utc_date("ts").alias("_day"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), slot)).alias("_slots"))
         .groupBy("meter_id")
-        .agg(F.countDistinct("ts").alias("_seen"))
+        .agg(F.sum(F.bit_count("_slots")).alias("_seen"))
     )
     return (
         cohort.select("meter_id", slots.alias("n_slots"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.parse import strip_ws
-from panelcast.functions.time import MICROS_PER_HOUR, date_start, max_micros, micros, ts_lit
+from panelcast.functions.time import HALF_HOUR_MICROS, MICROS_PER_DAY, MICROS_PER_HOUR, date_start, max_micros, micros, ts_lit
 from panelcast.operators import cohort, grid, readings, resample
 from panelcast.operators import covariates as cov
 from panelcast.operators import evaluate as ev
@@ -32,6 +32,7 @@ from panelcast.sources.model_store import (
 from panelcast.sources.tables import SCHEMAS, load
 
 SPEC = tr.SPEC
+SLOTS_PER_DAY = MICROS_PER_DAY // HALF_HOUR_MICROS
 
 
 # ---------------------------------------------------------------- preparation
@@ -57,7 +58,8 @@ def prepare_panel_table(clean: DataFrame, holidays: DataFrame, weather: DataFram
     restricted = cohort.restrict_to_cohort(clean, members, cohort.window_bounds(start, days))
     ratio = cohort.missing_ratio(restricted, members)
     kept = ratio.where(F.col("missing_share") <= F.lit(max_missing)).select("meter_id")
-    if not kept.limit(1).collect():
+    n_kept = kept.count()
+    if not n_kept:
         raise ValueError(
             f"no cohort meter misses at most {max_missing:.2%} of its window's slots; "
             "raise max_missing or choose a shorter window"
@@ -67,7 +69,8 @@ def prepare_panel_table(clean: DataFrame, holidays: DataFrame, weather: DataFram
         micros(date_start("window_start")).alias("_lo"),
         micros(date_start("window_end")).alias("_hi"),
     )
-    window_grid = grid.grid_over_spans(restricted, spans)
+    n_slots = n_kept * (days - 1) * SLOTS_PER_DAY
+    window_grid = grid.dealt(grid.grid_over_spans(restricted, spans, n_slots=n_slots), n_slots, "meter_id")
     imputed = grid.impute_series(window_grid, period).select("meter_id", "ts", "value")
     hourly = resample.resample_hourly(imputed)
     grouped = resample.group_series(hourly, block_size).select("unique_id", "ds", "y")

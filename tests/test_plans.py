@@ -1,7 +1,7 @@
 """Plan properties: filters reach the scan, no row-at-a-time Python, results ignore
 partitioning."""
 
-from panelcast.operators import readings
+from panelcast.operators import cohort, grid, readings
 from panelcast.plans import panel as pp
 from panelcast.plans import readings as rp
 
@@ -66,3 +66,22 @@ def test_many_readings_are_dealt_before_they_are_grouped(spark):
     rows = spark.range(1000).selectExpr("cast(id % 7 as string) meter_id", "timestamp_seconds(id div 2) ts", "double(id) value", "id load_seq")
     text = plan_text(readings.dedupe_readings(rows, 2 * readings.ROWS_PER_TASK))
     assert "HashAggregate" not in text.split("Exchange hashpartitioning(meter_id")[1]
+
+
+def test_large_grids_are_filled_in_more_tasks(spark):
+    """The fills sort a task's slots in memory, so their number sets the number of tasks."""
+    slots = spark.range(1000).selectExpr("cast(id % 7 as string) meter_id", "timestamp_seconds(id div 7 * 1800) ts",
+                                         "if(id % 3 = 0, null, double(id)) value")
+    few, many = (grid.impute_series(grid.dealt(slots, n, "meter_id"), 2) for n in (1000, 40 * grid.SLOTS_PER_TASK))
+    assert plan_text(many).count("Exchange") == plan_text(few).count("Exchange") == 1
+    assert "hashpartitioning(meter_id" in plan_text(many) and ", 40)" in plan_text(many) and ", 40)" not in plan_text(few)
+    assert sorted(few.collect()) == sorted(many.collect())
+
+
+def test_seen_slots_are_counted_by_day(spark):
+    """Repeated readings count once, and tasks hold a group for each day, not for each reading."""
+    rows = spark.range(300).selectExpr("'a' meter_id", "timestamp_seconds(id div 2 * 1800) ts", "1.0D value")
+    members = spark.sql("select 'a' meter_id, date'1970-01-01' window_start, date'1970-01-05' window_end")
+    ratio = cohort.missing_ratio(rows, members)
+    assert [tuple(r)[:3] for r in ratio.collect()] == [("a", 4 * 48 + 1, 4 * 48 + 1 - 150)]
+    assert "bit_or" in plan_text(ratio) and "distinct" not in plan_text(ratio)
