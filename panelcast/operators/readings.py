@@ -55,7 +55,7 @@ def quarantine(raw: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_readings(clean: DataFrame, n_rows: int = 0) -> DataFrame:
+def dedupe_readings(clean: DataFrame, n_rows: int = 0, by_day: bool = False) -> DataFrame:
     """One reading per (meter_id, ts): the one with the largest ``load_seq``.
 
     Written as an aggregate rather than a ranking window; the shuffle key is
@@ -67,12 +67,17 @@ def dedupe_readings(clean: DataFrame, n_rows: int = 0) -> DataFrame:
     therefore sets the number of partitions, and rows are dealt to them before
     they are grouped: combined where they are scanned, a task would hold as
     many groups as its part of a file has rows.
+
+    With ``by_day``, the result also has the UTC ``day``, and all readings of a
+    meter's day are in one partition, ready to be counted there.
     """
     n_parts = -(-n_rows // ROWS_PER_TASK)
+    if by_day:
+        clean = clean.withColumn("day", utc_date("ts"))
     if n_parts > 1:
         cores = clean.sparkSession.sparkContext.defaultParallelism
-        clean = clean.repartition(max(n_parts, cores), "meter_id", "ts")
-    return clean.groupBy("meter_id", "ts").agg(
+        clean = clean.repartition(max(n_parts, cores), "meter_id", "day" if by_day else "ts")
+    return clean.groupBy("meter_id", *["day"] * by_day, "ts").agg(
         F.max_by("value", "load_seq").alias("value"),
         F.max("load_seq").alias("load_seq"),
     )
@@ -139,16 +144,22 @@ def load_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def meter_cadence(readings: DataFrame) -> DataFrame:
     """Per meter: readings, UTC days with readings, readings per such day and the
     share of readings off the half-hour grid. Sub-second feeders stand out with
-    many readings per day, all off the grid; they are the hot keys of the input."""
+    many readings per day, all off the grid; they are the hot keys of the input.
+
+    Readings are counted by day first. If they have their ``day`` and are dealt
+    by it, that takes no shuffle, and only a few counts per meter move on."""
     from panelcast.functions.time import on_grid
 
+    day = F.col("day") if "day" in readings.columns else utc_date("ts").alias("day")
     return (
-        readings.select("meter_id", utc_date("ts").alias("day"), on_grid("ts").alias("on_grid"))
+        readings.select("meter_id", day, on_grid("ts").alias("on_grid"))
+        .groupBy("meter_id", "day")
+        .agg(F.count(F.lit(1)).alias("_n"), F.count_if(~F.col("on_grid")).alias("_off"))
         .groupBy("meter_id")
         .agg(
-            F.count(F.lit(1)).alias("n_readings"),
-            F.countDistinct("day").alias("n_days"),
-            F.count_if(~F.col("on_grid")).alias("_off"),
+            F.sum("_n").alias("n_readings"),
+            F.count("day").alias("n_days"),
+            F.sum("_off").alias("_off"),
         )
         .select(
             "meter_id", "n_readings", "n_days",

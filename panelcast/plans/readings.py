@@ -28,9 +28,9 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.clean_readings(raw(spark, data_dir))
 
 
-def deduped(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduped(spark: SparkSession, data_dir: str, by_day: bool = False) -> DataFrame:
     """One reading per meter and time, the last to arrive."""
-    return readings.dedupe_readings(clean(spark, data_dir), raw(spark, data_dir).count())
+    return readings.dedupe_readings(clean(spark, data_dir), raw(spark, data_dir).count(), by_day)
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,4 +171,4 @@ def good_rows_with_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meter_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per meter, reading volume per day and off-grid share of the de-duplicated readings."""
-    return readings.meter_cadence(deduped(spark, data_dir))
+    return readings.meter_cadence(deduped(spark, data_dir, by_day=True))

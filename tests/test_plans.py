@@ -68,6 +68,16 @@ def test_many_readings_are_dealt_before_they_are_grouped(spark):
     assert "HashAggregate" not in text.split("Exchange hashpartitioning(meter_id")[1]
 
 
+def test_cadence_counts_days_where_the_readings_are(spark):
+    """Days are counted in as many tasks as the readings need; shuffled again, they would go to the session's number of tasks."""
+    rows = spark.range(1000).selectExpr("cast(id % 7 as string) meter_id", "timestamp_seconds(id div 2 * 900) ts", "double(id) value", "id load_seq")
+    few, many = (readings.meter_cadence(readings.dedupe_readings(rows, n, by_day=True)) for n in (1000, 40 * readings.ROWS_PER_TASK))
+    assert ", 40)" in plan_text(many) and plan_text(many).count("Exchange") == 2
+    plain = readings.meter_cadence(readings.dedupe_readings(rows))
+    assert sorted(few.collect()) == sorted(many.collect()) == sorted(plain.collect())
+    assert [tuple(r)[:3] for r in plain.where("meter_id = '0'").collect()] == [("0", 143, 6)]
+
+
 def test_large_grids_are_filled_in_more_tasks(spark):
     """The fills sort a task's slots in memory, so their number sets the number of tasks."""
     slots = spark.range(1000).selectExpr("cast(id % 7 as string) meter_id", "timestamp_seconds(id div 7 * 1800) ts",
