@@ -4,6 +4,7 @@ import datetime as dt
 import tempfile
 
 import numpy as np
+import pandas as pd
 
 from panelcast.operators import panel as pn
 from panelcast.operators.features import FeatureSpec
@@ -54,3 +55,49 @@ def test_refreshed_forecasts_equal_those_from_the_merged_panel(spark, data_root)
     whole = {(r["unique_id"], r["ds"]): r["y_pred"] for r in models.forecast_from_history(spark, data_dir).collect()}
     assert refreshed.keys() == whole.keys() and refreshed
     np.testing.assert_allclose([refreshed[k] for k in whole], list(whole.values()), rtol=1e-9)
+
+
+def test_a_new_series_is_stored_without_looking_up_its_days():
+    """Every look at the stored days is a call out of the task, and a history has many days."""
+    calls = []
+
+    class Days(dict):
+        def containsKey(self, key):
+            calls.append("containsKey")
+            return key in self
+
+        def getValue(self, key):
+            return self[key]
+
+        def updateValue(self, key, value):
+            self[key] = value
+
+        def values(self):
+            calls.append("values")
+            return super().values()
+
+    class Value:
+        held = None
+        exists = lambda self: self.held is not None
+        get = lambda self: self.held
+
+        def update(self, value):
+            self.held = value
+
+    class Handle:
+        getMapState = lambda self, *_: Days()
+        getValueState = lambda self, *_: Value()
+
+    hour = 3_600_000_000
+    rows = pd.DataFrame({"t": [h * hour for h in range(100)], "y": np.arange(100.0) ** 2, "seq": ss.FROM_HISTORY})
+    series = ss.SeriesStates(SPEC)
+    series.init(Handle())
+    series.handleInitialState(("a",), pd.concat([rows[50:], rows[:50], rows[:10]]), None)
+    assert not calls and series.state.get() == ss.state_of(rows["t"].to_numpy(), rows["y"].to_numpy(), SPEC)
+    assert [len(t) for t, _, _ in series.days.values()] == [24, 24, 24, 24, 4]
+    # a correction and a load that is no newer than the one known
+    late = pd.DataFrame({"t": [30 * hour, 98 * hour], "y": [1.0, 2.0], "seq": [5, ss.FROM_HISTORY]})
+    [out] = series.handleInputRows(("a",), iter([late]), None)
+    rows.loc[30, "y"] = 1.0
+    assert tuple(out.iloc[0])[1:] == ss.state_of(rows["t"].to_numpy(), rows["y"].to_numpy(), SPEC)
+    assert list(series.handleInputRows(("a",), iter([late]), None)) == []
